@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.learning.features import STRUCTURE
-from lookthrough.plans.scratch import store
+from lookthrough.plans.scratch import materialize, store
 
 # Signs of real business, from the register and the last accounts.
 SUBSTANCE_FEATURES = {
@@ -26,7 +24,8 @@ SUBSTANCE_FEATURES = {
     "negative_equity": "equity < 0",
     "pass_through": "largest_holder * largest_holding * (1 - held_by_persons)",
 }
-SECTOR_SLOTS = 128
+# How many average verdicts a sector starts with, before any of its own is counted.
+PRIOR_VERDICTS = 20
 REGULARISATION = 0.02
 
 
@@ -44,17 +43,21 @@ def shell_scores(companies: DataFrame, verdicts: DataFrame, as_of: date) -> Data
     labels = verdicts.selectExpr("party_id", "double(is_shell) AS label")
     training = store(features.join(labels, "party_id"), shells="count_if(label = 1)")
     shells = training.measures["shells"]
+    base_rate = (shells + 1) / (training.rows + 2)
     if shells in (0, training.rows):
-        base_rate = F.lit((shells + 1) / (training.rows + 2))
-        return features.select("party_id", base_rate.alias("shell_score"))
-
-    inputs = [*STRUCTURE, *SUBSTANCE_FEATURES, "sector_slots"]
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=["sector"], outputCol="sector_slots", numFeatures=SECTOR_SLOTS),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LogisticRegression(regParam=REGULARISATION, maxIter=50),
-        ]
-    )
-    scored = pipeline.fit(training.frame).transform(features)
-    return scored.select("party_id", vector_to_array("probability")[1].alias("shell_score"))
+        return features.select("party_id", F.lit(base_rate).alias("shell_score"))
+
+    smoothed = (F.sum("label") + PRIOR_VERDICTS * base_rate) / (F.count("*") + PRIOR_VERDICTS)
+    rates = materialize(training.frame.groupBy("sector").agg(smoothed.alias("sector_rate")))
+
+    def with_sector_rate(rows: DataFrame) -> DataFrame:
+        return rows.join(rates, "sector", "left").fillna({"sector_rate": base_rate})
+
+    inputs = [*STRUCTURE, *SUBSTANCE_FEATURES, "sector_rate"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    examples = assembler.transform(with_sector_rate(training.frame))
+    model = LogisticRegression(regParam=REGULARISATION).fit(examples)
+    # As a column expression the model is scored in generated code, without building vectors.
+    log_odds = sum(F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
+    score = 1 / (1 + F.exp(-log_odds - model.intercept))
+    return with_sector_rate(features).select("party_id", score.alias("shell_score"))
