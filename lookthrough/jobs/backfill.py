@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lookthrough.functions.times import utc_midnight
@@ -28,7 +28,12 @@ def backfill_closure(
     )
     stakes = merged_stakes(relations.withColumn("as_of", as_of), in_effect, by=["as_of"])
     totals = total_shares(summed_holdings(stakes, by=["as_of"]), by=["as_of"])
-    writer = totals.write.option("partitionOverwriteMode", "dynamic")
+
+    filled, days = Observation(), F.expr("array_join(collect_set(string(as_of)), ' ') AS days")
+    writer = totals.observe(filled, days).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(result_dir, mode="overwrite", partitionBy="as_of")
+    # A dynamic overwrite would leave the old rows of a date that has none any more.
+    for day in set(map(str, dates)).difference(filled.get["days"].split()):
+        totals.drop("as_of").limit(0).write.parquet(f"{result_dir}/as_of={day}", "overwrite")
     written = relations.sparkSession.read.schema(totals.schema).parquet(result_dir)
     return written.select(totals.columns)

@@ -11,7 +11,7 @@ from lookthrough.operators.stakes import (
     summed_holdings,
     typed_stakes,
 )
-from lookthrough.plans.scratch import Stored
+from lookthrough.plans.scratch import Stored, reopen
 from lookthrough.sources.endpoints import Endpoint
 from lookthrough.sources.files import Folder
 
@@ -36,11 +36,9 @@ def run_resumable_job(
         return False
     progress = Folder(spark, progress_dir).child(partition)
 
-    def keep(name: str, step: DataFrame) -> Stored:
-        progress.publish(name, step.write.parquet)
-        path = progress.child(name).path
-        written = spark.read.schema(step.schema).parquet(path)
-        return Stored(written, path, written.count())
+    def keep(step: DataFrame, label: str, **measures: str) -> Stored:
+        progress.publish(label, step.write.parquet)
+        return reopen(step, progress.child(label).path, **measures)
 
     holdings = summed_holdings(typed_stakes(source.read(spark, columns), columns))
     totals = add_up(contributions(holdings, max_steps=max_steps, keep=keep))

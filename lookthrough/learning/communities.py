@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.networks import final_labels, named_groups
-from lookthrough.operators.stakes import PAIR, linked_parties
+from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import splittable
 from lookthrough.plans.scratch import materialize, store
 
@@ -23,49 +23,54 @@ def modular_communities(links: DataFrame, min_gain: float = MIN_MODULARITY_GAIN)
     undirected = links.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
     edges = store(undirected.withColumn("weight", F.lit(1.0)))
     edge_count = edges.rows
-    merges = [linked_parties(edges.frame).withColumn("label", F.col("node_id"))]
-    while edge_count:
-        moves = store(_safe_moves(edges.frame, edge_count, len(merges)), gain="sum(gain)")
-        if not moves.rows:
-            break
+    merges: list[DataFrame] = []
+    while True:
+        wishes = materialize(_wishes(edges.frame, edge_count, seed=len(merges)))
+        moves = store(_safe_moves(wishes, edge_count), gain="coalesce(sum(gain), 0)")
         merges.append(moves.frame.drop("gain"))
-        if moves.measures["gain"] / edge_count < min_gain:
-            break
-        edges = store(_merged(edges.frame, merges[-1]))
-    return named_groups(final_labels(merges), "community")
+        if moves.measures["gain"] <= min_gain * edge_count:
+            return named_groups(final_labels(merges), "community")
+        edges = store(_merged(edges.frame, merges[-1].where("node_id <> label")))
 
 
-def _safe_moves(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
-    """``(node_id, label, gain)``: who joins whom, and how many edges' worth that gains at least.
+def _wishes(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+    """``(node_id, volume, host_id, gain)``: the larger neighbour that each would best join alone.
 
-    All moves happen at once. So a community that others want to join stays put, and each gain
-    is reckoned as if all who want the same neighbour got in. This also keeps a custodian from
-    swallowing the many groups in which it holds a little.
+    The gain is counted in edges' worth of modularity; without one, the last two are null.
     """
     ends = edges.union(edges.select("child_id", "party_id", "weight")).toDF(
-        "node_id", "label", "weight"
+        "node_id", "host_id", "weight"
     )
     volumes = materialize(ends.groupBy("node_id").agg(F.sum("weight").alias("volume")))
-    wishes = materialize(
+    host_lot, own_lot = (f"hash({seed}, {party})" for party in ("host_id", "node_id"))
+    is_larger = f"host_volume > volume OR host_volume = volume AND {host_lot} > {own_lot}"
+    gain = f"weight - volume * host_volume / {2 * edge_count}"
+    # Gains are multiples of 1 / (2 * edge_count), so the lot decides between equal ones only.
+    preference = f"gain + {host_lot} / {2**33 * edge_count}d"
+    return (
         ends.join(volumes, "node_id")
-        .join(volumes.toDF("label", "host_volume"), "label")
-        .where(
-            f"host_volume > volume OR host_volume = volume "
-            f"AND xxhash64({seed}, label) > xxhash64({seed}, node_id)"
-        )
-        .withColumn("gain", F.expr(f"weight - volume * host_volume / {2 * edge_count}"))
-        .where("gain > 0")
+        .join(volumes.toDF("host_id", "host_volume"), "host_id")
+        .withColumn("gain", F.expr(f"if({gain} > 0 AND ({is_larger}), {gain}, NULL)"))
         .groupBy("node_id", "volume")
-        .agg(F.max(F.struct("gain", "label")).alias("best"))
-        .select("node_id", "volume", "best.*")
+        .agg(F.expr(f"max_by(host_id, {preference}) AS host_id"), F.max("gain").alias("gain"))
     )
-    crowds = splittable(wishes.groupBy("label").agg(F.sum("volume").alias("crowd")))
-    sure_gain = f"gain - volume * (crowd - volume) / {4 * edge_count} AS gain"
+
+
+def _safe_moves(wishes: DataFrame, edge_count: int) -> DataFrame:
+    """``(node_id, label, gain)``: where each community goes, and what that gains at least.
+
+    All moves happen at once. So a community that others want to join stays put, and each gain
+    is reckoned as if all who want the same neighbour got in. This also keeps a custodian from
+    swallowing the many groups in which it holds a little.
+    """
+    crowds = splittable(wishes.groupBy("host_id").agg(F.sum("volume").alias("crowd")))
+    sure_gain = f"if(wanted IS NULL, gain - volume * (crowd - volume) / {4 * edge_count}, 0)"
     return (
-        wishes.join(crowds.toDF("node_id", "wanted"), "node_id", "left_anti")
-        .join(crowds, "label")
-        .selectExpr("node_id", "label", sure_gain)
-        .where("gain > 0")
+        wishes.withColumn("host_id", F.coalesce("host_id", "node_id"))
+        .join(crowds.toDF("node_id", "wanted"), "node_id", "left")
+        .join(crowds, "host_id", "left")
+        .withColumn("gain", F.expr(f"greatest({sure_gain}, 0)"))
+        .selectExpr("node_id", "if(gain > 0, host_id, node_id) AS label", "gain")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.stakes import PAIR, reversed_links
+from lookthrough.operators.stakes import PAIR, link_counts, reversed_links
 from lookthrough.plans.scratch import materialize
 from lookthrough.plans.windows import OrderedGroups, top_per_group
 
@@ -18,11 +18,7 @@ def likely_next_holders(links: DataFrame, limit: int = 5) -> DataFrame:
     ties go to the more active investor. A company's own holdings come last, as cross-holders.
     """
     links = materialize(links)
-    degrees = materialize(
-        links.selectExpr("posexplode(array(party_id, child_id)) AS (side, node_id)")
-        .groupBy("node_id")
-        .agg(F.expr("count_if(side = 0) AS stakes"), F.expr("count_if(side = 1) AS holders"))
-    )
+    degrees = materialize(link_counts(links).toDF("node_id", "stakes", "holders"))
     activity = degrees.selectExpr("node_id AS party_id", "-stakes AS idleness")
     cross_holders = reversed_links(links).join(activity, "party_id").withColumn("score", F.lit(0.0))
     candidates = (

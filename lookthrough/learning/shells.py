@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +55,10 @@ def shell_scores(companies: DataFrame, verdicts: DataFrame, as_of: date) -> Data
 
     inputs = [*STRUCTURE, *SUBSTANCE_FEATURES, "sector_rate"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-    examples = assembler.transform(with_sector_rate(training.frame))
-    model = LogisticRegression(regParam=REGULARISATION).fit(examples)
+    examples = assembler.transform(with_sector_rate(training.frame)).select("features", "label")
+    # With so few features, Newton's method needs only a handful of passes over the examples.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
+    model = regression.fit(materialize(examples))
     # As a column expression the model is scored in generated code, without building vectors.
     log_odds = sum(F.col(name) * float(weight) for name, weight in zip(inputs, model.coefficients))
     score = 1 / (1 + F.exp(-log_odds - model.intercept))

@@ -12,6 +12,12 @@ Shares travel upward as *contributions*. A contribution says that ``party_id`` h
 
 A pair's total is the sum of its contributions. Contributions with equal holder, company and
 origin are added up before they travel on, so the work does not grow with the number of routes.
+
+The two widest layers of the graph stay out of the loop and are multiplied in once at the end.
+*Leaves* are companies that hold nothing: all leaves of a holder take the same routes, so one
+stand-in travels for a whole bundle of them. *Followers* have one holding and no holder: they
+just get a part of whatever their company gets. A custodian's holdings and a mutual's members
+are mostly of these two kinds.
 """
 
 from __future__ import annotations
@@ -21,16 +27,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.stakes import PAIR, StakeColumns, summed_holdings, typed_stakes
-from lookthrough.plans.joins import evenly_keyed, splittable
+from lookthrough.operators.stakes import (
+    PAIR,
+    StakeColumns,
+    link_counts,
+    summed_holdings,
+    typed_stakes,
+)
+from lookthrough.plans.joins import evenly_keyed, splittable, thinned
 from lookthrough.plans.scratch import Accumulation, Stored, store
 
-# Whenever the arrivals per step have fallen by this factor, the tables that each step reads are
-# cut down to what is still needed, if they have enough rows to repay the extra write.
-PRUNE_FROM_ROWS = 250_000
-PRUNE_AFTER_DECLINE = 4
+LEAVES_PER_BUNDLE = 1_000
+# Whenever the arrivals per step have fallen by this factor, the history that each step reads is
+# cut down to what is still needed, if it has enough rows to repay the extra write.
+PRUNE_AFTER_DECLINE = 8
+PRUNE_FROM_ROWS = 20_000_000
 
-StepKeeper = Callable[[str, DataFrame], Stored]
+# What stays the same while a contribution travels. A stand-in has its origin as its company.
+CARGO = ["child_id", "origin_id", "bundle"]
 
 
 class StepLimitReached(RuntimeError):
@@ -71,82 +85,159 @@ def contributions(
     holdings: DataFrame,
     by: Sequence[str] = (),
     max_steps: int | None = None,
-    keep: StepKeeper = lambda name, frame: store(frame),
+    keep: Callable[..., Stored] = store,
 ) -> DataFrame:
     """``(*by, party_id, child_id, origin_id, arrival_round, relations_value)``.
 
     Holdings that differ in the non-null columns ``by`` form separate graphs, which share one
     loop. ``max_steps`` raises ``StepLimitReached`` rather than cut the result short. ``keep``
-    writes each step under a name that is the same in every run on the same input.
+    works like ``store``, and gets labels that are the same in every run on the same input.
     """
     by = list(by)
-    direct = keep("step-1", _direct_contributions(holdings, by))
-    carriers = keep("carriers-1", _stakes_in_holders(direct.frame, by))
-    kept, seen = Accumulation([direct]), Accumulation([])
-    arrivals, step, peak = direct, 1, 0
-    while arrivals.rows:
+    holdings = keep(holdings.select(*by, *PAIR, "row_count", "relations_value"), "holdings").frame
+    stakes = keep(_with_roles(holdings, by), "roles")
+    travelling = {"travelling": "count_if(is_held)"}
+    newest = keep(_departures(stakes.frame, by), "step-1", **travelling)
+    kept, known, step, peak = Accumulation(newest), Accumulation(newest), 1, 0
+    while newest.measures["travelling"]:
         if max_steps is not None and step >= max_steps:
-            raise StepLimitReached(f"{arrivals.rows} contributions arrived in step {step}")
-        if arrivals.rows * PRUNE_AFTER_DECLINE < peak:
-            peak = arrivals.rows
-            if seen.rows > PRUNE_FROM_ROWS:
-                needed = _still_needed(seen.read(), arrivals.frame, by)
-                seen = Accumulation([keep(f"seen-{step}", needed)])
-            if carriers.rows > PRUNE_FROM_ROWS:
-                carriers = keep(f"carriers-{step}", _stakes_in_holders(carriers.frame, by))
+            raise StepLimitReached(f"contributions are still travelling after step {step}")
+        if newest.rows * PRUNE_AFTER_DECLINE < peak and known.rows > PRUNE_FROM_ROWS:
+            known = Accumulation(keep(_still_needed(known.read(), newest, by), f"known-{step}"))
+            peak = newest.rows
         step += 1
-        arrivals = keep(f"step-{step}", _hand_up(arrivals.frame, carriers.frame, seen, by))
-        kept.add(arrivals)
-        seen.add(arrivals)
-        peak = max(peak, arrivals.rows)
-    return kept.read().drop("row_count")
+        newest = keep(_next_arrivals(known, newest, by), f"step-{step}", **travelling)
+        kept.add(newest)
+        known.add(newest)
+        peak = max(peak, newest.rows)
+    direct = stakes.frame.selectExpr(
+        *by, *PAIR, "party_id AS origin_id", "1 AS arrival_round", "relations_value"
+    )
+    return direct.union(_unfolded(kept.read(), stakes, by))
+
+
+def _with_roles(holdings: DataFrame, by: list[str]) -> DataFrame:
+    """Tell of each stake if its holder ``is_held`` or ``follows``, and if it is ``in_leaf``."""
+    counts = link_counts(holdings, by).where("held_count > 0 AND held_count + holder_count > 1")
+    looped = splittable(counts.selectExpr(*by, "node_id", "struct(held_count, holder_count)"))
+    bundles = f"ceil(holder.held_count / {LEAVES_PER_BUNDLE})"
+    return (
+        holdings.join(looped.toDF(*by, "party_id", "holder"), [*by, "party_id"], "left")
+        .join(looped.toDF(*by, "child_id", "company"), [*by, "child_id"], "left")
+        .selectExpr(
+            *by,
+            *PAIR,
+            "row_count",
+            "relations_value",
+            "(holder.holder_count > 0) IS TRUE AS is_held",
+            "holder IS NULL AS follows",
+            "company IS NULL AS in_leaf",
+            f"int(pmod(xxhash64(child_id), {bundles})) AS bundle",
+        )
+    )
+
 
+def _departures(stakes: DataFrame, by: list[str]) -> DataFrame:
+    """The direct contributions that enter the loop, with stand-ins of value 1 for leaves.
 
-def _direct_contributions(holdings: DataFrame, by: list[str]) -> DataFrame:
-    return holdings.selectExpr(
-        *by, *PAIR, "party_id AS origin_id", "1 AS arrival_round", "relations_value", "row_count"
+    Only those that are stakes, and so can carry other contributions, have a ``row_count``.
+    """
+    return (
+        stakes.where("is_held OR NOT (in_leaf OR follows)")
+        .selectExpr(
+            *by,
+            "party_id",
+            "if(in_leaf, party_id, child_id) AS child_id",
+            "party_id AS origin_id",
+            "if(in_leaf, bundle, 0) AS bundle",
+            "1 AS arrival_round",
+            "is_held",
+            "if(in_leaf, 1, relations_value) AS relations_value",
+            "if(in_leaf, NULL, row_count) AS row_count",
+        )
+        .distinct()
     )
 
 
-def _stakes_in_holders(stakes: DataFrame, by: list[str]) -> DataFrame:
-    """Drop the bottom layer of stakes, which has nothing left below it to carry upward."""
-    holders = stakes.selectExpr(*by, "party_id AS child_id").distinct()
-    return stakes.join(splittable(holders), [*by, "child_id"], "left_semi")
+def _handed_up(arrivals: DataFrame, carriers: DataFrame, by: list[str]) -> DataFrame:
+    """Pass each arrival on through the stakes in the party where it arrived."""
+    holders = carriers.selectExpr(
+        *by,
+        "party_id AS holder_id",
+        "child_id AS party_id",
+        "is_held AS holder_is_held",
+        "row_count * relations_value AS factor",
+    )
+    return (
+        arrivals.join(holders, [*by, "party_id"])
+        .where("holder_id <> child_id AND holder_id <> origin_id")
+        .selectExpr(
+            *by,
+            "holder_id AS party_id",
+            *CARGO,
+            "arrival_round + 1 AS arrival_round",
+            "holder_is_held AS is_held",
+            "relations_value * factor AS relations_value",
+        )
+    )
+
 
+def _carriers(known: DataFrame, by: list[str]) -> DataFrame:
+    """The direct stakes, each raised to all that its holder has gained in its company so far."""
+    return (
+        known.where("child_id <> origin_id")
+        .groupBy(*by, *PAIR, "is_held")
+        .agg(
+            F.expr("sum(relations_value) AS relations_value"),
+            F.expr("max(row_count) AS row_count"),
+        )
+        .where("row_count IS NOT NULL")
+    )
 
-def _hand_up(
-    arrivals: DataFrame, carriers: DataFrame, seen: Accumulation, by: list[str]
-) -> DataFrame:
-    """The contributions that the next step keeps.
 
-    A contribution to a pair that is also a carrying stake gets that stake's ``row_count``. This
-    marks it as a gain, which raises the stake's factor in all later steps.
-    """
-    pair = [*by, *PAIR]
-    factor = "row_count * relations_value"
-    factors = carriers.selectExpr(*pair, factor)
-    if seen.parts:
-        earlier = seen.read()
-        gains = earlier.where("row_count IS NOT NULL").groupBy(pair).agg(F.expr(f"sum({factor})"))
-        factors = factors.union(gains)
-    offered = (
-        arrivals.join(factors.toDF(*by, "holder_id", "party_id", "factor"), [*by, "party_id"])
-        .where("holder_id <> child_id AND holder_id <> origin_id")
-        .groupBy(*by, F.expr("holder_id AS party_id"), "child_id", "origin_id")
+def _next_arrivals(known: Accumulation, newest: Stored, by: list[str]) -> DataFrame:
+    """The contributions that the next step keeps."""
+    key, earlier = [*by, "party_id", *CARGO], known.read()
+    arrivals, rows = newest.frame.where("is_held"), newest.measures["travelling"]
+    carriers = _carriers(thinned(earlier, "child_id", arrivals.select("party_id"), rows), by)
+    seen = thinned(earlier, "origin_id", arrivals.select("origin_id"), rows)
+    return (
+        _handed_up(arrivals, carriers, by)
+        .groupBy(key)
         .agg(
-            F.expr("max(arrival_round) + 1 AS arrival_round"),
-            F.expr("sum(relations_value * factor) AS relations_value"),
+            F.expr("max(arrival_round) AS arrival_round"),
+            F.expr("max(is_held) AS is_held"),
+            F.expr("sum(relations_value) AS relations_value"),
         )
+        .join(evenly_keyed(seen.where("arrival_round > 1"), known.rows), key, "left_anti")
     )
-    if seen.parts:
-        offered = offered.join(evenly_keyed(earlier, seen.rows), [*pair, "origin_id"], "left_anti")
-    return offered.join(carriers.selectExpr(*pair, "row_count"), pair, "left")
 
 
-def _still_needed(seen: DataFrame, arrivals: DataFrame, by: list[str]) -> DataFrame:
-    """Keep the gains, and the contributions whose company and origin are still travelling."""
-    search = [*by, "child_id", "origin_id"]
-    travelling = splittable(arrivals.select(search).distinct())
-    return seen.where("row_count IS NOT NULL").unionByName(
-        seen.where("row_count IS NULL").join(travelling, search, "left_semi")
+def _unfolded(kept: DataFrame, stakes: Stored, by: list[str]) -> DataFrame:
+    """All indirect contributions: add those of followers, then put leaves for their stand-ins."""
+    followed = _handed_up(kept.where("is_held"), stakes.frame.where("follows AND NOT in_leaf"), by)
+    leaves = stakes.frame.where("is_held AND in_leaf").selectExpr(
+        *by, "party_id", "party_id", "bundle", "child_id", "relations_value"
+    )
+    bundled = evenly_keyed(leaves.toDF(*by, *CARGO, "leaf_id", "leaf_share"), stakes.rows)
+    return (
+        followed.union(kept.where("arrival_round > 1").select(followed.columns))
+        .join(bundled, [*by, *CARGO], "left")
+        .selectExpr(
+            *by,
+            "party_id",
+            "coalesce(leaf_id, child_id)",
+            "origin_id",
+            "arrival_round",
+            "relations_value * coalesce(leaf_share, 1)",
+        )
     )
+
+
+def _still_needed(known: DataFrame, newest: Stored, by: list[str]) -> DataFrame:
+    """The raised stakes, and where the cargo that is still travelling has been before."""
+    cargo = [*by, *CARGO]
+    travelling = splittable(newest.frame.where("is_held").select(cargo).distinct())
+    seen = known.where("arrival_round > 1").join(travelling, cargo, "left_semi")
+    stakes = _carriers(known, by).withColumn("origin_id", F.col("party_id"))
+    return stakes.unionByName(seen.drop("relations_value"), allowMissingColumns=True)

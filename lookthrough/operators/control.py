@@ -25,7 +25,7 @@ def pooled_control(votes: DataFrame) -> DataFrame:
         votes.selectExpr(*PAIR, "votes", f"votes > {CONTROLLING_VOTES} AS tips"),
         tipped="count_if(tips)",
     )
-    pledges, newest = Accumulation([own]), own
+    pledges, newest = Accumulation(own), own
     onward = own.frame.selectExpr("party_id AS proxy_id", "child_id", "votes")
     while newest.measures["tipped"]:
         won = newest.frame.where("tips").selectExpr("party_id", "child_id AS proxy_id")
@@ -70,7 +70,7 @@ def blocked_parties(stakes: DataFrame, listed: DataFrame) -> DataFrame:
         )
 
     wave = store(listed.toDF("party_id").distinct().withColumn("wave", F.lit(0)))
-    waves = Accumulation([wave])
+    waves = Accumulation(wave)
     while wave.rows:
         blocked = waves.read()
         caught = held_by(blocked).where(comparable("blocked_share") >= BLOCKING_SHARE)

@@ -22,6 +22,9 @@ TAIL_BEYOND_HEAD = "slice(tail.chain, 2, tail.hops)"
 JOINED_CHAIN = f"concat(head.chain, {TAIL_BEYOND_HEAD})"
 NO_REPEATS = f"NOT arrays_overlap(head.chain, {TAIL_BEYOND_HEAD})"
 
+CHAINS_PER_LINK = 20
+MIN_CHAIN_BUDGET = 2_000_000
+
 Selection = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -45,7 +48,7 @@ def grow_chains(
     """
     columns = [*PAIR, "hops", *carry]
     newest = store(stakes.withColumn("hops", F.lit(1)).select(columns), longest="max(hops)")
-    known, span = Accumulation([newest]), 1
+    known, span = Accumulation(newest), 1
     while newest.measures["longest"] == span:
         heads, tails = newest.frame.where(f"hops = {span}"), known.read()
         if budget is not None and newest.rows * known.rows > budget:
@@ -67,6 +70,11 @@ def grow_chains(
     return known.read()
 
 
+def chain_budget(links: int) -> int:
+    """How many chains one step may build where they are a shortcut rather than the answer."""
+    return max(MIN_CHAIN_BUDGET, CHAINS_PER_LINK * links)
+
+
 def joined_size(heads: DataFrame, tails: DataFrame) -> float:
     """How many rows joining each head to the tails that continue it would give."""
     ends = heads.selectExpr("child_id AS node_id", "true AS is_head").union(

@@ -9,7 +9,7 @@ cycles, in which routes of equal length are added up instead of being listed.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +119,7 @@ def _solved_rings(inside: DataFrame) -> DataFrame:
 
 
 def _by_inversion(inside: DataFrame) -> DataFrame:
-    def solve(ring: pd.DataFrame) -> pd.DataFrame:
+    def solve(ring: pa.Table) -> pa.Table:
         ends = np.stack([ring["party_id"].to_numpy(), ring["child_id"].to_numpy()])
         ids, (holders, companies) = np.unique(ends, return_inverse=True)
         shares = np.zeros((len(ids), len(ids)))
@@ -130,7 +130,7 @@ def _by_inversion(inside: DataFrame) -> DataFrame:
         else:
             walks = np.linalg.inv(np.eye(len(ids)) - shares)
             outbound = walks / walks.diagonal()[:, None]
-        return pd.DataFrame(
+        return pa.table(
             {
                 "party_id": ids.repeat(len(ids)),
                 "child_id": np.tile(ids, len(ids)),
@@ -140,7 +140,7 @@ def _by_inversion(inside: DataFrame) -> DataFrame:
         )
 
     schema = "party_id bigint, child_id bigint, all_walks double, outbound_walks double"
-    return spread_work(inside, "ring_id").groupBy("ring_id").applyInPandas(solve, schema)
+    return spread_work(inside, "ring_id").groupBy("ring_id").applyInArrow(solve, schema)
 
 
 def _by_walking(inside: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _by_walking(inside: DataFrame) -> DataFrame:
     """
     walks = store(inside.select(*PAIR, "share"))
     moves = walks.frame.toDF("child_id", "next_id", "next_share")
-    all_lengths = Accumulation([walks])
+    all_lengths = Accumulation(walks)
     while walks.rows:
         longer = (
             walks.frame.where(f"party_id <> child_id AND share > {NEGLIGIBLE_WALK}")

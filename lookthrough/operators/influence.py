@@ -5,58 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.doubling import joined_size
-from lookthrough.operators.stakes import PAIR, linked_parties
-from lookthrough.plans.joins import splittable
-from lookthrough.plans.scratch import Accumulation, Stored, store
+from lookthrough.operators.doubling import chain_budget, joined_size
+from lookthrough.operators.stakes import PAIR, inner_links
+from lookthrough.plans.joins import among, splittable
+from lookthrough.plans.scratch import Accumulation, materialize, store
 
 DAMPING = 0.85
 NEGLIGIBLE_FLOW = 1e-14
-# Flows are squared while that joins at most this many rows per stake.
-FLOWS_PER_STAKE = 20
-MIN_FLOW_BUDGET = 2_000_000
 
 
 def influence_scores(stakes: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(node_id, influence)``, the solution of x = (1 - damping) + F x with F = damping * shares.
 
-    As x = (I + F)(I + F^2)(I + F^4)...(1 - damping), eight squarings do the work of the two
+    The equations are solved among the intermediaries, and all other scores follow in one join.
+    """
+    base = f"{1 - damping}d"
+    flows = materialize(stakes.select(*PAIR, (F.col("share") * damping).alias("flow")))
+    direct = flows.groupBy("party_id").agg(F.expr(f"sum(flow) * {base} AS score"))
+    received = _series(inner_links(flows), among(direct, "party_id", flows.select("child_id")))
+    passed_up = f"flow * ({base} + coalesce(score, 0))"
+    return (
+        flows.join(splittable(received.toDF("child_id", "score")), "child_id", "left")
+        .selectExpr(f"stack(2, party_id, {passed_up}, child_id, 0d) AS (node_id, received)")
+        .groupBy("node_id")
+        .agg(F.expr(f"{base} + sum(received) AS influence"))
+    )
+
+
+def _series(flows: DataFrame, scores: DataFrame) -> DataFrame:
+    """``(party_id, score)``: (I + F + F^2 + ...) times the ``scores``.
+
+    The series equals (I + F)(I + F^2)(I + F^4)..., so eight squarings do the work of the two
     hundred plain steps that cross-holdings would need. Each squaring is sized first. Once one
-    would be too large, the remaining series is summed term by term with the power reached.
+    would be too large, the rest is summed term by term with the power reached.
     """
-    flows = store(stakes.select(*PAIR, (F.col("share") * damping).alias("flow")))
-    budget = max(MIN_FLOW_BUDGET, FLOWS_PER_STAKE * flows.rows)
-    base = linked_parties(flows.frame).withColumn("influence", F.lit(1 - damping))
-    terms = Accumulation([store(base)])
-    while flows.rows:
-        term = terms.add(_passed_up(flows.frame, _added(terms)))
-        if flows.rows**2 > budget and joined_size(flows.frame, flows.frame) > budget:
-            while term.rows:
-                term = terms.add(_passed_up(flows.frame, term.frame))
+    # Scores are rows without a company, so that one product squares F and applies it to them.
+    counted = {"flows": "count(child_id)"}
+    state = store(flows.union(scores.selectExpr("party_id", "NULL", "score")), **counted)
+    budget = chain_budget(state.measures["flows"])
+    while True:
+        power, sums = (state.frame.where(f"child_id IS {kind}") for kind in ("NOT NULL", "NULL"))
+        size = state.measures["flows"]
+        if not size or size**2 > budget and joined_size(power, power) > budget:
             break
-        previous, flows = flows, store(_squared(flows.frame))
+        previous = state
+        state = store(_added(_product(power, state.frame).union(sums)), **counted)
         previous.discard()
-    return _added(terms)
-
 
-def _added(terms: Accumulation) -> DataFrame:
-    return terms.read().groupBy("node_id").agg(F.sum("influence").alias("influence"))
+    terms, term = Accumulation(state), sums
+    while size:
+        newest = terms.add(store(_added(_product(power, term))))
+        term, size = newest.frame, newest.rows
+    return _added(terms.read().where("child_id IS NULL")).drop("child_id")
 
 
-def _passed_up(flows: DataFrame, scores: DataFrame) -> Stored:
-    return store(
-        flows.join(splittable(scores.withColumnRenamed("node_id", "child_id")), "child_id")
-        .groupBy(F.col("party_id").alias("node_id"))
-        .agg(F.expr("sum(flow * influence) AS influence"))
-        .where(f"influence > {NEGLIGIBLE_FLOW}")
+def _product(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return (
+        upper.toDF("party_id", "middle_id", "upper")
+        .join(lower.toDF("middle_id", "child_id", "lower"), "middle_id")
+        .selectExpr(*PAIR, "upper * lower AS flow")
     )
 
 
-def _squared(flows: DataFrame) -> DataFrame:
-    return (
-        flows.toDF("party_id", "middle_id", "upper")
-        .join(flows.toDF("middle_id", "child_id", "lower"), "middle_id")
-        .groupBy(PAIR)
-        .agg(F.expr("sum(upper * lower) AS flow"))
-        .where(f"flow > {NEGLIGIBLE_FLOW}")
-    )
+def _added(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(PAIR).agg(F.sum("flow").alias("flow")).where(f"flow > {NEGLIGIBLE_FLOW}")

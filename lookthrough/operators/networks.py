@@ -15,9 +15,9 @@ from lookthrough.plans.scratch import materialize, store
 def connected_networks(links: DataFrame) -> DataFrame:
     """``(node_id, network_id, network_size)``, ``network_id`` being the smallest id.
 
-    Every party is replaced by the first of its neighbourhood in a fresh random order, until no
-    link is left (randomised contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by
-    a constant factor per step, however long its chains and however large its hubs.
+    Every party is replaced by the first of its neighbourhood in a random order, until no link is
+    left (after the randomised contraction of Bögeholz, Brand and Todor, 2020). A chain shrinks
+    by a constant factor per step, and a hub takes in all of its neighbours within two.
     """
     edges = store(links.select(PAIR))
     merges: list[DataFrame] = []
@@ -25,7 +25,7 @@ def connected_networks(links: DataFrame) -> DataFrame:
         neighbourhoods = edges.frame.union(reversed_links(edges.frame)).selectExpr(
             "party_id AS node_id", "explode(array(party_id, child_id)) AS near_id"
         )
-        first = F.min_by("near_id", F.xxhash64(F.lit(len(merges)), "near_id"))
+        first = F.min_by("near_id", F.xxhash64("near_id"))
         merges.append(materialize(neighbourhoods.groupBy("node_id").agg(first.alias("label"))))
         previous, edges = edges, store(_contracted(edges.frame, merges[-1]).distinct())
         previous.discard()

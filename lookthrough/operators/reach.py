@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import grow_chains
-from lookthrough.operators.stakes import PAIR, reversed_links
-from lookthrough.plans.joins import among, evenly_keyed
+from lookthrough.operators.stakes import PAIR, inner_links, reversed_links
+from lookthrough.plans.joins import among, evenly_keyed, splittable
 from lookthrough.plans.scratch import Accumulation, materialize, store
 
 HOPS_PER_STEP = 3
@@ -39,7 +39,7 @@ def walk_from(starts: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> Da
     moves = links.selectExpr(*by, "party_id AS node_id", "child_id AS next_id")
     moved = ["next_id AS node_id" if name == "node_id" else name for name in key]
     frontier = store(starts.distinct().withColumn("hops", F.lit(0)), depth="max(hops)")
-    visited, depth = Accumulation([frontier]), 0
+    visited, depth = Accumulation(frontier), 0
     while frontier.measures["depth"] == depth:
         layers = [frontier.frame.where(f"hops = {depth}")]
         for _ in range(HOPS_PER_STEP):
@@ -60,8 +60,9 @@ def stakes_below(holders: DataFrame, stakes: DataFrame) -> DataFrame:
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Each link as it is (``downward``) and turned round, to search both ways in one loop."""
-    downward = links.select(*PAIR, F.lit(True).alias("downward"))
-    return downward.union(reversed_links(links).withColumn("downward", F.lit(False)))
+    return links.selectExpr(
+        "stack(2, party_id, child_id, true, child_id, party_id, false)"
+    ).toDF(*PAIR, "downward")
 
 
 def charts_above(subjects: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -77,44 +78,54 @@ def charts_above(subjects: DataFrame, holdings: DataFrame) -> DataFrame:
 def estimated_reach(links: DataFrame) -> DataFrame:
     """``(node_id, reach_estimate, owner_estimate)`` without listing a single indirect pair.
 
-    Each party has a HyperLogLog sketch of itself and all it reaches, and merges in the sketches
-    of its holdings until none changes (HyperANF; Boldi, Rosa and Vigna, 2011). A sketch takes
-    a few kilobytes at most, so the state is linear in the number of parties.
+    Each intermediary has a HyperLogLog sketch of itself and all it reaches, and merges in those
+    of its holdings until none changes (HyperANF; Boldi, Rosa and Vigna, 2011). A sketch takes a
+    few kilobytes at most, so the state is linear in the number of parties. One last merge over
+    all links serves the parties at the top and the bottom.
     """
-    moves = both_directions(materialize(links)).toDF("node_id", "next_id", "downward")
-    key = ["node_id", "downward"]
-    size = "hll_sketch_estimate(sketch)"
+    links = materialize(links)
+    key, move = ["node_id", "downward"], ["node_id", "next_id", "downward"]
+    moves = both_directions(links).toDF(*move)
+    inner_moves = materialize(both_directions(inner_links(links)).toDF(*move))
     changed = store(
         moves.selectExpr(*key, "explode(array(node_id, next_id)) AS member")
         .groupBy(key)
         .agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch"))
-        .selectExpr("*", f"{size} AS size", "0 AS step")
+        .selectExpr("*", "hll_sketch_estimate(sketch) AS size", "0 AS step")
     )
-    versions = Accumulation([changed])
+    versions = Accumulation(changed)
     while changed.rows:
-        sent = changed.frame.selectExpr("node_id AS next_id", "downward", "sketch", "step")
-        offers = moves.join(sent, ["next_id", "downward"]).drop("next_id")
-        own = versions.read().join(offers.select(key).distinct(), key, "left_semi")
+        offered = _sent(changed.frame, inner_moves).groupBy(key)
         merged = (
-            offers.unionByName(own, allowMissingColumns=True)
+            offered.agg(F.expr("hll_union_agg(sketch) AS offer"))
+            .join(versions.read(), key)
             .groupBy(key)
             .agg(
-                F.expr("hll_union_agg(sketch) AS sketch"),
-                F.expr("max_by(size, step) FILTER (WHERE size IS NOT NULL) AS old_size"),
+                F.expr("hll_union_agg(hll_union(sketch, offer)) AS sketch"),
+                F.expr("max_by(size, step) AS old_size"),
                 F.expr("max(step) + 1 AS step"),
             )
+            .withColumn("size", F.hll_sketch_estimate("sketch"))
         )
-        grown = merged.withColumn("size", F.expr(size)).where("size <> old_size")
-        changed = versions.add(store(grown.drop("old_size")))
-
-    def others(direction: str) -> str:
-        return f"coalesce(max_by(greatest(size - 1, 1), step) FILTER (WHERE {direction}), 0)"
+        changed = versions.add(store(merged.where("size <> old_size").drop("old_size")))
 
+    final = versions.read().groupBy(key).agg(F.max_by("sketch", "step").alias("sketch"))
+    own = versions.parts[0].frame.select(*key, "sketch")
+    others = F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)) - 1, 1) AS others")
     return (
-        versions.read()
+        _sent(final, moves)
+        .union(own)
+        .groupBy(key)
+        .agg(others)
         .groupBy("node_id")
         .agg(
-            F.expr(others("downward")).alias("reach_estimate"),
-            F.expr(others("NOT downward")).alias("owner_estimate"),
+            F.expr("sum(if(downward, others, 0)) AS reach_estimate"),
+            F.expr("sum(if(downward, 0, others)) AS owner_estimate"),
         )
     )
+
+
+def _sent(sketches: DataFrame, moves: DataFrame) -> DataFrame:
+    """``(node_id, downward, sketch)``: for each party, the sketches of those one move away."""
+    sent = splittable(sketches.selectExpr("node_id AS next_id", "downward", "sketch"))
+    return moves.join(sent, ["next_id", "downward"]).select("node_id", "downward", "sketch")

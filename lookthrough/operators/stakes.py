@@ -60,6 +60,27 @@ def linked_parties(links: DataFrame) -> DataFrame:
     return links.selectExpr("explode(array(party_id, child_id)) AS node_id").distinct()
 
 
+def link_counts(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, node_id, held_count, holder_count)``: each party's links downward and upward."""
+    return (
+        links.selectExpr(*by, "posexplode(array(party_id, child_id)) AS (side, node_id)")
+        .groupBy(*by, "node_id")
+        .agg(
+            F.expr("count_if(side = 0) AS held_count"),
+            F.expr("count_if(side = 1) AS holder_count"),
+        )
+    )
+
+
+def inner_links(links: DataFrame) -> DataFrame:
+    """The links between intermediaries, the parties that both hold and are held."""
+    counts = link_counts(links).where("held_count > 0 AND holder_count > 0")
+    inner = splittable(counts.select("node_id"))
+    for end in PAIR:
+        links = links.join(inner, F.expr(f"{end} = node_id"), "left_semi")
+    return links
+
+
 def summed_holdings(relations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add up each pair's reports. A null or non-finite share counts 0; no range is checked."""
     return (

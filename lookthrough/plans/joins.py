@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.plans.scratch import store
 
+BROADCAST_ROWS = 500_000
 HASH_TABLE_ROWS = 2_000_000
 TILE_ROWS = 1_000
 
@@ -48,6 +49,18 @@ def not_among(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return frame.join(unwanted, column, "left_anti").select(frame.columns)
 
 
+def thinned(frame: DataFrame, column: str, ids: DataFrame, rows: int) -> DataFrame:
+    """At least the rows whose ``column`` occurs among the ``rows`` values of ``ids``.
+
+    Few ids are broadcast, to drop the other rows before they are shuffled. With more, filtering
+    would cost the very shuffle that it saves, and all rows stay.
+    """
+    if rows > BROADCAST_ROWS:
+        return frame
+    wanted = F.broadcast(ids.toDF("wanted_id"))
+    return frame.join(wanted, F.expr(f"{column} = wanted_id"), "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lookthrough.session import is_local
 from lookthrough.sources.files import Folder
 
 _roots: dict[str, str] = {}
@@ -42,9 +43,9 @@ class Stored:
 
 
 class Accumulation:
-    """The tables that a loop has added so far, read as one scan."""
+    """The tables that a loop has added so far, read as one scan with the first one's columns."""
 
-    def __init__(self, parts: Iterable[Stored]):
+    def __init__(self, *parts: Stored):
         self.parts = list(parts)
 
     def add(self, part: Stored) -> Stored:
@@ -60,7 +61,7 @@ class Accumulation:
         return first.sparkSession.read.schema(first.schema).parquet(*(p.path for p in self.parts))
 
 
-def scratch_path(spark: SparkSession, label: str = "step") -> str:
+def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the checkpoint folder."""
     application = spark.sparkContext.applicationId
     if application not in _roots:
@@ -68,13 +69,12 @@ def scratch_path(spark: SparkSession, label: str = "step") -> str:
     return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
 
 
-def store(frame: DataFrame, **measures: str) -> Stored:
+def store(frame: DataFrame, label: str = "step", **measures: str) -> Stored:
     """Write ``frame`` to scratch. ``measures`` are SQL aggregates taken in the same pass."""
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path = scratch_path(spark, label)
     observation = Observation()
-    metrics = [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(1)", **measures}.items()]
-    writer = frame.observe(observation, *metrics).write
+    writer = frame.observe(observation, *_metrics(measures)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     _written.add(path)
     measured = observation.get
@@ -84,6 +84,13 @@ def store(frame: DataFrame, **measures: str) -> Stored:
     return table
 
 
+def reopen(frame: DataFrame, path: str, **measures: str) -> Stored:
+    """What ``store`` would return for ``frame``, which was already written to ``path``."""
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    measured = written.agg(*_metrics(measures)).first().asDict()
+    return Stored(written, path, measured.pop("n"), measured)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for several later readers."""
     return store(frame).frame
@@ -105,12 +112,16 @@ def discarding_scratch() -> Iterator[None]:
             table.discard()
 
 
+def _metrics(measures: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(1)", **measures}.items()]
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()

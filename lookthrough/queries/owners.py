@@ -15,6 +15,7 @@ from lookthrough.queries.stakes import (
     CLEAN_HOLDINGS_SQL,
     DIRECT_HOLDINGS_SQL,
     LINKS_SQL,
+    read_held,
     read_links,
     read_stakes,
 )
@@ -53,7 +54,7 @@ FROM ({TOTALS_WITH_TOP_FLAG_SQL}) WHERE is_top QUALIFY owner_rank <= 3
 
 def top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest ultimate owners of every company."""
-    return owners.largest_owners(ownership_closure(spark, data_dir))
+    return owners.largest_owners(ownership_by_origin(spark, data_dir), read_held(spark, data_dir))
 
 
 OWNERSHIP_TRANSPARENCY_SQL = f"""
@@ -68,8 +69,8 @@ FROM ({TOTALS_WITH_TOP_FLAG_SQL}) LEFT JOIN parties USING (party_id) GROUP BY ch
 
 def ownership_transparency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each company traces back to persons or states, and whether that is too little."""
-    parties = read_table(spark, data_dir, "parties")
-    return owners.traced_shares(ownership_by_origin(spark, data_dir), parties)
+    held, parties = read_held(spark, data_dir), read_table(spark, data_dir, "parties")
+    return owners.traced_shares(ownership_by_origin(spark, data_dir), held, parties)
 
 
 LATEST_ACCOUNTS_SQL = f"""
@@ -114,7 +115,8 @@ FROM per_company GROUP BY ROLLUP (jurisdiction_code, sector) HAVING count(*) > 0
 def foreign_ownership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ultimate foreign ownership by jurisdiction and sector, with subtotals."""
     located = owners.located_parties(*read_tables(spark, data_dir, "parties", "jurisdictions"))
-    return owners.foreign_rollup(ownership_by_origin(spark, data_dir), located)
+    held = read_held(spark, data_dir)
+    return owners.foreign_rollup(ownership_by_origin(spark, data_dir), held, located)
 
 
 RELATED_COMPANIES_SQL = f"""

@@ -11,6 +11,7 @@ from lookthrough.operators import quality
 from lookthrough.operators.changes import FEED_SCHEMA, HAS_BOTH_IDS
 from lookthrough.operators.stakes import (
     STANDARD_COLUMNS,
+    between_parties,
     clean_stakes,
     distinct_links,
     summed_holdings,
@@ -28,6 +29,10 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_links(read_table(spark, data_dir, "relations"))
 
 
+def read_held(spark: SparkSession, data_dir: str) -> DataFrame:
+    return between_parties(read_table(spark, data_dir, "relations")).select("child_id")
+
+
 def read_stakes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_stakes(read_table(spark, data_dir, "relations"))
 

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A loop runs the same plan again and again, and should compile its code only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state is never expired, so it must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On one machine tasks are small and cheap to start, and Spark's default sizes leave cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
 
 
 def build_session(
@@ -25,10 +40,14 @@ def build_session(
     hive_support: bool = False,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. Sizes and ``spark.checkpoint.dir`` are left to the cluster's defaults."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    """Start a session. A cluster's own defaults give its sizes and ``spark.checkpoint.dir``."""
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     if hive_support:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
