@@ -1,0 +1,22 @@
+"""The ready-made queries and their SQL, found by signature so that no new one goes untested."""
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from importlib import import_module
+
+from lookthrough import queries
+
+QUERIES = {
+    name: function
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
+    if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    and not name.startswith(("_", "read_"))
+}
+SQL = {
+    name: sql
+    for name, function in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(function), f"{name.upper()}_SQL", None))
+}
