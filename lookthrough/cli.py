@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from lookthrough.jobs.ownership import run_ownership_job
 from lookthrough.operators.stakes import STANDARD_COLUMNS, StakeColumns
-from lookthrough.session import build_session
+from lookthrough.session import command_session
 from lookthrough.sources.endpoints import (
     SAVE_MODES,
     CatalogTable,
@@ -32,18 +32,16 @@ DEFAULTS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job in ``spark`` or the active session, or else in a session of its own.
-
-    Wrong usage exits with status 2 before anything is read or written.
-    """
+    """Run the job. Wrong usage exits with status 2 before anything is read or written."""
     options = parse_arguments(arguments)
-    spark = spark or SparkSession.getActiveSession()
-    if spark is not None:
-        _run(spark, options)
-        return
-    with build_session(options.name, options.master, options.hive_support) as spark:
-        spark.sparkContext.setLogLevel(options.log_level)
-        _run(spark, options)
+    source, target = _endpoints(options)
+    columns = StakeColumns(options.parent_column, options.child_column, options.relation_column)
+    with command_session(
+        spark, options.name, options.master, options.hive_support, options.log_level
+    ) as session:
+        run_ownership_job(
+            session, source, target, columns, options.save_mode, max_steps=options.max_steps
+        )
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -87,14 +85,6 @@ def _add_shared_options(parser: argparse.ArgumentParser, parent_flags: list[str]
     add("--help", action="help", help="show this help and exit")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    source, target = _endpoints(options)
-    columns = StakeColumns(options.parent_column, options.child_column, options.relation_column)
-    run_ownership_job(
-        spark, source, target, columns, save_mode=options.save_mode, max_steps=options.max_steps
-    )
-
-
 def _endpoints(options: argparse.Namespace) -> tuple[Endpoint, Endpoint]:
     if options.command == "csv":
         return (

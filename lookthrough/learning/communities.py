@@ -46,13 +46,13 @@ def _wishes(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     is_larger = f"host_volume > volume OR host_volume = volume AND {host_lot} > {own_lot}"
     gain = f"weight - volume * host_volume / {2 * edge_count}"
     # Gains are multiples of 1 / (2 * edge_count), so the lot decides between equal ones only.
-    preference = f"gain + {host_lot} / {2**33 * edge_count}d"
+    appeal = f"gain + {host_lot} / {2**33 * edge_count}d"
     return (
         ends.join(volumes, "node_id")
         .join(volumes.toDF("host_id", "host_volume"), "host_id")
         .withColumn("gain", F.expr(f"if({gain} > 0 AND ({is_larger}), {gain}, NULL)"))
         .groupBy("node_id", "volume")
-        .agg(F.expr(f"max_by(host_id, {preference}) AS host_id"), F.max("gain").alias("gain"))
+        .agg(F.expr(f"max_by(host_id, {appeal}) AS host_id"), F.max("gain").alias("gain"))
     )
 
 

@@ -37,13 +37,13 @@ def last_changes(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def merged_stakes(stakes: DataFrame, changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, party_id, child_id, relations_value)``: the stakes after the changes.
+    """The stakes after the changes; columns that the feed lacks are null in its rows.
 
     A pair's last change replaces all of its rows by one (``set``) or by none (``end``). Other
     pairs keep all their rows, repeats included. Rows that lack an id are dropped.
     """
-    columns = [*by, *PAIR, "relations_value"]
+    key = [*by, *PAIR]
     last = last_changes(changes, by)
-    changed_pairs = splittable(last.select(*by, *PAIR))
-    untouched = stakes.where(HAS_BOTH_IDS).join(changed_pairs, [*by, *PAIR], "left_anti")
-    return untouched.select(columns).union(last.where("change_kind = 'set'").select(columns))
+    untouched = stakes.where(HAS_BOTH_IDS).join(splittable(last.select(key)), key, "left_anti")
+    renewed = last.where("change_kind = 'set'").select(*key, "relations_value")
+    return untouched.unionByName(renewed, allowMissingColumns=True)

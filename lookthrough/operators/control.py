@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.functions.shares import comparable
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import evenly_keyed
+from lookthrough.plans.joins import evenly_keyed, thinned
 from lookthrough.plans.scratch import Accumulation, materialize, store
 
 CONTROLLING_VOTES = "0.5"
@@ -27,7 +27,7 @@ def pooled_control(votes: DataFrame) -> DataFrame:
     )
     pledges, newest = Accumulation(own), own
     onward = own.frame.selectExpr("party_id AS proxy_id", "child_id", "votes")
-    while newest.measures["tipped"]:
+    while won_rows := newest.measures["tipped"]:
         won = newest.frame.where("tips").selectExpr("party_id", "child_id AS proxy_id")
         gained = (
             won.join(onward, "proxy_id")
@@ -35,7 +35,8 @@ def pooled_control(votes: DataFrame) -> DataFrame:
             .groupBy(PAIR)
             .agg(F.sum("votes").cast(VOTE_TYPE).alias("votes"))
         )
-        earlier = evenly_keyed(pledges.read().selectExpr(*PAIR, "votes AS had"), pledges.rows)
+        pledged = thinned(pledges.read(), "party_id", won.select("party_id"), won_rows)
+        earlier = evenly_keyed(pledged.selectExpr(*PAIR, "votes AS had"), pledges.rows)
         tips = f"had <= {CONTROLLING_VOTES} AND had + votes > {CONTROLLING_VOTES} AS tips"
         added = (
             gained.join(earlier, PAIR, "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import evenly_keyed
+from lookthrough.plans.joins import evenly_keyed, thinned
 from lookthrough.plans.scratch import Accumulation, store
 
 # SQL for chains that carry their ids, both ends included, in the column ``chain``.
@@ -24,6 +24,8 @@ NO_REPEATS = f"NOT arrays_overlap(head.chain, {TAIL_BEYOND_HEAD})"
 
 CHAINS_PER_LINK = 20
 MIN_CHAIN_BUDGET = 2_000_000
+# A join that cannot give more rows than this, even if all share one key, is not worth sizing.
+UNCOUNTED_WORST_CASE = 100_000_000
 
 Selection = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -47,16 +49,15 @@ def grow_chains(
     each join is sized first, and ``OverBudget`` is raised before one that would exceed it.
     """
     columns = [*PAIR, "hops", *carry]
-    newest = store(stakes.withColumn("hops", F.lit(1)).select(columns), longest="max(hops)")
+    newest = store(stakes.withColumn("hops", F.lit(1)).select(columns), heads="count(1)")
     known, span = Accumulation(newest), 1
-    while newest.measures["longest"] == span:
-        heads, tails = newest.frame.where(f"hops = {span}"), known.read()
-        if budget is not None and newest.rows * known.rows > budget:
-            if joined_size(heads, tails) > budget:
-                raise OverBudget(f"over {budget} chains of up to {2 * span} hops")
+    while head_rows := newest.measures["heads"]:
+        heads, shorter = newest.frame.where(f"hops = {span}"), known.read()
+        if budget is not None and exceeds(budget, heads, shorter, head_rows * known.rows):
+            raise OverBudget(f"over {budget} chains of up to {2 * span} hops")
         candidates = (
             heads.alias("head")
-            .join(tails.alias("tail"), F.expr(f"head.child_id = tail.party_id AND ({joinable})"))
+            .join(shorter.alias("tail"), F.expr(f"head.child_id = tail.party_id AND ({joinable})"))
             .selectExpr(
                 "head.party_id AS party_id",
                 "tail.child_id AS child_id",
@@ -64,9 +65,10 @@ def grow_chains(
                 *(f"{sql} AS {name}" for name, sql in carry.items()),
             )
         )
-        selected = select(candidates, evenly_keyed(tails, known.rows))
-        newest = known.add(store(selected.select(columns), longest="max(hops)"))
+        rivals = thinned(shorter, "party_id", heads.select("party_id"), head_rows)
+        selected = select(candidates, evenly_keyed(rivals, known.rows))
         span *= 2
+        newest = known.add(store(selected.select(columns), heads=f"count_if(hops = {span})"))
     return known.read()
 
 
@@ -75,15 +77,17 @@ def chain_budget(links: int) -> int:
     return max(MIN_CHAIN_BUDGET, CHAINS_PER_LINK * links)
 
 
-def joined_size(heads: DataFrame, tails: DataFrame) -> float:
-    """How many rows joining each head to the tails that continue it would give."""
+def exceeds(budget: int, heads: DataFrame, tails: DataFrame, worst_case: int) -> bool:
+    """Whether joining each head to the tails that continue it would give too many rows."""
+    if worst_case <= max(budget, UNCOUNTED_WORST_CASE):
+        return False
     ends = heads.selectExpr("child_id AS node_id", "true AS is_head").union(
         tails.selectExpr("party_id", "false")
     )
     per_node = ends.groupBy("node_id").agg(
         F.expr("double(count_if(is_head)) * count_if(NOT is_head) AS chains")
     )
-    return per_node.agg(F.sum("chains")).first()[0] or 0.0
+    return per_node.agg(F.sum("chains")).first()[0] > budget
 
 
 def not_outdone(candidates: DataFrame, known: DataFrame, outdone: str) -> DataFrame:

@@ -24,7 +24,7 @@ from lookthrough.plans.scratch import Accumulation, materialize, store
 MATRIX_STAKES = 2_000
 # A ring whose members are all owned from within up to this remainder has no outside owner.
 CLOSED_WITHIN = 1e-12
-# A walk round a large ring is followed until its share falls below this.
+# A walk around a large ring is followed until its share falls below this.
 NEGLIGIBLE_WALK = 1e-15
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.doubling import chain_budget, joined_size
+from lookthrough.operators.doubling import chain_budget, exceeds
 from lookthrough.operators.stakes import PAIR, inner_links
 from lookthrough.plans.joins import among, splittable
 from lookthrough.plans.scratch import Accumulation, materialize, store
@@ -46,7 +46,7 @@ def _series(flows: DataFrame, scores: DataFrame) -> DataFrame:
     while True:
         power, sums = (state.frame.where(f"child_id IS {kind}") for kind in ("NOT NULL", "NULL"))
         size = state.measures["flows"]
-        if not size or size**2 > budget and joined_size(power, power) > budget:
+        if not size or exceeds(budget, power, power, size**2):
             break
         previous = state
         state = store(_added(_product(power, state.frame).union(sums)), **counted)

@@ -69,7 +69,9 @@ def defect_counts(relations: DataFrame, parties: DataFrame) -> DataFrame:
     )
 
 
-def unbalanced_companies(relations: DataFrame, low: float = 0.999, high: float = 1.001) -> DataFrame:
+def unbalanced_companies(
+    relations: DataFrame, low: float = 0.999, high: float = 1.001
+) -> DataFrame:
     """The companies whose reported shares add up to less than ``low`` or more than ``high``."""
     sums = (
         relations.where("child_id IS NOT NULL")

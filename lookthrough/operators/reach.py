@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import grow_chains
-from lookthrough.operators.stakes import PAIR, inner_links, reversed_links
+from lookthrough.operators.stakes import PAIR, intermediaries, reversed_links
 from lookthrough.plans.joins import among, evenly_keyed, splittable
 from lookthrough.plans.scratch import Accumulation, materialize, store
 
 HOPS_PER_STEP = 3
 # 2**12 registers give a sketch a standard error of 1.6%; small sets are counted almost exactly.
 SKETCH_BITS = 12
+NEIGHBOURHOOD = (
+    f"hll_union(hll_sketch_agg(node_id, {SKETCH_BITS}), hll_sketch_agg(next_id, {SKETCH_BITS}))"
+)
+SEARCH = ["node_id", "downward"]
 
 
 def reachable_pairs(links: DataFrame, budget: int | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def stakes_below(holders: DataFrame, stakes: DataFrame) -> DataFrame:
 
 
 def both_directions(links: DataFrame) -> DataFrame:
-    """Each link as it is (``downward``) and turned round, to search both ways in one loop."""
+    """Each link as it is (``downward``) and reversed, to search both ways in one loop."""
     return links.selectExpr(
         "stack(2, party_id, child_id, true, child_id, party_id, false)"
     ).toDF(*PAIR, "downward")
@@ -84,22 +88,38 @@ def estimated_reach(links: DataFrame) -> DataFrame:
     all links serves the parties at the top and the bottom.
     """
     links = materialize(links)
-    key, move = ["node_id", "downward"], ["node_id", "next_id", "downward"]
-    moves = both_directions(links).toDF(*move)
-    inner_moves = materialize(both_directions(inner_links(links)).toDF(*move))
+    inner = materialize(intermediaries(links))
+    moves = both_directions(links).toDF("node_id", "next_id", "downward")
+    onward = _reach_sketches(materialize(moves.join(inner, "node_id", "left_semi")), inner)
+    everyone = f"hll_union({NEIGHBOURHOOD}, hll_union_agg(sketch))"
+    return (
+        moves.join(_sent(onward), ["next_id", "downward"], "left")
+        .groupBy(SEARCH)
+        .agg(F.expr(f"greatest(hll_sketch_estimate({everyone}) - 1, count(1)) AS others"))
+        .groupBy("node_id")
+        .agg(
+            F.expr("sum(if(downward, others, 0)) AS reach_estimate"),
+            F.expr("sum(if(downward, 0, others)) AS owner_estimate"),
+        )
+    )
+
+
+def _reach_sketches(moves: DataFrame, inner: DataFrame) -> DataFrame:
+    """``(node_id, downward, sketch)`` for the ``inner`` parties, from all their ``moves``."""
+    inner_moves = materialize(moves.join(inner.toDF("next_id"), "next_id", "left_semi"))
     changed = store(
-        moves.selectExpr(*key, "explode(array(node_id, next_id)) AS member")
-        .groupBy(key)
-        .agg(F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch"))
+        moves.groupBy(SEARCH)
+        .agg(F.expr(f"{NEIGHBOURHOOD} AS sketch"))
         .selectExpr("*", "hll_sketch_estimate(sketch) AS size", "0 AS step")
     )
     versions = Accumulation(changed)
     while changed.rows:
-        offered = _sent(changed.frame, inner_moves).groupBy(key)
         merged = (
-            offered.agg(F.expr("hll_union_agg(sketch) AS offer"))
-            .join(versions.read(), key)
-            .groupBy(key)
+            inner_moves.join(_sent(changed.frame), ["next_id", "downward"])
+            .groupBy(SEARCH)
+            .agg(F.expr("hll_union_agg(sketch) AS offer"))
+            .join(versions.read().hint("merge"), SEARCH)
+            .groupBy(SEARCH)
             .agg(
                 F.expr("hll_union_agg(hll_union(sketch, offer)) AS sketch"),
                 F.expr("max_by(size, step) AS old_size"),
@@ -108,24 +128,8 @@ def estimated_reach(links: DataFrame) -> DataFrame:
             .withColumn("size", F.hll_sketch_estimate("sketch"))
         )
         changed = versions.add(store(merged.where("size <> old_size").drop("old_size")))
-
-    final = versions.read().groupBy(key).agg(F.max_by("sketch", "step").alias("sketch"))
-    own = versions.parts[0].frame.select(*key, "sketch")
-    others = F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)) - 1, 1) AS others")
-    return (
-        _sent(final, moves)
-        .union(own)
-        .groupBy(key)
-        .agg(others)
-        .groupBy("node_id")
-        .agg(
-            F.expr("sum(if(downward, others, 0)) AS reach_estimate"),
-            F.expr("sum(if(downward, 0, others)) AS owner_estimate"),
-        )
-    )
+    return splittable(versions.read().groupBy(SEARCH).agg(F.expr("max_by(sketch, step) AS sketch")))
 
 
-def _sent(sketches: DataFrame, moves: DataFrame) -> DataFrame:
-    """``(node_id, downward, sketch)``: for each party, the sketches of those one move away."""
-    sent = splittable(sketches.selectExpr("node_id AS next_id", "downward", "sketch"))
-    return moves.join(sent, ["next_id", "downward"]).select("node_id", "downward", "sketch")
+def _sent(sketches: DataFrame) -> DataFrame:
+    return sketches.selectExpr("node_id AS next_id", "downward", "sketch")

@@ -76,9 +76,9 @@ def round_trips(links: DataFrame, located: DataFrame) -> DataFrame:
         "party_id AS conduit_id", "party_id AS node_id", "explode(array(true, false)) AS downward"
     )
     reached = walk_from(starts, both_directions(materialize(links)), by=["downward"])
-    onshore = located.where("NOT is_offshore").selectExpr("party_id AS node_id", "jurisdiction_code")
-    ends = materialize(reached.join(onshore, "node_id").drop("hops"))
+    onshore = located.where("NOT is_offshore").withColumnRenamed("party_id", "node_id")
     key = ["conduit_id", "jurisdiction_code"]
+    ends = materialize(reached.join(onshore, "node_id").select(*key, "node_id", "downward"))
     holders = ends.where("NOT downward").selectExpr(*key, "node_id AS party_id")
     companies = ends.where("downward").selectExpr(*key, "node_id AS child_id")
     return (

@@ -51,7 +51,7 @@ def distinct_links(relations: DataFrame) -> DataFrame:
 
 
 def reversed_links(links: DataFrame) -> DataFrame:
-    """The links turned round, to walk from companies to their holders."""
+    """The links reversed, to walk from companies to their holders."""
     return links.selectExpr("child_id AS party_id", "party_id AS child_id")
 
 
@@ -72,10 +72,14 @@ def link_counts(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def intermediaries(links: DataFrame) -> DataFrame:
+    """The ``node_id`` of each party that both holds and is held."""
+    return link_counts(links).where("held_count > 0 AND holder_count > 0").select("node_id")
+
+
 def inner_links(links: DataFrame) -> DataFrame:
-    """The links between intermediaries, the parties that both hold and are held."""
-    counts = link_counts(links).where("held_count > 0 AND holder_count > 0")
-    inner = splittable(counts.select("node_id"))
+    """The links between intermediaries."""
+    inner = splittable(intermediaries(links))
     for end in PAIR:
         links = links.join(inner, F.expr(f"{end} = node_id"), "left_semi")
     return links

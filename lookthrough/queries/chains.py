@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import chains, economic
+from lookthrough.operators.comparison import understated_totals
 from lookthrough.operators.influence import influence_scores
+from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL, deduplicated_closure
 from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, LINKS_SQL, read_links, read_stakes
 
 # Just under the 5% that counts as material, so that rounding cannot lose a share of exactly 5%.
@@ -66,6 +68,20 @@ def simple_path_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return economic.simple_path_shares(read_stakes(spark, data_dir))
 
 
+UNDERSTATED_OWNERSHIP_SQL = f"""
+SELECT party_id, child_id, relations_value AS closure_share, total_share AS all_chains_share,
+       chain_count
+FROM ({DEDUPLICATED_CLOSURE_SQL}) JOIN ({SIMPLE_PATH_OWNERSHIP_SQL}) USING (party_id, child_id)
+WHERE round(total_share - relations_value, 9) > 0.01
+"""
+
+
+def understated_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals that lose over a percentage point because the closure drops longer routes."""
+    all_chains = simple_path_ownership(spark, data_dir)
+    return understated_totals(deduplicated_closure(spark, data_dir), all_chains)
+
+
 def integrated_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares with cross-holdings followed without end, which reveals the owners behind a ring."""
     shares = economic.integrated_shares(read_stakes(spark, data_dir))

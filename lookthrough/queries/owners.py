@@ -54,7 +54,8 @@ FROM ({TOTALS_WITH_TOP_FLAG_SQL}) WHERE is_top QUALIFY owner_rank <= 3
 
 def top_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest ultimate owners of every company."""
-    return owners.largest_owners(ownership_by_origin(spark, data_dir), read_held(spark, data_dir))
+    shares = ownership_by_origin(spark, data_dir)
+    return owners.largest_owners(owners.top_holder_totals(shares, read_held(spark, data_dir)))
 
 
 OWNERSHIP_TRANSPARENCY_SQL = f"""
@@ -77,6 +78,12 @@ LATEST_ACCOUNTS_SQL = f"""
 SELECT * FROM annual_accounts WHERE fiscal_year = {FISCAL_YEAR}
 QUALIFY row_number() OVER (PARTITION BY party_id ORDER BY filed_on DESC, filing_id DESC) = 1
 """
+
+
+def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_accounts(read_table(spark, data_dir, "annual_accounts"), FISCAL_YEAR)
+
+
 LOOK_THROUGH_REVENUE_SQL = f"""
 SELECT total.party_id, count(*) AS company_count, count(revenue) AS valued_count,
        coalesce(sum(relations_value * revenue), 0) AS owned_revenue
@@ -88,8 +95,7 @@ GROUP BY total.party_id
 
 def look_through_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each holder's direct and indirect shares stand for."""
-    accounts = latest_accounts(read_table(spark, data_dir, "annual_accounts"), FISCAL_YEAR)
-    return portfolio_revenue(ownership_closure(spark, data_dir), accounts)
+    return portfolio_revenue(ownership_closure(spark, data_dir), read_accounts(spark, data_dir))
 
 
 LOCATED_PARTIES_SQL = "SELECT * FROM parties JOIN jurisdictions USING (jurisdiction_code)"

@@ -168,12 +168,14 @@ WITH last_change AS (
   SELECT * FROM ({changes})
   QUALIFY row_number() OVER (PARTITION BY party_id, child_id
                              ORDER BY effective_at DESC, change_id DESC) = 1)
-SELECT party_id, child_id, relations_value
+SELECT party_id, child_id, relations_value, reported_on
 FROM relations ANTI JOIN last_change USING (party_id, child_id)
 WHERE party_id IS NOT NULL AND child_id IS NOT NULL
-UNION ALL SELECT party_id, child_id, relations_value FROM last_change WHERE change_kind = 'set'
+UNION ALL
+SELECT party_id, child_id, relations_value, NULL FROM last_change WHERE change_kind = 'set'
 """
-RELATION_CHANGES_MERGE_SQL = STAKES_AFTER_CHANGES_SQL.format(changes=USABLE_CHANGES_SQL)
+CURRENT_REPORTS_SQL = STAKES_AFTER_CHANGES_SQL.format(changes=USABLE_CHANGES_SQL)
+RELATION_CHANGES_MERGE_SQL = f"SELECT * EXCLUDE (reported_on) FROM ({CURRENT_REPORTS_SQL})"
 
 
 def relation_changes_merge(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,5 +50,22 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def command_session(
+    given: SparkSession | None,
+    name: str = "lookthrough",
+    master: str | None = None,
+    hive_support: bool = False,
+    log_level: str = "WARN",
+) -> Iterator[SparkSession]:
+    """The ``given`` or the active session as it is, or else a new one that ends with the block."""
+    if running := given or SparkSession.getActiveSession():
+        yield running
+        return
+    with build_session(name, master, hive_support) as spark:
+        spark.sparkContext.setLogLevel(log_level)
+        yield spark
+
+
 def is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")

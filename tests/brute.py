@@ -100,7 +100,7 @@ def gatekeepers(links) -> dict[int, tuple[int | None, int]]:
     for removed in reached:
         for lost in reached.keys() - distances(held, tops, avoid=removed).keys() - {removed}:
             gates[lost].append(removed)
-    return {node: (max(ids, key=reached.get, default=None), len(ids)) for node, ids in gates.items()}
+    return {n: (max(ids, key=reached.get, default=None), len(ids)) for n, ids in gates.items()}
 
 
 def integrated(stakes) -> dict[tuple[int, int], float]:

@@ -32,7 +32,7 @@ def random_reports(seed: int, graphs: int = 60, parties: int = 8) -> list[tuple[
     """Many separate multigraphs, sparse and dense, with cycles, repeats and self-holdings."""
     random = Random(seed)
     return [
-        (base + random.randrange(parties), base + random.randrange(parties), random.uniform(0.05, 1))
+        (*(base + random.randrange(parties) for _ in range(2)), random.uniform(0.05, 1))
         for base in range(0, graphs * parties, parties)
         for _ in range(random.randint(1, 2 * parties))
     ]

@@ -35,8 +35,8 @@ def routes() -> dict[tuple[int, int], list]:
 
 @pytest.fixture
 def no_budget(monkeypatch):
-    monkeypatch.setattr(doubling, "CHAINS_PER_LINK", 0)
-    monkeypatch.setattr(doubling, "MIN_CHAIN_BUDGET", 0)
+    for limit in ("CHAINS_PER_LINK", "MIN_CHAIN_BUDGET", "UNCOUNTED_WORST_CASE"):
+        monkeypatch.setattr(doubling, limit, 0)
 
 
 def test_networks(spark):
@@ -63,7 +63,9 @@ def test_cycles(spark, routes):
     assert_same_rows(rings.simple_cycles(stakes_frame(spark, DEEP)), expected)
 
 
-def test_gatekeepers(spark):
+@pytest.mark.parametrize("lists_per_group", [2, hierarchy.LISTS_PER_GROUP])
+def test_gatekeepers(spark, monkeypatch, lists_per_group):
+    monkeypatch.setattr(hierarchy, "LISTS_PER_GROUP", lists_per_group)
     links = list(random_stakes(9, graphs=300, parties=10))
     assert_same_rows(hierarchy.gatekeepers(links_frame(spark, links)), brute.gatekeepers(links))
 

@@ -19,6 +19,7 @@ from lookthrough import (
     StakeColumns,
     StepLimitReached,
     cli,
+    run,
     run_ownership_job,
 )
 from lookthrough.jobs.backfill import backfill_closure
@@ -28,9 +29,10 @@ from lookthrough.jobs.resumable import run_resumable_job
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.stakes import STANDARD_COLUMNS
 from lookthrough.queries.closure import merged_party_closure
-from lookthrough.queries.stakes import clean_holdings, relation_changes_merge
+from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, clean_holdings, relation_changes_merge
+from lookthrough.sources.revisions import RevisedTable
 from tests import brute
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.graphs import chain, frame, random_reports, relations_frame
 from tests.registers import change
 
@@ -114,6 +116,20 @@ def test_the_command_line_takes_its_own_column_names_and_writes_one_file(spark,
     assert (header, sorted(lines)) == ("owner,owned,part", ["1,2,0.5", "1,3,0.25", "2,3,0.5"])
 
 
+def test_the_command_line_runs_a_query_by_name(spark, odd_dir, tmp_path):
+    run.main(["query", "clean_holdings", "--register", odd_dir, "--target", str(tmp_path)], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), CLEAN_HOLDINGS_SQL, odd_dir)
+    assert not spark.read.parquet(f"{tmp_path}/stored/quarantine").isEmpty()
+
+
+def test_the_command_line_follows_a_feed(spark, odd_dir, tmp_path):
+    frame(spark, [change(1, 1, 2, 0.5, 0)], FEED_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    folders = ["--register", odd_dir, "--path", f"{tmp_path}/feed", "--target", f"{tmp_path}/job"]
+    run.main(["follow", "current_holdings", *folders], spark)
+    table = RevisedTable(spark, f"{tmp_path}/job/holdings").read()
+    assert_same_rows(table.select(*STANDARD_COLUMNS), [(1, 2, 0.5)])
+
+
 @pytest.mark.parametrize(
     "arguments", ["", "-c x", "csv -p a", "parquet -tgt b", "database -t a -tgt b", "orc -p a"]
 )
