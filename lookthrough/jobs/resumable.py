@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.operators.closure import add_up, contributions
+from lookthrough.operators.closure import INPUT_LABEL, add_up, contributions
 from lookthrough.operators.stakes import (
     STANDARD_COLUMNS,
     StakeColumns,
@@ -28,8 +28,8 @@ def run_resumable_job(
     """Append the closure of ``source`` to ``result_dir`` as the Parquet partition ``run=<run_id>``.
 
     Each step is published below ``progress_dir``, and a later start with the same ``run_id``
-    reads the steps that are there instead of computing them. Steps and result appear whole or
-    not at all. Returns False if the result was already there.
+    reads the steps that are there instead of computing them; the source is read only once. Steps
+    and result appear whole or not at all. Returns False if the result was already there.
     """
     result, partition = Folder(spark, result_dir), f"run={run_id}"
     if result.child(partition).exists():
@@ -40,6 +40,10 @@ def run_resumable_job(
         progress.publish(label, step.write.parquet)
         return reopen(step, progress.child(label).path, **measures)
 
-    holdings = summed_holdings(typed_stakes(source.read(spark, columns), columns))
+    def take_input(path: str) -> None:
+        summed_holdings(typed_stakes(source.read(spark, columns), columns)).write.parquet(path)
+
+    progress.publish(INPUT_LABEL, take_input)
+    holdings = spark.read.parquet(progress.child(INPUT_LABEL).path)
     totals = add_up(contributions(holdings, max_steps=max_steps, keep=keep))
     return result.publish(partition, totals.toDF(*columns).write.parquet)

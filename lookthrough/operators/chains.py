@@ -10,25 +10,13 @@ from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import tiled_join
 
 
-def fewest_links(links: DataFrame, with_ids: bool = True) -> DataFrame:
+def fewest_links(links: DataFrame) -> DataFrame:
     """``(party_id, child_id, hops, chain_count, chain)``: the shortest chains of each pair.
 
-    ``chain`` lists the ids of the one that sorts first; it is left out unless ``with_ids``.
+    ``chain`` lists the ids of the one that sorts first.
     """
-    carry = {"chain_count": "head.chain_count * tail.chain_count"}
-    merge = [F.sum("chain_count").alias("chain_count")]
-    if with_ids:
-        carry["chain"] = JOINED_CHAIN
-        merge.append(F.min("chain").alias("chain"))
-
-    def shortest(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        per_length = candidates.join(known, PAIR, "left_anti").groupBy(*PAIR, "hops").agg(*merge)
-        return per_length.groupBy(PAIR).agg(
-            F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)
-        )
-
     single = links.selectExpr(*PAIR, "1L AS chain_count", "array(party_id, child_id) AS chain")
-    return grow_chains(single, carry, shortest)
+    return _shortest(single, chain=JOINED_CHAIN)
 
 
 def largest_product(stakes: DataFrame) -> DataFrame:
@@ -63,14 +51,14 @@ def betweenness(links: DataFrame) -> DataFrame:
     A party lies on a shortest chain exactly when its distances to the two ends add up to the
     distance between them.
     """
-    chains = fewest_links(links, with_ids=False)
+    chains = _shortest(links.selectExpr(*PAIR, "1d AS chain_count"))
     upper = chains.toDF("party_id", "node_id", "upper_hops", "upper_count")
     lower = chains.toDF("node_id", "child_id", "lower_hops", "lower_count")
     through = tiled_join(upper, lower, ["node_id"]).selectExpr(
         *PAIR,
         "node_id",
         "upper_hops + lower_hops AS hops",
-        "double(upper_count) * lower_count AS through_count",
+        "upper_count * lower_count AS through_count",
     )
     return (
         through.join(chains, [*PAIR, "hops"])
@@ -82,6 +70,20 @@ def betweenness(links: DataFrame) -> DataFrame:
     )
 
 
+def _shortest(links: DataFrame, **smallest: str) -> DataFrame:
+    """Add up the ``chain_count`` of each pair's shortest chains, and keep their ``smallest``."""
+    carry = {"chain_count": "head.chain_count * tail.chain_count", **smallest}
+    merge = [F.sum("chain_count").alias("chain_count"), *(F.min(n).alias(n) for n in smallest)]
+
+    def shortest(candidates: DataFrame, known: DataFrame) -> DataFrame:
+        per_length = candidates.join(known, PAIR, "left_anti").groupBy(*PAIR, "hops").agg(*merge)
+        return per_length.groupBy(PAIR).agg(
+            F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)
+        )
+
+    return grow_chains(links, carry, shortest)
+
+
 def _strongest(chains: DataFrame, strength: str, *others: str) -> DataFrame:
     """Each pair's strongest chain; of equally strong ones, one with the fewest hops."""
     ranked = F.struct(strength, (-F.col("hops")).alias("brevity"), "hops", *others)

@@ -18,6 +18,9 @@ The two widest layers of the graph stay out of the loop and are multiplied in on
 stand-in travels for a whole bundle of them. *Followers* have one holding and no holder: they
 just get a part of whatever their company gets. A custodian's holdings and a mutual's members
 are mostly of these two kinds.
+
+A company's holders are salted into *slots* of bounded size, and what arrives at the company is
+copied to each slot. So no task multiplies by more than one slot of holders or one bundle of leaves.
 """
 
 from __future__ import annotations
@@ -37,14 +40,17 @@ from lookthrough.operators.stakes import (
 from lookthrough.plans.joins import evenly_keyed, splittable, thinned
 from lookthrough.plans.scratch import Accumulation, Stored, store
 
+HOLDERS_PER_SLOT = 1_000
 LEAVES_PER_BUNDLE = 1_000
-# Whenever the arrivals per step have fallen by this factor, the history that each step reads is
-# cut down to what is still needed, if it has enough rows to repay the extra write.
-PRUNE_AFTER_DECLINE = 8
+# The history that each step reads is cut down to what is still needed once it has many rows and
+# the arrivals per step have fallen by this factor, or once it has many steps.
 PRUNE_FROM_ROWS = 20_000_000
+PRUNE_AFTER_DECLINE = 8
+PRUNE_AFTER_STEPS = 24
 
 # What stays the same while a contribution travels. A stand-in has its origin as its company.
 CARGO = ["child_id", "origin_id", "bundle"]
+INPUT_LABEL = "holdings"
 
 
 class StepLimitReached(RuntimeError):
@@ -94,45 +100,56 @@ def contributions(
     works like ``store``, and gets labels that are the same in every run on the same input.
     """
     by = list(by)
-    holdings = keep(holdings.select(*by, *PAIR, "row_count", "relations_value"), "holdings").frame
-    stakes = keep(_with_roles(holdings, by), "roles")
-    travelling = {"travelling": "count_if(is_held)"}
+    holdings = keep(holdings.select(*by, *PAIR, "row_count", "relations_value"), INPUT_LABEL).frame
+    looped = keep(_looped_parties(holdings, by), "parties").frame
+    stakes = keep(_with_roles(holdings, looped, by), "roles")
+    travelling = {"travelling": "count_if(slots > 0)"}
     newest = keep(_departures(stakes.frame, by), "step-1", **travelling)
-    kept, known, step, peak = Accumulation(newest), Accumulation(newest), 1, 0
+    kept, history, step = Accumulation(newest), Accumulation(newest), 1
     while newest.measures["travelling"]:
         if max_steps is not None and step >= max_steps:
             raise StepLimitReached(f"contributions are still travelling after step {step}")
-        if newest.rows * PRUNE_AFTER_DECLINE < peak and known.rows > PRUNE_FROM_ROWS:
-            known = Accumulation(keep(_still_needed(known.read(), newest, by), f"known-{step}"))
-            peak = newest.rows
+        if _is_worth_pruning(history):
+            needed = _still_needed(history.read(), newest.frame, by)
+            history = Accumulation(keep(needed, f"history-{step}"))
         step += 1
-        newest = keep(_next_arrivals(known, newest, by), f"step-{step}", **travelling)
+        newest = keep(_next_arrivals(history, newest, by), f"step-{step}", **travelling)
         kept.add(newest)
-        known.add(newest)
-        peak = max(peak, newest.rows)
+        history.add(newest)
     direct = stakes.frame.selectExpr(
         *by, *PAIR, "party_id AS origin_id", "1 AS arrival_round", "relations_value"
     )
-    return direct.union(_unfolded(kept.read(), stakes, by))
+    return direct.unionByName(_unfolded(kept.read(), stakes, by))
 
 
-def _with_roles(holdings: DataFrame, by: list[str]) -> DataFrame:
-    """Tell of each stake if its holder ``is_held`` or ``follows``, and if it is ``in_leaf``."""
-    counts = link_counts(holdings, by).where("held_count > 0 AND held_count + holder_count > 1")
-    looped = splittable(counts.selectExpr(*by, "node_id", "struct(held_count, holder_count)"))
-    bundles = f"ceil(holder.held_count / {LEAVES_PER_BUNDLE})"
+def _looped_parties(holdings: DataFrame, by: list[str]) -> DataFrame:
+    """The parties that are neither leaves nor followers, with their bundles and slots."""
+    bundles = f"int(ceil(held_count / {LEAVES_PER_BUNDLE})) AS bundles"
+    slots = f"int(ceil(holder_count / {HOLDERS_PER_SLOT})) AS slots"
+    return (
+        link_counts(holdings, by)
+        .where("held_count > 0 AND held_count + holder_count > 1")
+        .selectExpr(*by, "node_id", f"struct({bundles}, {slots}) AS sizes")
+    )
+
+
+def _with_roles(holdings: DataFrame, looped: DataFrame, by: list[str]) -> DataFrame:
+    """Add to each stake what the loop must know about its two ends.
+
+    Of the holder: whether it ``follows``, and in how many ``slots`` its own holders are, 0 if
+    nobody holds it. Of the company: whether the stake is ``in_leaf``, with its ``bundle`` if so
+    and with the holder's ``slot`` if not.
+    """
     return (
         holdings.join(looped.toDF(*by, "party_id", "holder"), [*by, "party_id"], "left")
         .join(looped.toDF(*by, "child_id", "company"), [*by, "child_id"], "left")
         .selectExpr(
-            *by,
-            *PAIR,
-            "row_count",
-            "relations_value",
-            "(holder.holder_count > 0) IS TRUE AS is_held",
+            *holdings.columns,
             "holder IS NULL AS follows",
+            "coalesce(holder.slots, 0) AS slots",
             "company IS NULL AS in_leaf",
-            f"int(pmod(xxhash64(child_id), {bundles})) AS bundle",
+            "pmod(hash(child_id), holder.bundles) AS bundle",
+            "pmod(hash(party_id), company.slots) AS slot",
         )
     )
 
@@ -140,10 +157,10 @@ def _with_roles(holdings: DataFrame, by: list[str]) -> DataFrame:
 def _departures(stakes: DataFrame, by: list[str]) -> DataFrame:
     """The direct contributions that enter the loop, with stand-ins of value 1 for leaves.
 
-    Only those that are stakes, and so can carry other contributions, have a ``row_count``.
+    The others are also the stakes that carry contributions, and keep ``row_count`` and ``slot``.
     """
     return (
-        stakes.where("is_held OR NOT (in_leaf OR follows)")
+        stakes.where("slots > 0 OR NOT (in_leaf OR follows)")
         .selectExpr(
             *by,
             "party_id",
@@ -151,93 +168,108 @@ def _departures(stakes: DataFrame, by: list[str]) -> DataFrame:
             "party_id AS origin_id",
             "if(in_leaf, bundle, 0) AS bundle",
             "1 AS arrival_round",
-            "is_held",
+            "slots",
             "if(in_leaf, 1, relations_value) AS relations_value",
             "if(in_leaf, NULL, row_count) AS row_count",
+            "slot",
         )
         .distinct()
     )
 
 
-def _handed_up(arrivals: DataFrame, carriers: DataFrame, by: list[str]) -> DataFrame:
-    """Pass each arrival on through the stakes in the party where it arrived."""
-    holders = carriers.selectExpr(
-        *by,
-        "party_id AS holder_id",
-        "child_id AS party_id",
-        "is_held AS holder_is_held",
-        "row_count * relations_value AS factor",
-    )
+def _next_arrivals(history: Accumulation, newest: Stored, by: list[str]) -> DataFrame:
+    """The contributions that the next step keeps."""
+    key, earlier = [*by, "party_id", *CARGO], history.read()
+    arrivals, rows = newest.frame.where("slots > 0"), newest.measures["travelling"]
+    carriers = _carriers(thinned(earlier, "child_id", arrivals.select("party_id"), rows), by)
+    seen = thinned(earlier, "origin_id", arrivals.select("origin_id"), rows)
     return (
-        arrivals.join(holders, [*by, "party_id"])
-        .where("holder_id <> child_id AND holder_id <> origin_id")
-        .selectExpr(
-            *by,
-            "holder_id AS party_id",
-            *CARGO,
-            "arrival_round + 1 AS arrival_round",
-            "holder_is_held AS is_held",
-            "relations_value * factor AS relations_value",
+        _handed_up(arrivals, carriers, by)
+        .groupBy(key)
+        .agg(
+            F.expr("max(arrival_round) AS arrival_round"),
+            F.expr("max(slots) AS slots"),
+            F.expr("sum(relations_value) AS relations_value"),
         )
+        .join(evenly_keyed(seen.where("arrival_round > 1"), history.rows), key, "left_anti")
     )
 
 
-def _carriers(known: DataFrame, by: list[str]) -> DataFrame:
+def _carriers(history: DataFrame, by: list[str]) -> DataFrame:
     """The direct stakes, each raised to all that its holder has gained in its company so far."""
     return (
-        known.where("child_id <> origin_id")
-        .groupBy(*by, *PAIR, "is_held")
+        history.where("child_id <> origin_id")
+        .groupBy(*by, *PAIR, "slots")
         .agg(
             F.expr("sum(relations_value) AS relations_value"),
             F.expr("max(row_count) AS row_count"),
+            F.expr("max(slot) AS slot"),
         )
         .where("row_count IS NOT NULL")
     )
 
 
-def _next_arrivals(known: Accumulation, newest: Stored, by: list[str]) -> DataFrame:
-    """The contributions that the next step keeps."""
-    key, earlier = [*by, "party_id", *CARGO], known.read()
-    arrivals, rows = newest.frame.where("is_held"), newest.measures["travelling"]
-    carriers = _carriers(thinned(earlier, "child_id", arrivals.select("party_id"), rows), by)
-    seen = thinned(earlier, "origin_id", arrivals.select("origin_id"), rows)
+def _handed_up(arrivals: DataFrame, carriers: DataFrame, by: list[str]) -> DataFrame:
+    """Pass each arrival on through the stakes in the party where it arrived."""
+    holders = carriers.selectExpr(
+        *by,
+        "child_id AS party_id",
+        "slot",
+        "party_id AS holder_id",
+        "slots AS holder_slots",
+        "row_count * relations_value AS factor",
+    )
     return (
-        _handed_up(arrivals, carriers, by)
-        .groupBy(key)
-        .agg(
-            F.expr("max(arrival_round) AS arrival_round"),
-            F.expr("max(is_held) AS is_held"),
-            F.expr("sum(relations_value) AS relations_value"),
+        arrivals.withColumn("slot", F.expr("explode(sequence(0, slots - 1))"))
+        .join(holders, [*by, "party_id", "slot"])
+        .where("holder_id <> child_id AND holder_id <> origin_id")
+        .selectExpr(
+            *by,
+            "holder_id AS party_id",
+            *CARGO,
+            "arrival_round + 1 AS arrival_round",
+            "holder_slots AS slots",
+            "relations_value * factor AS relations_value",
         )
-        .join(evenly_keyed(seen.where("arrival_round > 1"), known.rows), key, "left_anti")
     )
 
 
 def _unfolded(kept: DataFrame, stakes: Stored, by: list[str]) -> DataFrame:
     """All indirect contributions: add those of followers, then put leaves for their stand-ins."""
-    followed = _handed_up(kept.where("is_held"), stakes.frame.where("follows AND NOT in_leaf"), by)
-    leaves = stakes.frame.where("is_held AND in_leaf").selectExpr(
-        *by, "party_id", "party_id", "bundle", "child_id", "relations_value"
+    followers = evenly_keyed(stakes.frame.where("follows AND NOT in_leaf"), stakes.rows)
+    followed = _handed_up(kept.where("slots > 0"), followers, by)
+    leaves = stakes.frame.where("slots > 0 AND in_leaf").selectExpr(
+        *by,
+        "party_id AS child_id",
+        "party_id AS origin_id",
+        "bundle",
+        "child_id AS leaf_id",
+        "relations_value AS leaf_share",
     )
-    bundled = evenly_keyed(leaves.toDF(*by, *CARGO, "leaf_id", "leaf_share"), stakes.rows)
     return (
         followed.union(kept.where("arrival_round > 1").select(followed.columns))
-        .join(bundled, [*by, *CARGO], "left")
+        .join(evenly_keyed(leaves, stakes.rows), [*by, *CARGO], "left")
         .selectExpr(
             *by,
             "party_id",
-            "coalesce(leaf_id, child_id)",
+            "coalesce(leaf_id, child_id) AS child_id",
             "origin_id",
             "arrival_round",
-            "relations_value * coalesce(leaf_share, 1)",
+            "relations_value * coalesce(leaf_share, 1) AS relations_value",
         )
     )
 
 
-def _still_needed(known: DataFrame, newest: Stored, by: list[str]) -> DataFrame:
+def _is_worth_pruning(history: Accumulation) -> bool:
+    arrivals = [part.rows for part in history.parts[1:]] or [0]
+    has_declined = arrivals[-1] * PRUNE_AFTER_DECLINE < max(arrivals)
+    return len(arrivals) >= PRUNE_AFTER_STEPS or has_declined and history.rows > PRUNE_FROM_ROWS
+
+
+def _still_needed(history: DataFrame, newest: DataFrame, by: list[str]) -> DataFrame:
     """The raised stakes, and where the cargo that is still travelling has been before."""
     cargo = [*by, *CARGO]
-    travelling = splittable(newest.frame.where("is_held").select(cargo).distinct())
-    seen = known.where("arrival_round > 1").join(travelling, cargo, "left_semi")
-    stakes = _carriers(known, by).withColumn("origin_id", F.col("party_id"))
+    travelling = splittable(newest.where("slots > 0").select(cargo).distinct())
+    seen = history.where("arrival_round > 1").join(travelling, cargo, "left_semi")
+    stakes = _carriers(history, by).withColumn("origin_id", F.col("party_id"))
     return stakes.unionByName(seen.drop("relations_value"), allowMissingColumns=True)

@@ -105,9 +105,9 @@ def clean_stakes(relations: DataFrame) -> DataFrame:
         .groupBy(PAIR)
         .agg(F.max(F.struct("reported_on", "relations_value"))["relations_value"].alias("share"))
     )
-    owned = latest.groupBy("child_id").agg(F.sum("share").alias("owned"))
-    return latest.join(splittable(owned), "child_id").selectExpr(
-        *PAIR, "share / greatest(owned, 1) AS share"
+    overdrawn = latest.groupBy("child_id").agg(F.sum("share").alias("owned")).where("owned > 1")
+    return latest.join(splittable(overdrawn), "child_id", "left").selectExpr(
+        *PAIR, "share / coalesce(owned, 1) AS share"
     )
 
 

@@ -18,6 +18,7 @@ from lookthrough.plans.windows import top_per_group
 BALLOT_BITS = 14
 BALLOTED_BLOCS = 900
 UNITS_PER_WHOLE = 1_000_000
+SQUARE = "cast(weight AS decimal(18, 0)) * weight"
 
 
 def swing_probabilities(votes: DataFrame, balloted_blocs: int = BALLOTED_BLOCS) -> DataFrame:
@@ -33,7 +34,7 @@ def swing_probabilities(votes: DataFrame, balloted_blocs: int = BALLOTED_BLOCS)
     companies = weights.groupBy("child_id").agg(
         F.expr("sum(weight) AS total"),
         F.expr("2 * max(weight) > sum(weight) AS is_decided"),
-        F.expr("sum(double(weight) * weight) AS squares"),
+        F.expr(f"sum({SQUARE}) AS squares"),
     )
     holders = materialize(weights.join(splittable(companies), "child_id"))
     decided = holders.where("is_decided").selectExpr(*PAIR, "double(2 * weight > total) AS power")
@@ -42,13 +43,14 @@ def swing_probabilities(votes: DataFrame, balloted_blocs: int = BALLOTED_BLOCS)
     blocs = contested.groupBy("child_id", "squares", "weight").agg(F.count("*").alias("members"))
     largest = top_per_group(blocs, ["child_id"], [F.desc("weight")], balloted_blocs, "place")
     assemblies = largest.groupBy("child_id", "squares").agg(
-        F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("blocs")
+        F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("blocs"),
+        F.expr(f"double(squares - sum({SQUARE} * members)) AS unseen"),
     )
     results = materialize(
         spread_work(assemblies).select(
             "child_id",
             F.col("blocs.weight").alias("weight"),
-            _ballots()("child_id", "blocs.weight", "blocs.members", "squares").alias("power"),
+            _ballots()("child_id", "blocs.weight", "blocs.members", "unseen").alias("power"),
         )
     )
     per_bloc = results.selectExpr("child_id", "inline(arrays_zip(weight, power))")
@@ -61,19 +63,21 @@ def swing_probabilities(votes: DataFrame, balloted_blocs: int = BALLOTED_BLOCS)
 
 
 def _ballots() -> Callable[..., Column]:
-    """A UDF that gives the power of one member of each bloc of a company."""
+    """A UDF that gives the power of one member of each bloc of a company.
 
-    def bloc_powers(company: int, weights: np.ndarray, members: np.ndarray, squares: float):
+    ``unseen`` is the sum of the squared weights of the holders outside these blocs.
+    """
+
+    def bloc_powers(company: int, weights: np.ndarray, members: np.ndarray, unseen: float):
         voters = int(members.sum())
-        unseen = squares - (members * weights.astype(float) ** 2).sum()
-        if voters <= BALLOT_BITS and unseen < 1:
+        if voters <= BALLOT_BITS and not unseen:
             every_ballot = np.arange(2**voters)[:, None] >> np.arange(voters) & 1
             ayes = np.add.reduceat(every_ballot, members.cumsum() - members, axis=1)
             rest = 0
         else:
             random = np.random.default_rng(company % 2**63)
             ayes = random.binomial(members, 0.5, (2**BALLOT_BITS, len(members)))
-            rest = random.normal(0, np.sqrt(unseen), len(ayes)) if unseen >= 1 else 0
+            rest = random.normal(0, np.sqrt(unseen), len(ayes)) if unseen else 0
         lead = ((2 * ayes - members) @ weights + rest)[:, None]
         deciding_ayes = ayes * ((lead > 0) & (lead <= 2 * weights))
         deciding_noes = (members - ayes) * ((lead <= 0) & (lead > -2 * weights))
@@ -81,8 +85,8 @@ def _ballots() -> Callable[..., Column]:
 
     @F.pandas_udf("array<double>")
     def ballots(
-        company: pd.Series, weights: pd.Series, members: pd.Series, squares: pd.Series
+        company: pd.Series, weights: pd.Series, members: pd.Series, unseen: pd.Series
     ) -> pd.Series:
-        return pd.Series(map(bloc_powers, company, weights, members, squares), dtype=object)
+        return pd.Series(map(bloc_powers, company, weights, members, unseen), dtype=object)
 
     return ballots

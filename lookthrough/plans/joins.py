@@ -39,8 +39,13 @@ def spread_work(frame: DataFrame, *keys: str) -> DataFrame:
 
 def among(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """The rows whose ``column`` occurs in the only column of ``ids``, which may repeat."""
-    wanted = splittable(ids.toDF(column).distinct())
-    return frame.join(wanted, column, "left_semi").select(frame.columns)
+    return matching(frame, ids.toDF(column), [column])
+
+
+def matching(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``other``. If that is small, ``frame`` is only scanned."""
+    wanted = splittable(other.select(*keys).distinct())
+    return frame.join(wanted, list(keys), "left_semi").select(frame.columns)
 
 
 def not_among(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:

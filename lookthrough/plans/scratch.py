@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lookthrough.session import is_local
 from lookthrough.sources.files import Folder
 
-_roots: dict[str, str] = {}
+_roots: dict[tuple[str, str], str] = {}
 _written: set[str] = set()
 _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,10 +63,11 @@ class Accumulation:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    if application not in _roots:
-        _roots[application] = Folder(spark, _checkpoint_dir(spark)).temporary_child("stakes").path
-    return f"{_roots[application]}/{label}-{uuid.uuid4().hex}"
+    shared = _checkpoint_dir(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _roots:
+        _roots[owner] = Folder(spark, shared).temporary_child("lookthrough").path
+    return f"{_roots[owner]}/{label}-{uuid.uuid4().hex}"
 
 
 def store(frame: DataFrame, label: str = "step", **measures: str) -> Stored:

@@ -18,7 +18,7 @@ from lookthrough.operators.events import (
 )
 from lookthrough.operators.screening import watched_parties
 from lookthrough.operators.stakes import PAIR, between_parties, summed_holdings
-from lookthrough.plans.joins import splittable
+from lookthrough.plans.joins import among, matching
 from lookthrough.plans.scratch import materialize
 from lookthrough.sources.revisions import BatchLog, RevisedTable
 from lookthrough.streaming.feed import StreamJob
@@ -35,20 +35,20 @@ HIT_SCHEMA = (
 def threshold_alert_job(feed: DataFrame, relations: DataFrame, path: str) -> StreamJob:
     """Keep the threshold alerts. A late change corrects or withdraws those that follow it."""
     opening = materialize(summed_holdings(relations))
-    return _regrouping_job(
-        between_parties(feed),
-        path,
-        group=PAIR,
-        key=["change_id"],
-        compute=lambda changes: threshold_crossings(changes, opening),
-    )
+
+    def alerts(history: DataFrame, new: DataFrame) -> DataFrame:
+        return threshold_crossings(history, matching(opening, new, PAIR))
+
+    return _regrouping_job(between_parties(feed), path, alerts, group=PAIR, key=["change_id"])
 
 
 def restructuring_job(feed: DataFrame, path: str) -> StreamJob:
     """Keep each company's bursts of changes. A late change can join two of them into one."""
-    return _regrouping_job(
-        feed, path, group=["child_id"], key=["child_id", "first_at"], compute=restructurings
-    )
+
+    def bursts(history: DataFrame, _: DataFrame) -> DataFrame:
+        return restructurings(history)
+
+    return _regrouping_job(feed, path, bursts, group=["child_id"], key=["child_id", "first_at"])
 
 
 def filing_window_job(feed: DataFrame, parties: DataFrame, path: str) -> StreamJob:
@@ -57,7 +57,7 @@ def filing_window_job(feed: DataFrame, parties: DataFrame, path: str) -> StreamJ
     windows = RevisedTable(feed.sparkSession, f"{path}/windows", key)
 
     def add(changes: DataFrame, batch_id: int) -> None:
-        counts = weekly_activity(changes, parties)
+        counts = weekly_activity(changes, among(parties, "party_id", changes.select("child_id")))
         if batch_id > 0:
             both = counts.unionByName(windows.read(batch_id - 1))
             counts = both.groupBy(key).agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS))
@@ -74,7 +74,7 @@ def transfer_job(feed: DataFrame, path: str) -> StreamJob:
 
     def match(changes: DataFrame, batch_id: int) -> None:
         new = log.append(batch_id, changes)
-        old = materialize(_same_groups(log.read(before=batch_id), new, ["child_id"]))
+        old = materialize(matching(log.read(before=batch_id), new, ["child_id"]))
         sales.append(batch_id, likely_sales(new, old.union(new)).union(likely_sales(old, new)))
 
     return StreamJob(_first_deliveries(feed), path, match, sales.read)
@@ -101,13 +101,14 @@ def _first_deliveries(feed: DataFrame) -> DataFrame:
 def _regrouping_job(
     feed: DataFrame,
     path: str,
+    compute: Callable[[DataFrame, DataFrame], DataFrame],
     group: Sequence[str],
     key: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
 ) -> StreamJob:
     """Log the changes, and recompute the result of just the groups that a batch touches.
 
-    A group's history lies in the log rather than in one state entry, so it can be of any size.
+    ``compute`` gets the whole history of these groups, and the batch. A history lies in the log
+    rather than in one state entry, so it can be of any size.
     """
     log = BatchLog(feed.sparkSession, f"{path}/changes", FEED_SCHEMA)
     table = RevisedTable(feed.sparkSession, f"{path}/result", key)
@@ -115,14 +116,9 @@ def _regrouping_job(
     def revise(changes: DataFrame, batch_id: int) -> None:
         new = log.append(batch_id, changes)
         if batch_id == 0:
-            table.replace(0, compute(new))
+            table.replace(0, compute(new, new))
         else:
-            stale = _same_groups(table.read(batch_id - 1), new, group)
-            table.reconcile(batch_id, stale, compute(_same_groups(log.read(), new, group)))
+            stale = matching(table.read(batch_id - 1), new, group)
+            table.reconcile(batch_id, stale, compute(matching(log.read(), new, group), new))
 
     return StreamJob(_first_deliveries(feed), path, revise, table.read)
-
-
-def _same_groups(rows: DataFrame, changes: DataFrame, group: Sequence[str]) -> DataFrame:
-    touched = splittable(changes.select(*group).distinct())
-    return rows.join(touched, list(group), "left_semi").select(rows.columns)

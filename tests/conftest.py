@@ -43,6 +43,12 @@ def odd_dir(data_root, tmp_path_factory) -> str:
     return write_odd_register(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(empty_dir, tmp_path_factory) -> str:
+    """A register of the awkward rows alone."""
+    return write_odd_register(Path(empty_dir), tmp_path_factory.mktemp("tiny"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(data_root, tmp_path_factory) -> str:
     return write_empty_register(data_root / "sf0.001", tmp_path_factory.mktemp("empty"))

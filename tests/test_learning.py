@@ -104,6 +104,12 @@ def test_groups_of_one_shape_share_a_type(spark):
     assert list(Counter(row[-1] for row in rows_of(found)).values()) == [9]
 
 
+def test_fewer_examples_than_clusters_are_enough(spark, tiny_dir):
+    assert not learned.group_structure_clusters(spark, tiny_dir).isEmpty()
+    lookalikes = learned.similar_ownership_structures(spark, tiny_dir)
+    assert_same_rows(lookalikes.select("party_id", "example_shell_id"), [(-99, -2)])
+
+
 def test_communities_are_modular_and_stay_inside_networks(spark, sample):
     links = rows_of(run_sql(LINKS_SQL, sample))
     found = rows_of(learned.ownership_communities(spark, sample))
