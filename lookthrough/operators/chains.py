@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.doubling import JOINED_CHAIN, NO_REPEATS, grow_chains, not_outdone
+from lookthrough.operators.doubling import JOINED_CHAIN, NO_REPEATS, ChainRule, all_chains
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import tiled_join
+from lookthrough.plans.scratch import materialize
 
 
 def fewest_links(links: DataFrame) -> DataFrame:
@@ -21,28 +22,24 @@ def fewest_links(links: DataFrame) -> DataFrame:
 
 def largest_product(stakes: DataFrame) -> DataFrame:
     """``(party_id, child_id, chain_share, chain)``: the chain that carries the largest share."""
-
-    def stronger(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        better = not_outdone(candidates, known, "old.chain_share >= new.chain_share")
-        return _strongest(better, "chain_share", "chain")
-
-    chains = grow_chains(
-        stakes.selectExpr(*PAIR, "share AS chain_share", "array(party_id, child_id) AS chain"),
-        {"chain_share": "head.chain_share * tail.chain_share", "chain": JOINED_CHAIN},
-        stronger,
+    rule = ChainRule(
+        carry={"chain_share": "head.chain_share * tail.chain_share", "chain": JOINED_CHAIN},
+        merge=lambda chains: _strongest(chains, "chain_share", "chain"),
+        outdone="old.chain_share >= new.chain_share",
         joinable=NO_REPEATS,
     )
-    return _strongest(chains, "chain_share", "chain").drop("hops")
+    single = stakes.selectExpr(*PAIR, "share AS chain_share", "array(party_id, child_id) AS chain")
+    return all_chains(single, rule).drop("hops")
 
 
 def widest_bottleneck(votes: DataFrame) -> DataFrame:
     """``(party_id, child_id, votes)``: the weakest stake on the chain where that is greatest."""
-
-    def wider(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        return _strongest(not_outdone(candidates, known, "old.votes >= new.votes"), "votes")
-
-    chains = grow_chains(votes, {"votes": "least(head.votes, tail.votes)"}, wider)
-    return chains.groupBy(PAIR).agg(F.max("votes").alias("votes"))
+    rule = ChainRule(
+        carry={"votes": "least(head.votes, tail.votes)"},
+        merge=lambda chains: _strongest(chains, "votes"),
+        outdone="old.votes >= new.votes",
+    )
+    return all_chains(votes, rule).drop("hops")
 
 
 def betweenness(links: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def betweenness(links: DataFrame) -> DataFrame:
     A party lies on a shortest chain exactly when its distances to the two ends add up to the
     distance between them.
     """
-    chains = _shortest(links.selectExpr(*PAIR, "1d AS chain_count"))
+    chains = materialize(_shortest(links.selectExpr(*PAIR, "1d AS chain_count")))
     upper = chains.toDF("party_id", "node_id", "upper_hops", "upper_count")
     lower = chains.toDF("node_id", "child_id", "lower_hops", "lower_count")
     through = tiled_join(upper, lower, ["node_id"]).selectExpr(
@@ -73,19 +70,19 @@ def betweenness(links: DataFrame) -> DataFrame:
 def _shortest(links: DataFrame, **smallest: str) -> DataFrame:
     """Add up the ``chain_count`` of each pair's shortest chains, and keep their ``smallest``."""
     carry = {"chain_count": "head.chain_count * tail.chain_count", **smallest}
-    merge = [F.sum("chain_count").alias("chain_count"), *(F.min(n).alias(n) for n in smallest)]
+    ties = [F.sum("chain_count").alias("chain_count"), *(F.min(n).alias(n) for n in smallest)]
 
-    def shortest(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        per_length = candidates.join(known, PAIR, "left_anti").groupBy(*PAIR, "hops").agg(*merge)
+    def shortest(chains: DataFrame) -> DataFrame:
+        per_length = chains.groupBy(*PAIR, "hops").agg(*ties)
         return per_length.groupBy(PAIR).agg(
             F.min("hops").alias("hops"), *(F.min_by(name, "hops").alias(name) for name in carry)
         )
 
-    return grow_chains(links, carry, shortest)
+    return all_chains(links, ChainRule(carry, shortest, outdone="true"))
 
 
 def _strongest(chains: DataFrame, strength: str, *others: str) -> DataFrame:
     """Each pair's strongest chain; of equally strong ones, one with the fewest hops."""
     ranked = F.struct(strength, (-F.col("hops")).alias("brevity"), "hops", *others)
     best = chains.groupBy(PAIR).agg(F.max(ranked).alias("best"))
-    return best.select(*PAIR, "best.*").drop("brevity")
+    return best.select(*PAIR, "best.*").select(chains.columns)

@@ -2,73 +2,106 @@
 
 Once all chains of up to *n* hops are known, a chain of up to 2 *n* hops splits in exactly one way
 into a head of *n* hops and a known tail. One join therefore doubles the length covered without
-building any chain twice. What a chain carries, and which chains are worth keeping, is up to the
-caller.
+building any chain twice. A chain is a row ``(party_id, child_id, hops, *carry)``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import evenly_keyed, thinned
-from lookthrough.plans.scratch import Accumulation, store
+from lookthrough.operators.stakes import PAIR, intermediaries
+from lookthrough.plans.joins import evenly_keyed, thinned, tiled_join
+from lookthrough.plans.scratch import Accumulation, materialize, store
 
 # SQL for chains that carry their ids, both ends included, in the column ``chain``.
 TAIL_BEYOND_HEAD = "slice(tail.chain, 2, tail.hops)"
 JOINED_CHAIN = f"concat(head.chain, {TAIL_BEYOND_HEAD})"
 NO_REPEATS = f"NOT arrays_overlap(head.chain, {TAIL_BEYOND_HEAD})"
+OPEN_ENDED = "head.party_id <> tail.child_id"
 
 CHAINS_PER_LINK = 20
 MIN_CHAIN_BUDGET = 2_000_000
 # A join that cannot give more rows than this, even if all share one key, is not worth sizing.
 UNCOUNTED_WORST_CASE = 100_000_000
 
-Selection = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 class OverBudget(RuntimeError):
     """The next step would build more chains than the caller allows."""
 
 
-def grow_chains(
-    stakes: DataFrame,
-    carry: Mapping[str, str],
-    select: Selection,
-    joinable: str = "head.party_id <> tail.child_id",
-    budget: int | None = None,
-) -> DataFrame:
-    """``(party_id, child_id, hops, *carry)`` for the stakes and all longer chains selected.
+@dataclass(frozen=True)
+class ChainRule:
+    """What chains carry, and which of them are worth keeping.
 
     ``carry`` gives each further column as SQL over ``head`` and ``tail``, and ``joinable`` says
-    in the same terms which of them may be joined. ``select(candidates, known)`` returns the new
-    chains to keep; the loop ends when it keeps none of the greatest length. With a ``budget``,
-    each join is sized first, and ``OverBudget`` is raised before one that would exceed it.
+    in the same terms which of the two fit together. ``merge`` reduces the chains of each pair.
+    A chain ``new`` is dropped if ``outdone`` holds with a shorter one, ``old``, of the same pair.
+    """
+
+    carry: Mapping[str, str]
+    merge: Callable[[DataFrame], DataFrame]
+    outdone: str | None = None
+    joinable: str = OPEN_ENDED
+
+    def single(self, stakes: DataFrame) -> DataFrame:
+        return stakes.selectExpr(*PAIR, "1 AS hops", *self.carry)
+
+    def joined(self, heads: DataFrame, tails: DataFrame, tiled: bool = False) -> DataFrame:
+        ends = heads.selectExpr("child_id AS node_id", "struct(*) AS head")
+        starts = tails.selectExpr("party_id AS node_id", "struct(*) AS tail")
+        both = tiled_join(ends, starts, ["node_id"]) if tiled else ends.join(starts, "node_id")
+        return both.where(self.joinable).selectExpr(
+            "head.party_id AS party_id",
+            "tail.child_id AS child_id",
+            "head.hops + tail.hops AS hops",
+            *(f"{sql} AS {name}" for name, sql in self.carry.items()),
+        )
+
+
+def all_chains(
+    stakes: DataFrame, rule: ChainRule, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The chains of all pairs, each pair reduced once by ``finish``, or else by the rule's merge.
+
+    Only the stakes between intermediaries are doubled. The far more numerous ones at the bottom
+    and at the top of the graph can only end or begin a chain, and are joined on once each.
+    """
+    finish = finish or rule.merge
+    single = materialize(rule.single(stakes))
+    inner = materialize(intermediaries(single))
+
+    def split(chains: DataFrame, end: str) -> list[DataFrame]:
+        is_inner = F.expr(f"{end} = node_id")
+        return [chains.join(inner, is_inner, kind) for kind in ("left_semi", "left_anti")]
+
+    held, top = split(single, "party_id")
+    middle, bottom = split(held, "child_id")
+    grown = grow_chains(middle, rule)
+    lower = materialize(finish(grown.union(bottom).union(rule.joined(grown, bottom))))
+    return lower.union(finish(top.union(rule.joined(top, lower, tiled=True))))
+
+
+def grow_chains(stakes: DataFrame, rule: ChainRule, budget: int | None = None) -> DataFrame:
+    """The stakes and all longer chains that the rule keeps, merged within each step only.
+
+    With a ``budget``, ``OverBudget`` is raised before a join that would give more rows.
     """
-    columns = [*PAIR, "hops", *carry]
-    newest = store(stakes.withColumn("hops", F.lit(1)).select(columns), heads="count(1)")
+    newest = store(rule.single(stakes), heads="count(1)")
     known, span = Accumulation(newest), 1
     while head_rows := newest.measures["heads"]:
         heads, shorter = newest.frame.where(f"hops = {span}"), known.read()
         if budget is not None and exceeds(budget, heads, shorter, head_rows * known.rows):
             raise OverBudget(f"over {budget} chains of up to {2 * span} hops")
-        candidates = (
-            heads.alias("head")
-            .join(shorter.alias("tail"), F.expr(f"head.child_id = tail.party_id AND ({joinable})"))
-            .selectExpr(
-                "head.party_id AS party_id",
-                "tail.child_id AS child_id",
-                "head.hops + tail.hops AS hops",
-                *(f"{sql} AS {name}" for name, sql in carry.items()),
-            )
-        )
-        rivals = thinned(shorter, "party_id", heads.select("party_id"), head_rows)
-        selected = select(candidates, evenly_keyed(rivals, known.rows))
+        longer = rule.joined(heads, shorter)
+        if rule.outdone:
+            rivals = thinned(shorter, "party_id", heads.select("party_id"), head_rows)
+            longer = _not_outdone(longer, evenly_keyed(rivals, known.rows), rule.outdone)
         span *= 2
-        newest = known.add(store(selected.select(columns), heads=f"count_if(hops = {span})"))
+        newest = known.add(store(rule.merge(longer), heads=f"count_if(hops = {span})"))
     return known.read()
 
 
@@ -90,8 +123,7 @@ def exceeds(budget: int, heads: DataFrame, tails: DataFrame, worst_case: int) ->
     return per_node.agg(F.sum("chains")).first()[0] > budget
 
 
-def not_outdone(candidates: DataFrame, known: DataFrame, outdone: str) -> DataFrame:
-    """Drop each chain ``new`` for which ``outdone`` holds with an ``old`` one of the same pair."""
+def _not_outdone(longer: DataFrame, shorter: DataFrame, outdone: str) -> DataFrame:
     same_pair = "new.party_id = old.party_id AND new.child_id = old.child_id"
     condition = F.expr(f"{same_pair} AND ({outdone})")
-    return candidates.alias("new").join(known.alias("old"), condition, "left_anti")
+    return longer.alias("new").join(shorter.alias("old"), condition, "left_anti")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.doubling import grow_chains
+from lookthrough.operators.doubling import ChainRule, all_chains
 from lookthrough.operators.reach import reachable_pairs
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
 from lookthrough.operators.stakes import PAIR
@@ -72,21 +72,22 @@ def _crossings(stakes: DataFrame, members: DataFrame, inside: DataFrame) -> Data
 
 
 def _sum_over_routes(first_stretch: DataFrame, crossings: DataFrame) -> DataFrame:
-    """Sum over routes made of an optional stretch in the holder's ring and any crossings."""
+    """Sum over routes of crossings, which a ring's member begins with a stretch, maybe empty."""
     measures = _measures(crossings)
     sums = [F.sum(name).alias(name) for name in measures]
-    onward = grow_chains(
-        crossings,
-        {name: f"head.{name} * tail.{name}" for name in measures},
-        lambda candidates, known: candidates.groupBy(*PAIR, "hops").agg(*sums),
-    ).drop("hops")
-    in_ring = first_stretch.where("party_id <> child_id")
-    both = (
-        in_ring.alias("head")
-        .join(onward.alias("tail"), F.expr("head.child_id = tail.party_id"))
-        .selectExpr("head.party_id", "tail.child_id", *(f"head.{m} * tail.{m}" for m in measures))
+    rule = ChainRule(
+        carry={name: f"head.{name} * tail.{name}" for name in measures},
+        merge=lambda routes: routes.groupBy(*PAIR, "hops").agg(*sums),
     )
-    return onward.union(in_ring).union(both).groupBy(PAIR).agg(*sums)
+
+    def of_all_lengths(routes: DataFrame) -> DataFrame:
+        return routes.groupBy(PAIR).agg(F.max("hops").alias("hops"), *sums)
+
+    onward = materialize(all_chains(crossings, rule, of_all_lengths))
+    in_ring = rule.single(first_stretch)
+    from_rings = in_ring.where("party_id <> child_id").union(rule.joined(in_ring, onward))
+    from_outside = not_among(onward, "party_id", first_stretch.select("party_id"))
+    return from_outside.union(of_all_lengths(from_rings)).drop("hops")
 
 
 def _measures(routes: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.functions.shares import finite_or_zero
 from lookthrough.operators.changes import CHANGE_ORDER, usable_changes
-from lookthrough.operators.doubling import grow_chains, not_outdone
+from lookthrough.operators.doubling import OPEN_ENDED, ChainRule, all_chains
 from lookthrough.operators.stakes import PAIR, between_parties
 from lookthrough.plans.windows import OrderedGroups
 
@@ -48,24 +48,18 @@ def link_periods(relations: DataFrame, changes: DataFrame, start: datetime) -> D
 
 def reach_periods(links: DataFrame) -> DataFrame:
     """From the periods of links to the periods in which some chain of them exists as a whole."""
-
-    def uncovered(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        covered = "old.since <= new.since AND old.until >= new.until"
-        return not_outdone(candidates, known, covered).distinct()
-
-    spans = grow_chains(
-        links.selectExpr(
-            *PAIR,
-            "unix_micros(valid_from) AS since",
-            f"coalesce(unix_micros(valid_to), {FOREVER}) AS until",
-        ),
+    rule = ChainRule(
         {"since": "greatest(head.since, tail.since)", "until": "least(head.until, tail.until)"},
-        uncovered,
-        joinable=(
-            "head.party_id <> tail.child_id AND head.since < tail.until AND tail.since < head.until"
-        ),
+        merge=lambda chains: chains.distinct(),
+        outdone="old.since <= new.since AND old.until >= new.until",
+        joinable=f"{OPEN_ENDED} AND head.since < tail.until AND tail.since < head.until",
+    )
+    spans = links.selectExpr(
+        *PAIR,
+        "unix_micros(valid_from) AS since",
+        f"coalesce(unix_micros(valid_to), {FOREVER}) AS until",
     )
-    return _joined_up(spans.drop("hops")).selectExpr(
+    return _joined_up(all_chains(spans, rule, _longest_per_start).drop("hops")).selectExpr(
         *PAIR,
         "timestamp_micros(since) AS valid_from",
         f"timestamp_micros(nullif(until, {FOREVER})) AS valid_to",
@@ -81,10 +75,14 @@ def _unbroken(states: DataFrame) -> DataFrame:
     return periods.where("state IS NOT NULL").select(*PAIR, "valid_from", "valid_to", "state")
 
 
+def _longest_per_start(spans: DataFrame) -> DataFrame:
+    longest = spans.groupBy(*PAIR, "since").agg(*(F.max(n).alias(n) for n in ("hops", "until")))
+    return longest.select(spans.columns)
+
+
 def _joined_up(spans: DataFrame) -> DataFrame:
-    """Merge each pair's spans that overlap or touch."""
-    longest = spans.groupBy(*PAIR, "since").agg(F.max("until").alias("until"))
-    timeline = OrderedGroups(longest, PAIR, ["since"])
+    """Merge each pair's spans that overlap or touch. No two of them may start together."""
+    timeline = OrderedGroups(spans, PAIR, ["since"])
     covered = timeline.before(timeline.rows, "covered_until", F.max, F.col("until"))
     opening = F.expr("if(covered_until >= since, NULL, since)")
     return (

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.doubling import grow_chains
+from lookthrough.operators.doubling import ChainRule, grow_chains
 from lookthrough.operators.stakes import PAIR, intermediaries, reversed_links
 from lookthrough.plans.joins import among, evenly_keyed, splittable
 from lookthrough.plans.scratch import Accumulation, materialize, store
@@ -25,11 +25,10 @@ SEARCH = ["node_id", "downward"]
 def reachable_pairs(links: DataFrame, budget: int | None = None) -> DataFrame:
     """``(party_id, child_id, hops)``: each other party that a holder reaches, by fewest links."""
 
-    def nearest(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        fewest = candidates.groupBy(PAIR).agg(F.min("hops").alias("hops"))
-        return fewest.join(known, PAIR, "left_anti")
+    def nearest(chains: DataFrame) -> DataFrame:
+        return chains.groupBy(PAIR).agg(F.min("hops").alias("hops"))
 
-    return grow_chains(links, {}, nearest, budget=budget)
+    return grow_chains(links, ChainRule({}, nearest, outdone="true"), budget)
 
 
 def walk_from(starts: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Run a ready-made query or streaming job on a register."""
+"""Run a ready-made query, a long batch job or a streaming job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from lookthrough.catalogue import FEED_JOBS, QUERIES
+from lookthrough.jobs.backfill import backfill_closure
+from lookthrough.jobs.resumable import run_resumable_job
 from lookthrough.session import command_session
-from lookthrough.sources.register import read_tables
+from lookthrough.sources.endpoints import ParquetFolder
+from lookthrough.sources.register import read_tables, table_path
 from lookthrough.streaming.feed import feed_stream
 from lookthrough.streaming.ingest import ingest_job
 
@@ -29,6 +33,15 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.set_defaults(run=_query)
 
+    resume = commands.add_parser("resume", help="start or go on with a long run of the closure")
+    resume.add_argument("run_id", help="the same for every start of one run")
+    resume.add_argument("--progress", required=True, help="folder for the finished steps")
+    resume.set_defaults(run=_resume)
+
+    backfill = commands.add_parser("backfill", help="write the closure for past reporting dates")
+    backfill.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    backfill.set_defaults(run=_backfill)
+
     follow = commands.add_parser("follow", help="keep a result current from the change feed")
     follow.add_argument("name", choices=FEED_JOBS)
     follow.set_defaults(run=_follow)
@@ -36,12 +49,12 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     ingest = commands.add_parser("ingest", help="load CSV deliveries as they land")
     ingest.set_defaults(run=_ingest)
 
-    for command in (query, follow):
+    for command in (query, resume, backfill, follow):
         command.add_argument("--register", required=True, help="folder of the register's tables")
     for command in (follow, ingest):
         command.add_argument("--path", required=True, help="folder where the new files land")
         command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    for command in (query, follow, ingest):
+    for command in commands.choices.values():
         command.add_argument("--target", required=True, help="folder for all output")
         command.add_argument("--master", help="Spark master")
     return parser.parse_args(arguments)
@@ -55,6 +68,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query(spark, options.register, **folders).write.parquet(f"{options.target}/result")
 
 
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    source = ParquetFolder(table_path(options.register, "relations"))
+    run_resumable_job(spark, source, options.target, options.progress, options.run_id)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    relations, feed = read_tables(spark, options.register, "relations", "relation_changes")
+    backfill_closure(relations, feed, options.dates, options.target)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     build, names = FEED_JOBS[options.name]
     tables = read_tables(spark, options.register, *names)

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each step's measures come back as a listener event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "1000000",
     # Stream state is never expired, so it must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

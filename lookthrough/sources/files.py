@@ -23,6 +23,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The visible entries, sorted. Like Spark, this skips names starting with _ or a dot."""
         if not self.exists():

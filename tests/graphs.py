@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.compare import rows_of
 
@@ -13,7 +16,12 @@ Stakes = dict[tuple[int, int], float]
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
-    return spark.createDataFrame(rows_of(rows), schema)
+    """Goes by way of Arrow, so that reading the rows needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows_of(rows)]
+    if not records:
+        return spark.createDataFrame([], columns)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
 def relations_frame(spark: SparkSession, rows) -> DataFrame:

@@ -122,6 +122,15 @@ def test_the_command_line_runs_a_query_by_name(spark, odd_dir, tmp_path):
     assert not spark.read.parquet(f"{tmp_path}/stored/quarantine").isEmpty()
 
 
+def test_the_command_line_runs_the_long_batch_jobs(spark, tmp_path):
+    stored(spark, ParquetFolder(f"{tmp_path}/relations.parquet"), STAKES)
+    frame(spark, [], FEED_SCHEMA).write.parquet(f"{tmp_path}/relation_changes.parquet")
+    for command in ["resume", "a", "--progress", f"{tmp_path}/steps"], ["backfill", "2024-01-01"]:
+        target = f"{tmp_path}/{command[0]}"
+        run.main([*command, "--register", str(tmp_path), "--target", target])
+        assert_same_rows(spark.read.parquet(target).select(*STANDARD_COLUMNS), TOTALS)
+
+
 def test_the_command_line_follows_a_feed(spark, odd_dir, tmp_path):
     frame(spark, [change(1, 1, 2, 0.5, 0)], FEED_SCHEMA).write.parquet(f"{tmp_path}/feed")
     folders = ["--register", odd_dir, "--path", f"{tmp_path}/feed", "--target", f"{tmp_path}/job"]
