@@ -20,7 +20,7 @@ just get a part of whatever their company gets. A custodian's holdings and a mut
 are mostly of these two kinds.
 
 A company's holders are salted into *slots* of bounded size, and what arrives at the company is
-copied to each slot. So no task multiplies by more than one slot of holders or one bundle of leaves.
+copied to each slot. So in a join, no row meets more than one slot of holders or bundle of leaves.
 """
 
 from __future__ import annotations

@@ -72,7 +72,10 @@ def _crossings(stakes: DataFrame, members: DataFrame, inside: DataFrame) -> Data
 
 
 def _sum_over_routes(first_stretch: DataFrame, crossings: DataFrame) -> DataFrame:
-    """Sum over routes of crossings, which a ring's member begins with a stretch, maybe empty."""
+    """Sum over routes of crossings. Those of a ring's member begin with a stretch in that ring.
+
+    ``first_stretch`` includes the empty one, from each member to itself.
+    """
     measures = _measures(crossings)
     sums = [F.sum(name).alias(name) for name in measures]
     rule = ChainRule(

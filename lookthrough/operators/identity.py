@@ -48,11 +48,14 @@ def merged_holdings(holdings: DataFrame, mapping: DataFrame) -> DataFrame:
 def name_matches(entries: DataFrame, parties: DataFrame) -> DataFrame:
     """``(entry_id, party_id, distance)`` for all listed and registered names within one typo.
 
-    Equal spellings are compared once, however many bear them, and only fixed-size keys and ids
-    are shuffled to find candidates.
+    Names of a length that no entry comes near are dropped first. Equal spellings are compared
+    once, however many bear them, and only fixed-size keys and ids are shuffled to find candidates.
     """
-    listed = _spellings(entries, "entry_id", "listed_name")
-    registered = _spellings(parties, "party_id", "party_name")
+    listed = materialize(_spellings(entries, "entry_id", "listed_name"))
+    near = "explode(sequence(length(listed_name) - 1, length(listed_name) + 1))"
+    lengths = materialize(listed.selectExpr(near).toDF("length").distinct())
+    names = _spellings(parties, "party_id", "party_name").selectExpr("*", "len(party_name) length")
+    registered = materialize(names.join(lengths, "length", "left_semi").drop("length"))
     candidates = (
         _keys(listed, "entry_id", "listed_name")
         .join(_keys(registered, "party_id", "party_name"), "typo_key")
@@ -72,8 +75,7 @@ def name_matches(entries: DataFrame, parties: DataFrame) -> DataFrame:
 
 
 def _spellings(bearers: DataFrame, id_column: str, name: str) -> DataFrame:
-    normalised = bearers.select(id_column, normal_name(name).alias(name))
-    return materialize(normalised.where(F.col(name) != ""))
+    return bearers.select(id_column, normal_name(name).alias(name)).where(F.col(name) != "")
 
 
 def _keys(spellings: DataFrame, id_column: str, name: str) -> DataFrame:

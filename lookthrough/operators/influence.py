@@ -19,6 +19,8 @@ def influence_scores(stakes: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     The equations are solved among the intermediaries, and all other scores follow in one join.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"influence around a ring would never fade with a damping of {damping}")
     base = f"{1 - damping}d"
     flows = materialize(stakes.select(*PAIR, (F.col("share") * damping).alias("flow")))
     direct = flows.groupBy("party_id").agg(F.expr(f"sum(flow) * {base} AS score"))
@@ -43,20 +45,26 @@ def _series(flows: DataFrame, scores: DataFrame) -> DataFrame:
     counted = {"flows": "count(child_id)"}
     state = store(flows.union(scores.selectExpr("party_id", "NULL", "score")), **counted)
     budget = chain_budget(state.measures["flows"])
-    while True:
-        power, sums = (state.frame.where(f"child_id IS {kind}") for kind in ("NOT NULL", "NULL"))
-        size = state.measures["flows"]
-        if not size or exceeds(budget, power, power, size**2):
-            break
-        previous = state
-        state = store(_added(_product(power, state.frame).union(sums)), **counted)
+    while flow_rows := state.measures["flows"]:
+        power = state.frame.where("child_id IS NOT NULL")
+        if exceeds(budget, power, power, worst_case=flow_rows**2):
+            return _term_by_term(power, _scores(state.frame)).drop("child_id")
+        squared = _product(power, state.frame).union(_scores(state.frame))
+        previous, state = state, store(_added(squared), **counted)
         previous.discard()
+    return _scores(state.frame).drop("child_id")
 
-    terms, term = Accumulation(state), sums
-    while size:
-        newest = terms.add(store(_added(_product(power, term))))
-        term, size = newest.frame, newest.rows
-    return _added(terms.read().where("child_id IS NULL")).drop("child_id")
+
+def _term_by_term(power: DataFrame, scores: DataFrame) -> DataFrame:
+    term = store(scores)
+    terms = Accumulation(term)
+    while term.rows:
+        term = terms.add(store(_added(_product(power, term.frame))))
+    return _added(terms.read())
+
+
+def _scores(state: DataFrame) -> DataFrame:
+    return state.where("child_id IS NULL")
 
 
 def _product(upper: DataFrame, lower: DataFrame) -> DataFrame:

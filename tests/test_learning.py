@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import mean, median
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from lookthrough.learning.anomalies import anomaly_scores
 from lookthrough.learning.communities import modular_communities
-from lookthrough.learning.features import STRUCTURE
+from lookthrough.learning.features import STRUCTURE, latest_verdicts
 from lookthrough.learning.group_types import typed_groups
 from lookthrough.queries import learned
 from lookthrough.queries.control import ULTIMATE_PARENTS_SQL
@@ -46,6 +47,14 @@ def test_shell_scores_foresee_later_verdicts(spark, sample):
     assert separation(dict(found), rows_of(run_sql(later, sample))) >= 0.75
 
 
+def test_labels_are_the_last_decided_verdicts_before_the_day(spark):
+    early, late = date(2024, 1, 1), learned.LEARN_BEFORE
+    reviews = [(1, 7, early, False), (2, 7, early, True), (3, 7, early, None), (4, 7, late, False)]
+    schema = "review_id bigint, party_id bigint, reviewed_on date, is_shell boolean"
+    labels = latest_verdicts(frame(spark, [*reviews, (5, 8, late, True)], schema), before=late)
+    assert_same_rows(labels, [(7, True)])
+
+
 def test_share_estimates_halve_the_error_of_the_median(spark, sample):
     sql = f"""
     SELECT party_id, child_id,
