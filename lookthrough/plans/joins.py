@@ -28,13 +28,13 @@ def evenly_keyed(frame: DataFrame, rows: int) -> DataFrame:
 
     It is hashed while a partition's part of it fits in memory, and sorted beyond that.
     """
-    fits = rows <= HASH_TABLE_ROWS * _shuffle_partitions(frame)
+    fits = rows <= HASH_TABLE_ROWS * shuffle_partitions(frame)
     return frame.hint("shuffle_hash" if fits else "merge")
 
 
 def spread_work(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly to all partitions, which Spark will not merge."""
-    return frame.repartition(_shuffle_partitions(frame), *keys)
+    return frame.repartition(shuffle_partitions(frame), *keys)
 
 
 def among(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
@@ -106,5 +106,5 @@ def tiled_join(
     return matches.drop("tile_row", "tile_column")
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
+def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -113,6 +113,22 @@ def discarding_scratch() -> Iterator[None]:
             table.discard()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    Later steps read the stored tables and never those files, which would otherwise stay on the
+    executors' disks until a garbage collection happens to find them.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _metrics(measures: dict[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(1)", **measures}.items()]
 
