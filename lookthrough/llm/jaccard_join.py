@@ -111,14 +111,21 @@ def size_aware_candidates(
 
 
 def cheapest_boundary(postings: DataFrame) -> int:
-    """The size up to which enumerating subsets saves most over scanning lists, or 0."""
-    sets = postings.groupBy("id", "size").agg(
+    """The size up to which enumerating subsets saves most over scanning lists, or 0.
+
+    A subset tells sets apart only if its two lists have different members. Within a group of near
+    copies they do not, and the subset meets as many sets as either list.
+    """
+    alike = postings.groupBy("id", "size", "sketch").agg(
         F.count("*").cast("double").alias("n"), F.sum("scanned").alias("scanned")
     )
-    heavy, light = f"n * {ROW_COST} + scanned", f"n * (n - 1) / 2 * {ROW_COST}"
+    sets = alike.groupBy("id", "size").agg(
+        F.expr(f"sum(n) * {ROW_COST} + sum(scanned) AS heavy"),
+        F.expr(f"sum(n) * (sum(n) - 1) / 2 * {ROW_COST} + sum(scanned * (n - 1) / 2) AS light"),
+    )
     # Four steps per doubling of the size, so these are some dozens of rows for any corpus.
     steps = sets.groupBy(F.floor(4 * F.log2("size"))).agg(
-        F.max("size").alias("size"), F.expr(f"sum({heavy} - {light}) AS saving")
+        F.max("size").alias("size"), F.expr("sum(heavy - light) AS saving")
     )
     sizes, savings = zip((0, 0.0), *sorted(steps.select("size", "saving").collect()))
     return max(zip(accumulate(savings), sizes))[1]

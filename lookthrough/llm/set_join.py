@@ -24,7 +24,7 @@ from lookthrough.plans.scratch import materialize, store
 
 LONG_LIST = 32
 
-# From postings to pairs (small_id, large_id), among which must be all that ``meetings`` finds twice.
+# From postings to pairs (small_id, large_id): at least those that ``meetings`` finds twice.
 Candidates = Callable[[DataFrame, Fraction], DataFrame]
 
 
@@ -83,7 +83,7 @@ def met_twice(met: DataFrame) -> DataFrame:
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``(element, id, size, rest, reach)``; ``rest`` counts a set's elements from this one on."""
     above, below = threshold.as_integer_ratio()
-    members = sets.selectExpr("id", "bigint(size(elements)) AS size", "explode(elements) AS element")
+    members = sets.selectExpr("id", "bigint(size(elements)) size", "explode(elements) element")
     shared = members.groupBy("element").count().where("count > 1")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("count"), "element")
     return materialize(
@@ -116,23 +116,29 @@ def _pivot_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists with several classes. ``scanned`` is how many a probe would meet."""
-    parts = postings.groupBy("element", "component_id").agg(
-        F.count("*").alias("members"), F.expr("count_if(reach >= size) AS indexed")
+    """The postings that could meet a set of another class in their list.
+
+    ``scanned`` is how many entries a probe goes through. ``sketch`` is the list's least hash of an
+    id, in which two lists agree about as often as they have members in common.
+    """
+    sketch, smallest = F.min("sketch").alias("sketch"), F.min("smallest").alias("smallest")
+    parts = (
+        postings.selectExpr("*", "xxhash64(id) AS sketch", "if(reach >= size, size, NULL) smallest")
+        .groupBy("element", "component_id")
+        .agg(F.count("*").alias("members"), F.count("smallest").alias("indexed"), sketch, smallest)
     )
+    main = F.max(F.struct("members", "component_id", "indexed")).alias("main")
     lists = (
         parts.groupBy("element")
-        .agg(
-            F.count("*").alias("classes"),
-            F.sum("indexed").alias("indexed"),
-            F.max(F.struct("members", "component_id", "indexed")).alias("main"),
-        )
-        .where("classes > 1 AND indexed > 0")
+        .agg(F.count("*").alias("parts"), F.sum("indexed").alias("indexed"), main, sketch, smallest)
+        .where("parts > 1")
     )
     return materialize(
         postings.join(splittable(lists), "element")
+        .where("reach >= smallest")
         .withColumn("in_main", F.expr("component_id = main.component_id"))
-        .selectExpr(*postings.columns, "in_main", "indexed - if(in_main, main.indexed, 0) AS scanned")
+        .withColumn("scanned", F.expr("indexed - if(in_main, main.indexed, 0)"))
+        .select(*postings.columns, "in_main", "scanned", "sketch")
     )
 
 

@@ -97,9 +97,10 @@ def test_every_boundary_gives_the_same_links(spark, boundary):
 
 @pytest.mark.parametrize(("scanned", "boundary"), [(1, 8), (100, 40), (10_000, 400)])
 def test_longer_lists_move_the_boundary_up(spark, scanned, boundary):
-    rows = [(size, size, scanned) for size in (8, 40, 400) for _ in range(size // 4 + 1)]
-    postings = spark.createDataFrame(rows, "id long, size long, scanned long")
+    rows = [(size, size, scanned, n) for size in (8, 40, 400) for n in range(size // 4 + 1)]
+    postings = spark.createDataFrame(rows, "id long, size long, scanned long, sketch long")
     assert cheapest_boundary(postings) == boundary
+    assert cheapest_boundary(postings.selectExpr("id", "size", "scanned", "0 AS sketch")) == 8
 
 
 def test_a_large_group_of_near_copies_costs_linear_work(spark):
