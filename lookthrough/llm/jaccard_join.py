@@ -8,7 +8,7 @@ counts whom it meets twice. The size that divides the two is chosen by their est
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -36,6 +36,7 @@ from lookthrough.plans.scratch import Stored, materialize, releasing_shuffles, s
 ROW_COST = 8
 SHINGLES_PER_RANGE = 2_000_000
 PACKING_SLICE = 8 << 20
+# An owner that no set is, and a tag that always counts as shared.
 SEVERAL, KNOWN_SHARED = 0, 0
 
 
@@ -152,7 +153,7 @@ def _distinct_sets(
 
     def described(texts: pa.Array) -> Sequence:
         sets = shingle_sets(texts, width)
-        return [len(own) for own in sets], [xxhash.xxh3_128_digest(own) for own in sets], _keys(sets)
+        return list(map(len, sets)), [xxhash.xxh3_128_digest(own) for own in sets], _keys(sets)
 
     def listed(texts: pa.Array) -> Sequence:
         sets = shingle_sets(texts, width)
@@ -180,8 +181,8 @@ def _contenders(docs: DataFrame, members: Stored, threshold: Fraction, width: in
     """The smallest id of each set that shares enough shingles with all other sets together.
 
     Most documents are too much their own to link with any. This is the one step that moves every
-    shingle of the corpus, so it moves them packed, about five bytes each, to ranges of bounded
-    size. Its count can only be too high, which costs time but no link.
+    shingle of the corpus, so it moves them packed, 4 to 16 bytes each, to ranges of bounded
+    size, and their counts back likewise. A count can only be too high, which costs time but no link.
     """
     ranges = max(shuffle_partitions(docs), members.measures["shingles"] // SHINGLES_PER_RANGE + 1)
     packs = summarise(
@@ -191,8 +192,13 @@ def _contenders(docs: DataFrame, members: Stored, threshold: Fraction, width: in
         "range_no long, tags binary, owners binary, lengths binary",
         PACKING_SLICE,
     )
-    partial = per_group(packs, "range_no", _shared_counts, "owner long, shared long")
-    shared = partial.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    replies = per_group(
+        packs,
+        "range_no",
+        lambda own: _shared_counts(own, ranges),
+        "range_no long, owners binary, counts binary",
+    )
+    shared = per_group(replies, "range_no", _summed, "owner long, shared long")
     originals = members.frame.groupBy("owner", "digest", "n_shingles").agg(F.min("id").alias("id"))
     enough = f"shared * {threshold.denominator} >= n_shingles * {threshold.numerator}"
     return store(originals.join(shared, "owner").where(enough).select("id"))
@@ -218,28 +224,41 @@ def _packed(sets: list[np.ndarray], ranges: int) -> Sequence:
     shingles[known] = owners[known] >> 32 << 32 | KNOWN_SHARED
     shingles, owners = np.r_[shingles, repeated], np.r_[owners, np.full_like(repeated, SEVERAL)]
 
-    range_nos = ((shingles >> 32) % ranges).astype(np.min_scalar_type(ranges))
-    order = np.argsort(range_nos, kind="stable")
-    range_nos, tags, owners = range_nos[order], shingles[order].astype(np.int32), owners[order]
-    columns = [], [], [], []
-    for start, count in zip(*runs(range_nos)):
-        own = owners[start : start + count]
-        changes, lengths = runs(own)
-        arrays = tags[start : start + count], own[changes], lengths.astype(np.int32)
-        for column, value in zip(columns, [int(range_nos[start]), *map(bytes, arrays)]):
-            column.append(value)
-    return columns
-
-
-def _shared_counts(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """How many of each owner's shingles in one range have another owner too."""
-    tags, owners, lengths = (
-        np.frombuffer(b"".join(packs[name].to_pylist()), kind)
-        for name, kind in (("tags", np.int32), ("owners", np.int64), ("lengths", np.int32))
-    )
+    rows = []
+    for range_no, own in _by_range(shingles, ranges):
+        changes, lengths = runs(owners[own])
+        arrays = shingles[own].astype(np.int32), owners[own[changes]], lengths.astype(np.int32)
+        rows.append((range_no, *map(bytes, arrays)))
+    return [[row[column] for row in rows] for column in range(4)]
+
+
+def _shared_counts(packs: pa.Table, ranges: int) -> Sequence:
+    """How many of each owner's shingles in one range have another owner too, by owner's range."""
+    tags = _unpacked(packs, "tags", np.int32)
+    owners = np.repeat(_unpacked(packs, "owners", np.int64), _unpacked(packs, "lengths", np.int32))
     order = np.argsort(tags)
-    tags, owners = tags[order], np.repeat(owners, lengths)[order]
-    starts, counts = runs(tags)
+    tags, owners = tags[order], owners[order]
+    starts, lengths = runs(tags)
     several = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    shared = np.repeat(several, counts) | (tags == KNOWN_SHARED)
-    return counted(owners[shared & (owners != SEVERAL)])
+    shared = np.repeat(several, lengths) | (tags == KNOWN_SHARED)
+    owners, counts = counted(owners[shared & (owners != SEVERAL)])
+    parts = dict(_by_range(owners, ranges))
+    packed = ([bytes(a[own]) for own in parts.values()] for a in (owners, counts.astype(np.int32)))
+    return list(parts), *packed
+
+
+def _summed(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners, number = np.unique(_unpacked(replies, "owners", np.int64), return_inverse=True)
+    return owners, np.bincount(number, _unpacked(replies, "counts", np.int32)).astype(np.int64)
+
+
+def _by_range(hashes: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range that the upper halves of the hashes fall in, with their positions in order."""
+    range_nos = ((hashes >> 32) % ranges).astype(np.min_scalar_type(ranges))
+    order = np.argsort(range_nos, kind="stable")
+    for start, count in zip(*runs(range_nos[order])):
+        yield int(range_nos[order[start]]), order[start : start + count]
+
+
+def _unpacked(packs: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packs[column].to_pylist()), kind)
