@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BYTES = 256
 ID_BYTES = 4
 REMEMBERED_PAIRS = 1 << 17
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PIECES = 1 << 20
 LONGEST_REMEMBERED_PIECE = 32
 
 
@@ -79,7 +79,7 @@ class Tokenizer:
         return len(self._tokens)
 
     def __getstate__(self) -> dict:
-        memos = {"_pieces", "_known_compatible", "_token_bytes"}
+        memos = {"_pieces", "_known_follower", "_token_bytes"}
         return {name: value for name, value in vars(self).items() if name not in memos}
 
     @cached_property
@@ -87,8 +87,8 @@ class Tokenizer:
         return _PieceMemo(self._encode_piece)
 
     @cached_property
-    def _known_compatible(self):
-        return lru_cache(REMEMBERED_PAIRS)(self._compatible)
+    def _known_follower(self) -> Callable[[int, int], int]:
+        return lru_cache(REMEMBERED_PAIRS)(self._follower)
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
@@ -96,7 +96,7 @@ class Tokenizer:
 
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode().decode("latin-1")
-        lengths, shorter, compatible = self._lengths, self._shorter, self._known_compatible
+        lengths, shorter, follower = self._lengths, self._shorter, self._known_follower
         size = len(piece)
         longest = [-1] * (size + 1)
         for last, token in self._automaton.iter(piece):
@@ -106,19 +106,25 @@ class Tokenizer:
         ids, dead_ends = [], set()
         position, token = 0, longest[0]
         while position < size:
+            if ids:
+                token = follower(ids[-1], token)
             if token < 0:
                 dead_ends.add(position)
                 undone = ids.pop()
                 position, token = position - lengths[undone], shorter[undone]
-            elif (end := position + lengths[token]) in dead_ends or (
-                ids and not compatible(ids[-1], token)
-            ):
+            elif (end := position + lengths[token]) in dead_ends:
                 token = shorter[token]
             else:
                 ids.append(token)
                 position, token = end, longest[end]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _follower(self, left: int, token: int) -> int:
+        """The longest of ``token`` and its prefixes that is compatible with ``left``, or -1."""
+        while token >= 0 and not self._compatible(left, token):
+            token = self._shorter[token]
+        return token
+
     def _compatible(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first; none across it may have been due earlier."""
         due_before = len(self._tokens)
@@ -147,7 +153,7 @@ class Tokenizer:
 class _PieceMemo(dict):
     """The ids of short pieces. When it is full, the half that came last makes room."""
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
 
     def __missing__(self, piece: str) -> bytes:
