@@ -2,8 +2,8 @@
 
 A few words make a text toxic, and among all of its words they would hardly move a cosine. So the
 vectors keep apart only the terms, words and stems, that go with the label significantly, and
-count all other words as one *background* term. The nearest examples vote by closeness, a logistic
-curve turns the vote into a probability, and the voters are returned as evidence.
+count all other words as one *background* term, against which they weigh. The nearest examples vote
+by closeness, a logistic curve turns the vote into a probability, and the voters are the evidence.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class Vocabulary:
         known = self._hashes.take(term, mode="clip") == hashes[likely]
         word_no, term = word_no[likely][known], term[known]
         telling = words.text_no[word_no] * self.size + term
-        others = np.unique(np.delete(words.text_no, word_no)) * self.size + self.background
+        others = np.delete(words.text_no, word_no) * self.size + self.background
         keys, counts = counted(np.concatenate([telling, others]))
         return *np.divmod(keys, self.size), counts
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def test_evidence_has_the_highest_cosines_of_all_examples(spark, texts, model):
     queries = [text_with(rng, number % 4) for number in range(20)]
     evidence = by_id(score_toxicity(documents(spark, queries), model), "evidence")
     for cosines, voters in zip(matrix(queries) @ matrix(texts).T, evidence):
-        assert [v.cosine for v in voters] == pytest.approx(sorted(cosines)[::-1][: model.neighbours])
+        assert [v.cosine for v in voters] == pytest.approx(nlargest(model.neighbours, cosines))
         assert all(v.cosine == pytest.approx(cosines[v.example_id]) for v in voters)
         assert all(v.toxic == (v.example_id % 5 == 0) for v in voters)
 
@@ -71,12 +72,19 @@ def test_evidence_has_the_highest_cosines_of_all_examples(spark, texts, model):
 def test_odd_texts(spark, model):
     rng = random.Random(3)
     long = text_with(rng, 0, 200_000)
-    clean, toxic = [None, "", "?!", long], [f"{long} zarfle skrell", "GROBNIKS, zarfle!"] * 2
+    clean, toxic = [None, "", "?!", long], [long + " zarfle" * 2_000, "GROBNIKS, zarfle!"] * 2
     scores = by_id(score_toxicity(cluttered(documents(spark, clean + toxic)), model), "score")
     assert all(0 <= score < 0.1 for score in scores[:4])
     assert all(0.7 < score <= 1 for score in scores[4:]) and scores[4:6] == scores[6:]
 
 
+def test_a_stray_insult_in_a_book_is_seen_but_outweighed(spark, model):
+    book = text_with(random.Random(4), 0, 200_000)
+    scored = score_toxicity(documents(spark, [book, f"{book} zarfle"]), model)
+    (_, clean), (score, stray) = by_id(scored, "score", "evidence")
+    assert stray[0].cosine < clean[0].cosine == 1 and score < 0.7
+
+
 @pytest.mark.parametrize(("label", "low", "high"), [(None, 0.5, 0.5), (0, 0, 0.2), (1, 0.8, 1)])
 def test_with_one_class_or_none_all_score_alike(spark, texts, label, low, high):
     docs = documents(spark, texts[:20])
