@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lookthrough.llm.batches import annotate, per_group, slices
 from lookthrough.llm.columns import text_of
 from lookthrough.llm.hashing import SPACE, code_points, counted, in_categories
-from lookthrough.plans.joins import spread_work
+from lookthrough.plans.joins import splittable, spread_work
 from lookthrough.plans.scratch import discarding_scratch, materialize
 from lookthrough.plans.windows import top_per_group
 
@@ -185,10 +185,15 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .selectExpr("string(lang) AS lang", "text", "xxhash64(text) AS key")
     )
-    distinct = keyed.select("lang", "key", length_class.alias("class")).distinct()
+    stratum, classes = ["lang", "class"], len(LENGTH_CLASSES) + 1
+    keys = materialize(keyed.select("lang", "key", length_class.alias("class")).distinct())
+    # Keys are uniform, so only the lowest few can be chosen, and a large stratum is never ranked.
+    lowest = keys.join(splittable(keys.groupBy(stratum).count()), stratum).where(
+        (F.col("key") / 2.0**64 + 0.5) * F.col("count") <= per_language
+    )
     chosen = (
-        top_per_group(distinct, ["lang", "class"], ["key"], -(-per_language // 3), "place")
-        .selectExpr("lang", "key", f"place * {len(LENGTH_CLASSES) + 1} - class AS turn")
+        top_per_group(lowest, stratum, ["key"], -(-per_language // classes), "place")
+        .selectExpr("lang", "key", f"place * {classes} - class AS turn")
         .where(F.col("turn") <= per_language)
     )
     texts = keyed.join(F.broadcast(chosen), ["lang", "key"])
