@@ -50,7 +50,7 @@ def in_categories(initials: str) -> np.ndarray:
 
 
 class Words:
-    """The runs of ``inside`` in the result of ``code_points``; ``text_no`` tells each one's text."""
+    """The runs of ``inside`` in the result of ``code_points``, each with its ``text_no``."""
 
     def __init__(self, points: np.ndarray, borders: np.ndarray, inside: np.ndarray):
         edges = np.flatnonzero(inside[1:] != inside[:-1])

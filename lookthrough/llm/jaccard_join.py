@@ -182,7 +182,7 @@ def _contenders(docs: DataFrame, members: Stored, threshold: Fraction, width: in
 
     Most documents are too much their own to link with any. This is the one step that moves every
     shingle of the corpus, so it moves them packed, 4 to 16 bytes each, to ranges of bounded
-    size, and their counts back likewise. A count can only be too high, which costs time but no link.
+    size, and their counts back likewise. A count can only be too high, which loses no link.
     """
     ranges = max(shuffle_partitions(docs), members.measures["shingles"] // SHINGLES_PER_RANGE + 1)
     packs = summarise(

@@ -266,8 +266,8 @@ def _rewritten(
 
     def replacement(value: Column, found: Column) -> Column:
         def written(numerals: Column) -> Column:
-            cases = ((found["format"] == n, f.write(value, numerals)) for n, f in enumerate(formats))
-            return F.coalesce(*(F.when(*case) for case in cases))
+            cases = enumerate(chosen.write(value, numerals) for chosen in formats)
+            return F.coalesce(*(F.when(found["format"] == number, new) for number, new in cases))
 
         valid, kind = found["numerals"].isNotNull(), kinds[found["format"]]
         permuted = feistel(found["numerals"], F.concat(F.lit(secret), kind), direction)

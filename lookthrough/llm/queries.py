@@ -81,8 +81,8 @@ def document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of their decoding."""
-    encoded = round_trip(read_table(spark, data_dir, "documents"), standard_tokenizer(tokenizer_dir))
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return round_trip(docs, standard_tokenizer(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),

@@ -29,7 +29,9 @@ def encoders(name: str = RANK_FILE) -> tuple[Tokenizer, tiktoken.Encoding]:
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    merging = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merging = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return Tokenizer.from_rank_file(path), merging
 
 
@@ -75,7 +77,8 @@ def test_vocabularies_that_are_no_merges_are_refused():
 
 def test_odd_texts_survive_a_round_trip(spark):
     own, merging = encoders()
-    texts = [None, "", "<|endoftext|>", "a\x00b 🙂", "same", "same", "xy" * 20_000, "a bc " * 200_000]
+    texts = [None, "", "<|endoftext|>", "a\x00b 🙂", "same", "same"]
+    texts += ["xy" * 20_000, "a bc " * 200_000]
     encoded = encode_texts(cluttered(documents(spark, texts)), own, verify=True)
     found = by_id(decode_tokens(encoded, own), "token_ids", "n_tokens", "decoded")
     for text, (ids, count, decoded) in zip(texts, found, strict=True):

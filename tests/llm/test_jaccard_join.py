@@ -122,8 +122,8 @@ def test_a_hot_shingle_leaves_its_batch_only_once():
 def test_odd_rows(spark):
     rng = random.Random(3)
     long = words(rng, 200_000, 10**6)
-    texts = [None, None, "", " \t\n", "a b", "A\x0b\rB ", "b a", "a b c", "É", "é", "a\xa0b", "a\x00"]
-    texts += ["a b c d e f g", "a b c d e f g h", "x " * 50, "x " * 5, "x " * 4]
+    texts = [None, None, "", " \t\n", "a b", "A\x0b\rB ", "b a", "a b c", "É", "é", "a\xa0b"]
+    texts += ["a\x00", "a b c d e f g", "a b c d e f g h", "x " * 50, "x " * 5, "x " * 4]
     texts += [" ".join(long), " ".join(long[:150_001]), " ".join(long[50_001:])]
     docs = documents(spark, texts)
     nameless = spark.createDataFrame([(None, "a b")], docs.schema)

@@ -58,7 +58,8 @@ def test_odd_texts(spark, model):
     rng = random.Random(3)
     mostly_dutch = f"{text_in(rng, 'es', 3_000)} {text_in(rng, 'nl', 100_000)}"
     texts = [None, "", " \n", "12 + 3!", "\u0301", mostly_dutch, "ÑELA", "ñela"]
-    found = by_id(identify_languages(cluttered(documents(spark, texts)), model), "lang_pred", "score")
+    identified = identify_languages(cluttered(documents(spark, texts)), model)
+    found = by_id(identified, "lang_pred", "score")
     assert found[:5] == [("und", 0.0)] * 5
     assert found[5][0] == "nl" and 0.5 < found[5][1] <= 1
     assert found[6] == found[7] and found[6][0] == "es"

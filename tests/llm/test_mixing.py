@@ -85,6 +85,7 @@ def test_odd_rows(spark):
 
 
 def test_the_sample_mixture_has_the_recipes_domains(spark, corpus_dir):
-    taken = dict(training_mixture(spark, corpus_dir).groupBy("domain").agg(F.sum("tokens_taken")).collect())
+    mixture = training_mixture(spark, corpus_dir)
+    taken = dict(mixture.groupBy("domain").agg(F.sum("tokens_taken")).collect())
     shares = {domain: tokens / sum(taken.values()) for domain, tokens in taken.items()}
     assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=1e-3)

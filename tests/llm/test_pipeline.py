@@ -53,7 +53,8 @@ def outcome(spark, stage, docs) -> list:
 
 
 def test_the_language_stage_drops_only_what_it_cannot_place(spark, docs):
-    kept = {row.doc_id: row.lang for row in outcome(spark, corpus_pipeline.keep_known_languages, docs)}
+    rows = outcome(spark, corpus_pipeline.keep_known_languages, docs)
+    kept = {row.doc_id: row.lang for row in rows}
     assert not {NULL, EMPTY, DIGITS} & kept.keys()
     assert kept[LONG] == kept[None] == "en" and len(kept) >= 200
 

@@ -72,7 +72,7 @@ def test_a_frame_without_prose_hardly_counts(spark):
 def test_odd_texts(spark):
     rng = random.Random(3)
     long = " ".join(prose(rng, 200_000))
-    texts = [None, "", "?!", "The Cat sat.", "the cat, sat", "the " * 100_000, long, f"{long} a b c"]
+    texts = [None, "", "?!", "The Cat sat.", "the cat, sat", "the " * 100_000, long, f"{long} a b"]
     signed = fingerprint(cluttered(documents(spark, texts)))
     prints = by_id(signed.withColumn("print", printed(F.col("signatures"))), "print")
     assert prints[:3] == [""] * 3 and prints[3] == prints[4] and prints[6] != prints[7]
