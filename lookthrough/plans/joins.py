@@ -11,7 +11,8 @@ from lookthrough.plans.scratch import store
 
 BROADCAST_ROWS = 500_000
 HASH_TABLE_ROWS = 2_000_000
-TILE_ROWS = 1_000
+TILE_ROWS = 300
+LOOKUP_IDS = 2_000
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
@@ -57,15 +58,31 @@ def not_among(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 def thinned(frame: DataFrame, column: str, ids: DataFrame, rows: int) -> DataFrame:
     """At least the rows whose ``column`` occurs among the ``rows`` values of ``ids``.
 
-    Few ids are broadcast, to drop the other rows before they are shuffled. With more, filtering
-    would cost the very shuffle that it saves, and all rows stay.
+    Few distinct ids are broadcast, to drop the other rows before they are shuffled. With more,
+    filtering would cost the very shuffle that it saves, and all rows stay.
     """
     if rows > BROADCAST_ROWS:
-        return frame
+        distinct = store(ids.distinct())
+        if distinct.rows > BROADCAST_ROWS:
+            distinct.discard()
+            return frame
+        ids = distinct.frame
     wanted = F.broadcast(ids.toDF("wanted_id"))
     return frame.join(wanted, F.expr(f"{column} = wanted_id"), "left_semi")
 
 
+def looked_up(frame: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """At least the rows whose ``column`` occurs among the integer ``ids``.
+
+    Few ids become a filter that reaches the scan, which then skips all other pages and row groups
+    of files that are sorted by the column. With more than ``LOOKUP_IDS``, all rows stay.
+    """
+    wanted = ids.dropna().distinct().limit(LOOKUP_IDS + 1).collect()
+    if len(wanted) > LOOKUP_IDS:
+        return frame
+    return frame.where(f"{column} IN ({', '.join(f'{id_}L' for (id_,) in wanted) or 'NULL'})")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -8,6 +8,7 @@ real size, which Spark checks before it broadcasts it, and columns that can be p
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from lookthrough.session import is_local
 from lookthrough.sources.files import Folder
 
+MEASURES_WAIT_SECONDS = 30
+
 _roots: dict[tuple[str, str], str] = {}
 _written: set[str] = set()
 _scope: ContextVar[list[Stored] | None] = ContextVar("scratch_scope", default=None)
@@ -78,8 +81,11 @@ def store(frame: DataFrame, label: str = "step", **measures: str) -> Stored:
     writer = frame.observe(observation, *_metrics(measures)).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     _written.add(path)
-    measured = observation.get
-    table = Stored(spark.read.schema(frame.schema).parquet(path), path, measured.pop("n"), measured)
+    if _has_arrived(observation):
+        measured, written = observation.get, spark.read.schema(frame.schema).parquet(path)
+        table = Stored(written, path, measured.pop("n"), measured)
+    else:
+        table = reopen(frame, path, **measures)
     if (scope := _scope.get()) is not None:
         scope.append(table)
     return table
@@ -129,6 +135,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _has_arrived(observation: Observation) -> bool:
+    """Measures come as a listener event, which Spark drops if its queue is full."""
+    deadline, pending = time.monotonic() + MEASURES_WAIT_SECONDS, observation._jo.future()
+    while time.monotonic() < deadline:
+        if pending.isCompleted():
+            return True
+        time.sleep(0.002)
+    return False
+
+
 def _metrics(measures: dict[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in {"n": "count(1)", **measures}.items()]
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lookthrough.plans import joins
+from lookthrough.plans import joins, scratch
 from lookthrough.plans.scratch import discarding_scratch, reopen, store
 from lookthrough.plans.windows import OrderedGroups, top_per_group
 from tests.compare import assert_same_rows, rows_of
@@ -33,6 +33,12 @@ def test_a_step_is_measured_and_kept_in_the_checkpoint_folder(spark):
     assert all(step.path in file for file in step.frame.inputFiles())
 
 
+def test_measures_that_never_arrive_are_taken_from_the_files(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MEASURES_WAIT_SECONDS", 0)
+    step = store(spark.range(5), largest="max(id)")
+    assert (step.rows, step.measures) == (5, {"largest": 4})
+
+
 def test_only_scratch_written_inside_a_block_is_discarded(spark, tmp_path):
     outside = store(spark.range(1))
     spark.range(1).write.parquet(f"{tmp_path}/own")
@@ -51,10 +57,18 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(spark, final_plan):
     assert "skew=true" in final_plan(joins.among(rows, "key", rows.select("key")))
 
 
-def test_ids_are_broadcast_only_while_they_are_few(spark, final_plan):
+def test_ids_are_broadcast_only_while_they_are_few(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
     rows, ids = spark.range(10), spark.range(3)
     assert_same_rows(joins.thinned(rows, "id", ids, rows=3), ids)
-    assert "Broadcast" not in final_plan(joins.thinned(rows, "id", ids, joins.BROADCAST_ROWS + 1))
+    assert_same_rows(joins.thinned(rows, "id", ids.union(ids), rows=6), ids)
+    assert "Broadcast" not in final_plan(joins.thinned(rows, "id", spark.range(4), rows=4))
+
+
+def test_ids_are_looked_up_only_while_they_are_few(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_IDS", 3)
+    for wanted, found in (0, 0), (3, 3), (4, 10):
+        assert joins.looked_up(spark.range(10), "id", spark.range(wanted)).count() == found
 
 
 def test_a_tiled_join_finds_each_match_once_and_spreads_the_hot_key(spark):
