@@ -50,11 +50,11 @@ class ChainRule:
     def single(self, stakes: DataFrame) -> DataFrame:
         return stakes.selectExpr(*PAIR, "1 AS hops", *self.carry)
 
-    def joined(self, heads: DataFrame, tails: DataFrame, tiled: bool = False) -> DataFrame:
+    def joined(self, heads: DataFrame, tails: DataFrame) -> DataFrame:
+        """Each head continued by each tail that fits. The chains through a hub are tiled."""
         ends = heads.selectExpr("child_id AS node_id", "struct(*) AS head")
         starts = tails.selectExpr("party_id AS node_id", "struct(*) AS tail")
-        both = tiled_join(ends, starts, ["node_id"]) if tiled else ends.join(starts, "node_id")
-        return both.where(self.joinable).selectExpr(
+        return tiled_join(ends, starts, ["node_id"]).where(self.joinable).selectExpr(
             "head.party_id AS party_id",
             "tail.child_id AS child_id",
             "head.hops + tail.hops AS hops",
@@ -82,7 +82,7 @@ def all_chains(
     middle, bottom = split(held, "child_id")
     grown = grow_chains(middle, rule)
     lower = materialize(finish(grown.union(bottom).union(rule.joined(grown, bottom))))
-    return lower.union(finish(top.union(rule.joined(top, lower, tiled=True))))
+    return lower.union(finish(top.union(rule.joined(top, lower))))
 
 
 def grow_chains(stakes: DataFrame, rule: ChainRule, budget: int | None = None) -> DataFrame:

@@ -8,24 +8,15 @@ cycles, in which routes of equal length are added up instead of being listed.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import ChainRule, all_chains
-from lookthrough.operators.reach import reachable_pairs
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import among, not_among, spread_work
-from lookthrough.plans.scratch import Accumulation, materialize, store
-
-# A ring with more stakes than this is not solved as one matrix in one task.
-MATRIX_STAKES = 2_000
-# A ring whose members are all owned from within up to this remainder has no outside owner.
-CLOSED_WITHIN = 1e-12
-# A walk around a large ring is followed until its share falls below this.
-NEGLIGIBLE_WALK = 1e-15
+from lookthrough.operators.walks import ring_walks
+from lookthrough.plans.joins import not_among, tiled_join
+from lookthrough.plans.scratch import materialize
 
 
 def simple_path_shares(stakes: DataFrame) -> DataFrame:
@@ -52,7 +43,7 @@ def integrated_shares(stakes: DataFrame, floor: float = 0.0) -> DataFrame:
     """
     stakes = materialize(stakes)
     members = ring_members(stakes)
-    solved = _solved_rings(materialize(stakes_inside(stakes, members)))
+    solved = ring_walks(materialize(stakes_inside(stakes, members)))
     crossings = _crossings(stakes, members, solved.selectExpr(*PAIR, "all_walks AS share"))
     if floor:
         crossings = _without_minor_holders(materialize(crossings), members, floor)
@@ -62,13 +53,17 @@ def integrated_shares(stakes: DataFrame, floor: float = 0.0) -> DataFrame:
 
 def _crossings(stakes: DataFrame, members: DataFrame, inside: DataFrame) -> DataFrame:
     """Each stake between two units, continued along ``inside`` if it enters a ring."""
-    between = with_units(stakes, members).where("party_unit <> child_unit")
-    return (
-        between.alias("stake")
-        .join(inside.alias("ring"), F.expr("stake.child_id = ring.party_id"), "left")
-        .groupBy("stake.party_id", F.coalesce("ring.child_id", "stake.child_id").alias("child_id"))
-        .agg(*(F.expr(f"sum(stake.{m} * coalesce(ring.{m}, 1)) AS {m}") for m in _measures(inside)))
+    measures = _measures(inside)
+    between = materialize(
+        with_units(stakes, members).where("party_unit <> child_unit").select(*PAIR, *measures)
+    )
+    onward = inside.selectExpr("party_id AS child_id", "struct(*) AS ring")
+    entering = (
+        tiled_join(between, onward, ["child_id"])
+        .groupBy("party_id", "ring.child_id")
+        .agg(*(F.expr(f"sum({name} * ring.{name})") for name in measures))
     )
+    return not_among(between, "child_id", members.select("node_id")).union(entering)
 
 
 def _sum_over_routes(first_stretch: DataFrame, crossings: DataFrame) -> DataFrame:
@@ -106,73 +101,3 @@ def _without_minor_holders(crossings: DataFrame, members: DataFrame, floor: floa
     minor = sums.where(F.col("most") < floor).select("party_id")
     held = crossings.select("child_id").union(members.select("node_id"))
     return not_among(crossings, "party_id", not_among(minor, "party_id", held))
-
-
-def _solved_rings(inside: DataFrame) -> DataFrame:
-    """``(party_id, child_id, all_walks, outbound_walks)`` for any two members of a ring.
-
-    ``all_walks`` sums over all walks inside the ring, the empty one included; ``outbound_walks``
-    only over those that do not come back to their start.
-    """
-    large = store(inside.groupBy("ring_id").count().where(F.col("count") > MATRIX_STAKES))
-    if not large.rows:
-        return materialize(_by_inversion(inside))
-    ring_ids = large.frame.select("ring_id")
-    small = _by_inversion(not_among(inside, "ring_id", ring_ids))
-    return materialize(small.unionByName(_by_walking(among(inside, "ring_id", ring_ids))))
-
-
-def _by_inversion(inside: DataFrame) -> DataFrame:
-    def solve(ring: pa.Table) -> pa.Table:
-        ends = np.stack([ring["party_id"].to_numpy(), ring["child_id"].to_numpy()])
-        ids, (holders, companies) = np.unique(ends, return_inverse=True)
-        shares = np.zeros((len(ids), len(ids)))
-        shares[holders, companies] = ring["share"].to_numpy()
-        if shares.sum(axis=0).min() > 1 - CLOSED_WITHIN:
-            # Nothing enters a closed ring, and each member ends up owning all of every other.
-            walks, outbound = np.zeros_like(shares), np.ones_like(shares)
-        else:
-            walks = np.linalg.inv(np.eye(len(ids)) - shares)
-            outbound = walks / walks.diagonal()[:, None]
-        return pa.table(
-            {
-                "party_id": ids.repeat(len(ids)),
-                "child_id": np.tile(ids, len(ids)),
-                "all_walks": walks.ravel(),
-                "outbound_walks": outbound.ravel(),
-            }
-        )
-
-    schema = "party_id bigint, child_id bigint, all_walks double, outbound_walks double"
-    return spread_work(inside, "ring_id").groupBy("ring_id").applyInArrow(solve, schema)
-
-
-def _by_walking(inside: DataFrame) -> DataFrame:
-    """Follow all walks with joins until they are back at their start or have faded away.
-
-    Stopping at the start makes the sums converge even in a closed ring. The part ``back`` that
-    returns then gives the sum over all walks as a geometric series.
-    """
-    walks = store(inside.select(*PAIR, "share"))
-    moves = walks.frame.toDF("child_id", "next_id", "next_share")
-    all_lengths = Accumulation(walks)
-    while walks.rows:
-        longer = (
-            walks.frame.where(f"party_id <> child_id AND share > {NEGLIGIBLE_WALK}")
-            .join(moves, "child_id")
-            .groupBy("party_id", F.col("next_id").alias("child_id"))
-            .agg(F.expr("sum(share * next_share) AS share"))
-        )
-        walks = all_lengths.add(store(longer))
-    faded = reachable_pairs(all_lengths.parts[0].frame).selectExpr(*PAIR, "0d")
-    unreturned = moves.selectExpr("child_id", "child_id", "0d")
-    every_pair = all_lengths.read().union(faded).union(unreturned)
-    sums = materialize(every_pair.groupBy(PAIR).agg(F.sum("share").alias("share")))
-    repeated = f"if(1 - back < {CLOSED_WITHIN}, 0, outbound_walks / (1 - back))"
-    returns = sums.where("party_id = child_id").selectExpr("party_id", "share AS back")
-    return (
-        sums.join(returns, "party_id")
-        .withColumn("outbound_walks", F.expr("if(party_id = child_id, 1, share)"))
-        .withColumn("all_walks", F.expr(repeated))
-        .select(*PAIR, "all_walks", "outbound_walks")
-    )

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import chain_budget, exceeds
 from lookthrough.operators.stakes import PAIR, inner_links
-from lookthrough.plans.joins import among, splittable
+from lookthrough.plans.joins import among, splittable, tiled_join
 from lookthrough.plans.scratch import Accumulation, materialize, store
 
 DAMPING = 0.85
-NEGLIGIBLE_FLOW = 1e-14
+# The series ends once all of its further terms, for all parties together, are proven below this.
+TOLERANCE = 1e-12
 
 
 def influence_scores(stakes: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(node_id, influence)``, the solution of x = (1 - damping) + F x with F = damping * shares.
 
+    The stakes in one company must add up to at most 1.
     The equations are solved among the intermediaries, and all other scores follow in one join.
     """
     if not 0 <= damping < 1:
@@ -24,7 +26,8 @@ def influence_scores(stakes: DataFrame, damping: float = DAMPING) -> DataFrame:
     base = f"{1 - damping}d"
     flows = materialize(stakes.select(*PAIR, (F.col("share") * damping).alias("flow")))
     direct = flows.groupBy("party_id").agg(F.expr(f"sum(flow) * {base} AS score"))
-    received = _series(inner_links(flows), among(direct, "party_id", flows.select("child_id")))
+    inner = among(direct, "party_id", flows.select("child_id"))
+    received = _series(inner_links(flows), inner, damping)
     passed_up = f"flow * ({base} + coalesce(score, 0))"
     return (
         flows.join(splittable(received.toDF("child_id", "score")), "child_id", "left")
@@ -34,46 +37,55 @@ def influence_scores(stakes: DataFrame, damping: float = DAMPING) -> DataFrame:
     )
 
 
-def _series(flows: DataFrame, scores: DataFrame) -> DataFrame:
+def _series(flows: DataFrame, scores: DataFrame, passed_on: float) -> DataFrame:
     """``(party_id, score)``: (I + F + F^2 + ...) times the ``scores``.
 
     The series equals (I + F)(I + F^2)(I + F^4)..., so eight squarings do the work of the two
     hundred plain steps that cross-holdings would need. Each squaring is sized first. Once one
-    would be too large, the rest is summed term by term with the power reached.
+    would be too large, the rest is summed term by term with the power reached. No party passes
+    on more than the part ``passed_on`` of its score, which bounds the remainder in both ways.
     """
     # Scores are rows without a company, so that one product squares F and applies it to them.
-    counted = {"flows": "count(child_id)"}
-    state = store(flows.union(scores.selectExpr("party_id", "NULL", "score")), **counted)
+    measures = {
+        "flows": "count(child_id)",
+        "flowing": "coalesce(sum(if(child_id IS NULL, 0, flow)), 0)",
+        "scored": "coalesce(sum(if(child_id IS NULL, flow, 0)), 0)",
+    }
+    state = store(flows.union(scores.selectExpr("party_id", "NULL", "score")), **measures)
     budget = chain_budget(state.measures["flows"])
-    while flow_rows := state.measures["flows"]:
+    while _is_open(state.measures["scored"], min(passed_on, state.measures["flowing"])):
         power = state.frame.where("child_id IS NOT NULL")
-        if exceeds(budget, power, power, worst_case=flow_rows**2):
-            return _term_by_term(power, _scores(state.frame)).drop("child_id")
+        if exceeds(budget, power, power, worst_case=state.measures["flows"] ** 2):
+            return _term_by_term(power, _scores(state.frame), passed_on).drop("child_id")
         squared = _product(power, state.frame).union(_scores(state.frame))
-        previous, state = state, store(_added(squared), **counted)
+        previous, state = state, store(_added(squared), **measures)
         previous.discard()
+        passed_on **= 2
     return _scores(state.frame).drop("child_id")
 
 
-def _term_by_term(power: DataFrame, scores: DataFrame) -> DataFrame:
-    term = store(scores)
+def _term_by_term(power: DataFrame, scores: DataFrame, passed_on: float) -> DataFrame:
+    total = "coalesce(sum(flow), 0)"
+    term = store(scores, total=total)
     terms = Accumulation(term)
-    while term.rows:
-        term = terms.add(store(_added(_product(power, term.frame))))
+    while _is_open(term.measures["total"], passed_on):
+        term = terms.add(store(_added(_product(power, term.frame)), total=total))
     return _added(terms.read())
 
 
+def _is_open(total: float, passed_on: float) -> bool:
+    """Whether passing on scores of this total again and again could still add enough to matter."""
+    return total * passed_on / (1 - passed_on) > TOLERANCE
+
+
 def _scores(state: DataFrame) -> DataFrame:
     return state.where("child_id IS NULL")
 
 
 def _product(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    return (
-        upper.toDF("party_id", "middle_id", "upper")
-        .join(lower.toDF("middle_id", "child_id", "lower"), "middle_id")
-        .selectExpr(*PAIR, "upper * lower AS flow")
-    )
+    sides = upper.toDF("party_id", "via_id", "upper"), lower.toDF("via_id", "child_id", "lower")
+    return tiled_join(*sides, ["via_id"]).selectExpr(*PAIR, "upper * lower AS flow")
 
 
 def _added(flows: DataFrame) -> DataFrame:
-    return flows.groupBy(PAIR).agg(F.sum("flow").alias("flow")).where(f"flow > {NEGLIGIBLE_FLOW}")
+    return flows.groupBy(PAIR).agg(F.sum("flow").alias("flow"))

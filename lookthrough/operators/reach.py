@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import ChainRule, grow_chains
 from lookthrough.operators.stakes import PAIR, intermediaries, reversed_links
-from lookthrough.plans.joins import among, evenly_keyed, splittable
+from lookthrough.plans.joins import TILE_ROWS, among, evenly_keyed, splittable, tiled_join
 from lookthrough.plans.scratch import Accumulation, materialize, store
 
 HOPS_PER_STEP = 3
@@ -35,24 +35,39 @@ def walk_from(starts: DataFrame, links: DataFrame, by: Sequence[str] = ()) -> Da
     """Search breadth first from each ``node_id`` of ``starts``, and add the fewest ``hops``.
 
     Further columns of ``starts`` tell searches apart and are passed on; those named in ``by``
-    also choose among the links. The starts themselves have 0 hops. The links are read in every
-    step, so they should be a stored table.
+    also choose among the links. The starts themselves have 0 hops.
+
+    A step takes several hops, of which only the first is tiled. So a search that reaches a hub
+    waits there for the next step, and may then improve on what other routes have found.
     """
-    key = starts.columns
+    key, place = starts.columns, [*by, "node_id"]
     moves = links.selectExpr(*by, "party_id AS node_id", "child_id AS next_id")
+    hubs = moves.groupBy(place).count().where(F.col("count") > TILE_ROWS)
+    moves = materialize(
+        moves.join(splittable(hubs.toDF(*by, "next_id", "fan")), [*by, "next_id"], "left")
+    )
     moved = ["next_id AS node_id" if name == "node_id" else name for name in key]
-    frontier = store(starts.distinct().withColumn("hops", F.lit(0)), depth="max(hops)")
-    visited, depth = Accumulation(frontier), 0
-    while frontier.measures["depth"] == depth:
-        layers = [frontier.frame.where(f"hops = {depth}")]
-        for _ in range(HOPS_PER_STEP):
-            onward = layers[-1].join(moves, [*by, "node_id"])
-            layers.append(onward.selectExpr(*moved, "hops + 1 AS hops").distinct())
-        nearest = reduce(DataFrame.union, layers[1:]).groupBy(key).agg(F.min("hops").alias("hops"))
-        unvisited = nearest.join(evenly_keyed(visited.read(), visited.rows), key, "left_anti")
-        frontier = visited.add(store(unvisited, depth="max(hops)"))
-        depth += HOPS_PER_STEP
-    return visited.read()
+    same_search = " AND ".join(f"new.{name} = old.{name}" for name in key)
+    no_better = F.expr(f"{same_search} AND old.hops <= new.hops")
+
+    def arrivals(onward: DataFrame, is_last: bool) -> DataFrame:
+        waits = f"{is_last} OR fan IS NOT NULL AS waits"
+        return onward.selectExpr(*moved, "hops + 1 AS hops", waits).distinct()
+
+    waiting = {"waiting": "count_if(waits)"}
+    frontier = store(starts.distinct().selectExpr("*", "0 AS hops", "true AS waits"), **waiting)
+    visited = Accumulation(frontier)
+    while frontier.measures["waiting"]:
+        layers = [arrivals(tiled_join(frontier.frame.where("waits"), moves, place), False)]
+        for hop in range(2, HOPS_PER_STEP + 1):
+            onward = layers[-1].where("NOT waits").join(moves, place)
+            layers.append(arrivals(onward, hop == HOPS_PER_STEP))
+        best = F.min(F.struct("hops", "waits")).alias("best")
+        nearest = reduce(DataFrame.union, layers).groupBy(key).agg(best).select(*key, "best.*")
+        known = evenly_keyed(visited.read(), visited.rows).alias("old")
+        news = nearest.alias("new").join(known, no_better, "left_anti")
+        frontier = visited.add(store(news, **waiting))
+    return visited.read().groupBy(key).agg(F.min("hops").alias("hops"))
 
 
 def stakes_below(holders: DataFrame, stakes: DataFrame) -> DataFrame:
@@ -73,7 +88,7 @@ def charts_above(subjects: DataFrame, holdings: DataFrame) -> DataFrame:
     holdings = materialize(holdings.select(*PAIR, "relations_value"))
     starts = subjects.toDF("subject_id").withColumn("node_id", F.col("subject_id"))
     above = walk_from(starts, reversed_links(holdings)).withColumnRenamed("node_id", "child_id")
-    return above.join(holdings, "child_id").selectExpr(
+    return tiled_join(materialize(above), holdings, ["child_id"]).selectExpr(
         "subject_id", *PAIR, "relations_value", "hops + 1 AS layer"
     )
 

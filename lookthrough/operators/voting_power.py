@@ -12,81 +12,86 @@ from pyspark.sql import functions as F
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import splittable, spread_work
 from lookthrough.plans.scratch import materialize
-from lookthrough.plans.windows import top_per_group
 
-# With 2**14 ballots, the standard error of a sampled power is at most 0.004.
+# With 2**14 ballots, the standard error of a power is at most 0.004.
 BALLOT_BITS = 14
-BALLOTED_BLOCS = 900
+BLOCS_PER_CHUNK = 128
 UNITS_PER_WHOLE = 1_000_000
-SQUARE = "cast(weight AS decimal(18, 0)) * weight"
+CHUNK = ["child_id", "chunk", "voters", "weights", "members"]
 
 
-def swing_probabilities(votes: DataFrame, balloted_blocs: int = BALLOTED_BLOCS) -> DataFrame:
+def swing_probabilities(votes: DataFrame) -> DataFrame:
     """``(party_id, child_id, power)``: the chance that a motion hangs on the holder's vote.
 
-    A motion needs more than half of the company's votes, and the others vote by coin toss.
-    Where one holder has a majority the answer is exact. Elsewhere holders with equal votes form
-    a bloc, and ballots are held in a task that sees only the company's largest blocs. All other
-    holders, however many, still vote, as one normally distributed sum. Their own power is under
-    0.8 / sqrt(``balloted_blocs``), and is scaled from that of the smallest balloted bloc.
+    A motion needs more than half of the company's votes, and the others vote by coin toss. Where
+    nobody has a majority, every holder takes part in the same ballots. Up to ``BALLOT_BITS`` of
+    them go through all combinations, which is exact if there are no more, and the rest draw lots.
+
+    Holders with equal votes form a bloc, and a task sees one chunk of a company's blocs. The
+    chunks' seeded tallies are added up first, and each chunk then counts its own swings.
     """
     weights = votes.selectExpr(*PAIR, f"bigint(votes * {UNITS_PER_WHOLE}) AS weight")
     companies = weights.groupBy("child_id").agg(
         F.expr("sum(weight) AS total"),
         F.expr("2 * max(weight) > sum(weight) AS is_decided"),
-        F.expr(f"sum({SQUARE}) AS squares"),
+        F.expr("count(1) AS voters"),
+        F.expr(f"ceil(count(DISTINCT weight) / {BLOCS_PER_CHUNK}) AS chunks"),
     )
     holders = materialize(weights.join(splittable(companies), "child_id"))
     decided = holders.where("is_decided").selectExpr(*PAIR, "double(2 * weight > total) AS power")
 
     contested = holders.where("NOT is_decided")
-    blocs = contested.groupBy("child_id", "squares", "weight").agg(F.count("*").alias("members"))
-    largest = top_per_group(blocs, ["child_id"], [F.desc("weight")], balloted_blocs, "place")
-    assemblies = largest.groupBy("child_id", "squares").agg(
-        F.sort_array(F.collect_list(F.struct("weight", "members"))).alias("blocs"),
-        F.expr(f"double(squares - sum({SQUARE} * members)) AS unseen"),
+    chunks = materialize(
+        contested.groupBy("child_id", "voters", "chunks", "weight")
+        .count()
+        .groupBy("child_id", "voters", "chunks", F.expr("pmod(hash(weight), chunks) AS chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct("weight", "count")), asc=False).alias("blocs"))
+        .withColumns({"weights": F.col("blocs.weight"), "members": F.col("blocs.count")})
+        .drop("blocs")
     )
-    results = materialize(
-        spread_work(assemblies).select(
-            "child_id",
-            F.col("blocs.weight").alias("weight"),
-            _ballots()("child_id", "blocs.weight", "blocs.members", "unseen").alias("power"),
-        )
+    tally, powers = _ballots()
+    leads = (
+        spread_work(chunks.where("chunks > 1"), "child_id", "chunk")
+        .select("child_id", F.posexplode(tally(F.struct(CHUNK))).alias("ballot", "lead"))
+        .groupBy("child_id", "ballot")
+        .agg(F.sum("lead").alias("lead"))
+        .groupBy("child_id")
+        .agg(F.sort_array(F.collect_list(F.struct("ballot", "lead")))["lead"].alias("leads"))
     )
-    per_bloc = results.selectExpr("child_id", "inline(arrays_zip(weight, power))")
-    per_unit = results.selectExpr("child_id", "try_divide(power[0], weight[0]) AS unit_power")
-    return decided.union(
-        contested.join(per_bloc, ["child_id", "weight"], "left")
-        .join(per_unit, "child_id")
-        .selectExpr(*PAIR, "coalesce(power, weight * unit_power)")
+    per_bloc = (
+        spread_work(chunks.join(leads, "child_id", "left"), "child_id", "chunk")
+        .select("child_id", "weights", powers(F.struct(CHUNK), "leads").alias("power"))
+        .selectExpr("child_id", "inline(arrays_zip(weights, power)) AS (weight, power)")
     )
+    return decided.union(contested.join(per_bloc, ["child_id", "weight"]).select(*PAIR, "power"))
 
 
-def _ballots() -> Callable[..., Column]:
-    """A UDF that gives the power of one member of each bloc of a company.
+def _ballots() -> tuple[Callable[..., Column], Callable[..., Column]]:
+    """UDFs for a chunk's lead of ayes over noes per ballot, and for a member's power per bloc."""
 
-    ``unseen`` is the sum of the squared weights of the holders outside these blocs.
-    """
+    def cast(chunk) -> tuple[np.ndarray, np.ndarray]:
+        ballots = np.arange(2 ** min(chunk.voters, BALLOT_BITS))[:, None]
+        last_bit = np.minimum(chunk.members.cumsum(), 0 if chunk.chunk else BALLOT_BITS)
+        bits = np.diff(last_bit, prepend=0)
+        ayes = np.bitwise_count(ballots >> last_bit - bits & (1 << bits) - 1).astype(np.int64)
+        if (drawing := chunk.members - bits).any():
+            random = np.random.default_rng([chunk.child_id % 2**63, chunk.chunk])
+            ayes += random.binomial(drawing, 0.5, ayes.shape)
+        return ayes, (2 * ayes - chunk.members) @ chunk.weights
+
+    def bloc_powers(chunk, company_leads: np.ndarray | None) -> np.ndarray:
+        ayes, own_leads = cast(chunk)
+        lead = (own_leads if company_leads is None else company_leads)[:, None]
+        deciding_ayes = ayes * ((lead > 0) & (lead <= 2 * chunk.weights))
+        deciding_noes = (chunk.members - ayes) * ((lead <= 0) & (lead > -2 * chunk.weights))
+        return (deciding_ayes + deciding_noes).mean(axis=0) / chunk.members
 
-    def bloc_powers(company: int, weights: np.ndarray, members: np.ndarray, unseen: float):
-        voters = int(members.sum())
-        if voters <= BALLOT_BITS and not unseen:
-            every_ballot = np.arange(2**voters)[:, None] >> np.arange(voters) & 1
-            ayes = np.add.reduceat(every_ballot, members.cumsum() - members, axis=1)
-            rest = 0
-        else:
-            random = np.random.default_rng(company % 2**63)
-            ayes = random.binomial(members, 0.5, (2**BALLOT_BITS, len(members)))
-            rest = random.normal(0, np.sqrt(unseen), len(ayes)) if unseen else 0
-        lead = ((2 * ayes - members) @ weights + rest)[:, None]
-        deciding_ayes = ayes * ((lead > 0) & (lead <= 2 * weights))
-        deciding_noes = (members - ayes) * ((lead <= 0) & (lead > -2 * weights))
-        return (deciding_ayes + deciding_noes).mean(axis=0) / members
+    @F.pandas_udf("array<bigint>")
+    def tally(chunks: pd.DataFrame) -> pd.Series:
+        return pd.Series([cast(chunk)[1] for chunk in chunks.itertuples()], dtype=object)
 
     @F.pandas_udf("array<double>")
-    def ballots(
-        company: pd.Series, weights: pd.Series, members: pd.Series, unseen: pd.Series
-    ) -> pd.Series:
-        return pd.Series(map(bloc_powers, company, weights, members, unseen), dtype=object)
+    def powers(chunks: pd.DataFrame, leads: pd.Series) -> pd.Series:
+        return pd.Series(map(bloc_powers, chunks.itertuples(), leads), dtype=object)
 
-    return ballots
+    return tally, powers

@@ -8,11 +8,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import combinations
+from math import erf, sqrt
 from random import Random
 
 import pytest
 
-from lookthrough.operators import chains, doubling, economic, hierarchy, reach, rings
+from lookthrough.operators import chains, doubling, economic, hierarchy, reach, rings, walks
 from lookthrough.operators.influence import influence_scores
 from lookthrough.operators.networks import connected_networks
 from lookthrough.operators.overlap import alike_holder_sets
@@ -111,11 +112,35 @@ def test_integrated_shares(spark):
 
 
 def test_integrated_shares_in_rings_too_large_for_one_task(spark, monkeypatch):
-    monkeypatch.setattr(economic, "MATRIX_STAKES", 2)
+    monkeypatch.setattr(walks, "BLOCK_MEMBERS", 2)
     stakes = {**ring(4, share=0.5), (2, 1): 0.001, (9, 0): 0.4, (3, 8): 1.0}
-    stakes |= {**ring(3, first=10, share=1.0), **ring(2, first=20)}
+    stakes |= {**ring(3, first=10, share=1.0), **ring(2, first=20), **ring(12, 30, 0.01)}
+    stakes |= {(a + 100, b + 100): share for (a, b), share in random_stakes(8, graphs=9).items()}
     found = economic.integrated_shares(stakes_frame(spark, stakes))
     assert_same_rows(found, brute.integrated(stakes))
+    assert found.where("share <= 0").isEmpty()
+
+
+def test_a_ring_of_thousands_matches_its_closed_form(spark):
+    size, share = 2_500, 0.99
+    inside = stakes_frame(spark, ring(size, share=share)).selectExpr("0L AS ring_id", "*")
+    exact = f"pow({share}d, pmod(child_id - party_id, {size}))"
+    errors = f"abs(outbound_walks / {exact} - 1) + abs(all_walks * {1 - share**size} / {exact} - 1)"
+    count, worst = walks.ring_walks(inside).selectExpr("count(1)", f"max({errors})").first()
+    assert count == size**2 and worst < 1e-10
+
+
+def test_a_ring_of_thousands_gives_its_one_cycle(spark):
+    found = rings.simple_cycles(stakes_frame(spark, ring(5_000, share=0.999)))
+    assert_same_rows(found, [(list(range(5_000)), 5_000, 0.999**5_000)])
+
+
+def test_searches_that_wait_at_hubs_still_find_the_fewest_hops(spark, monkeypatch):
+    monkeypatch.setattr(reach, "TILE_ROWS", 1)
+    links = list(random_stakes(12, graphs=10, parties=30))
+    starts = links_frame(spark, links).selectExpr("party_id AS start_id", "party_id AS node_id")
+    found = reach.walk_from(starts, links_frame(spark, links))
+    assert_same_rows(found.where("hops > 0"), brute.reach(links))
 
 
 def test_influence(spark):
@@ -171,3 +196,15 @@ def test_voting_power_in_small_tied_and_widely_held_companies(spark):
             others = weights[:holder] + weights[holder + 1 :]
             expected = brute.swing_probability(weights[holder], others)
             assert found[holder, company] == pytest.approx(expected, abs=0.02)
+
+
+def test_every_holder_is_balloted_among_thousands_of_distinct_weights(spark):
+    """Each of two giants decides half of all motions; others can only if the two disagree."""
+    small = range(1, 5_001)
+    votes = [(n, 1, Decimal(w).scaleb(-6)) for n, w in enumerate([10**8, 10**8, *small])]
+    schema = "party_id bigint, child_id bigint, votes decimal(19,6)"
+    spread = sqrt(2 * sum(weight**2 for weight in small))
+    expected = [0.5, 0.5, *(erf(weight / spread) / 2 for weight in small)]
+    found = sorted(rows_of(swing_probabilities(frame(spark, votes, schema))))
+    assert [row[2] for row in found[:2]] == pytest.approx(expected[:2], abs=0.02)
+    assert [row[2] for row in found[2:]] == pytest.approx(expected[2:], abs=0.004)
