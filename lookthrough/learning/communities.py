@@ -2,41 +2,56 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.networks import final_labels, named_groups
-from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import splittable
+from lookthrough.operators.networks import named_groups
+from lookthrough.operators.stakes import PAIR, linked_parties
+from lookthrough.plans.joins import not_among
 from lookthrough.plans.scratch import materialize, store
-
-MIN_MODULARITY_GAIN = 0.002
+from lookthrough.plans.windows import OrderedGroups
 
 
-def modular_communities(links: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
+def modular_communities(links: DataFrame) -> DataFrame:
     """``(node_id, community_id, community_size)``, direction ignored.
 
     Every party starts alone. In each step, communities join their best larger neighbour where
-    that is sure to raise modularity, and the graph is contracted. Steps go on while they gain
-    ``min_gain``. Communities only ever merge along edges, so each one is connected.
+    that is sure to raise modularity, and the graph is contracted. Steps go on until no merge of
+    two communities would gain. They only ever merge along edges, so each one is connected.
     """
     undirected = links.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
     edges = store(undirected.withColumn("weight", F.lit(1.0)))
     edge_count = edges.rows
-    merges: list[DataFrame] = []
+    merges = [materialize(linked_parties(edges.frame).withColumn("label", F.col("node_id")))]
     while True:
-        wishes = materialize(_wishes(edges.frame, edge_count, seed=len(merges)))
-        moves = store(_safe_moves(wishes, edge_count), gain="coalesce(sum(gain), 0)")
-        merges.append(moves.frame.drop("gain"))
-        if moves.measures["gain"] <= min_gain * edge_count:
-            return named_groups(final_labels(merges), "community")
-        edges = store(_merged(edges.frame, merges[-1].where("node_id <> label")))
+        wishes = store(_wishes(edges.frame, edge_count, seed=len(merges)))
+        if not wishes.rows:
+            return named_groups(_followed(merges), "community")
+        merges.append(materialize(_safe_moves(wishes.frame, edge_count)))
+        previous, edges = edges, store(_merged(edges.frame, merges[-1]))
+        previous.discard()
+
+
+def _followed(merges: list[DataFrame]) -> DataFrame:
+    """Each party's last label. A community moves only once, so the moves form a forest."""
+    moves = store(reduce(DataFrame.union, merges).where("node_id <> label"), moved="count(1)")
+    while moves.measures["moved"]:
+        pointers = moves.frame.select("node_id", "label")
+        jumped = pointers.join(pointers.toDF("label", "later"), "label", "left")
+        moves = store(
+            jumped.selectExpr("node_id", "coalesce(later, label) AS label", "later"),
+            moved="count(later)",
+        )
+    everyone = merges[0].select("node_id").join(moves.frame, "node_id", "left")
+    return materialize(everyone.selectExpr("node_id", "coalesce(label, node_id) AS label"))
 
 
 def _wishes(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     """``(node_id, volume, host_id, gain)``: the larger neighbour that each would best join alone.
 
-    The gain is counted in edges' worth of modularity; without one, the last two are null.
+    The gain is counted in edges' worth of modularity. A community without any has no row.
     """
     ends = edges.union(edges.select("child_id", "party_id", "weight")).toDF(
         "node_id", "host_id", "weight"
@@ -50,27 +65,27 @@ def _wishes(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
     return (
         ends.join(volumes, "node_id")
         .join(volumes.toDF("host_id", "host_volume"), "host_id")
-        .withColumn("gain", F.expr(f"if({gain} > 0 AND ({is_larger}), {gain}, NULL)"))
+        .withColumn("gain", F.expr(gain))
+        .where(f"gain > 0 AND ({is_larger})")
         .groupBy("node_id", "volume")
         .agg(F.expr(f"max_by(host_id, {appeal}) AS host_id"), F.max("gain").alias("gain"))
     )
 
 
 def _safe_moves(wishes: DataFrame, edge_count: int) -> DataFrame:
-    """``(node_id, label, gain)``: where each community goes, and what that gains at least.
+    """``(node_id, label)`` for the communities that move; there is always at least one.
 
-    All moves happen at once. So a community that others want to join stays put, and each gain
-    is reckoned as if all who want the same neighbour got in. This also keeps a custodian from
-    swallowing the many groups in which it holds a little.
+    All moves happen at once. So a community that others want to join stays put, and those who
+    want the same neighbour queue up by gain per volume: each must still gain after all before it
+    got in. This also keeps a custodian from swallowing the many groups in which it holds a little.
     """
-    crowds = splittable(wishes.groupBy("host_id").agg(F.sum("volume").alias("crowd")))
-    sure_gain = f"if(wanted IS NULL, gain - volume * (crowd - volume) / {4 * edge_count}, 0)"
+    free = not_among(wishes, "node_id", wishes.select("host_id"))
+    turn = F.expr("-gain / volume")
+    queues = OrderedGroups(free.withColumn("turn", turn), ["host_id"], ["turn", "node_id"])
     return (
-        wishes.withColumn("host_id", F.coalesce("host_id", "node_id"))
-        .join(crowds.toDF("node_id", "wanted"), "node_id", "left")
-        .join(crowds, "host_id", "left")
-        .withColumn("gain", F.expr(f"greatest({sure_gain}, 0)"))
-        .selectExpr("node_id", "if(gain > 0, host_id, node_id) AS label", "gain")
+        queues.before(queues.rows, "ahead", F.sum, F.col("volume"))
+        .where(f"gain > volume * coalesce(ahead, 0) / {2 * edge_count}")
+        .selectExpr("node_id", "host_id AS label")
     )
 
 

@@ -18,7 +18,7 @@ from lookthrough.queries.control import ULTIMATE_PARENTS_SQL
 from lookthrough.queries.stakes import LINKS_SQL
 from tests import brute
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.graphs import frame, links_frame
+from tests.graphs import frame, links_frame, random_stakes
 
 COMPANIES_SQL = "SELECT party_id FROM parties WHERE party_kind = 'company'"
 
@@ -140,6 +140,15 @@ def test_a_custodian_does_not_fuse_the_groups_it_holds(spark):
     assert [{found[node] for node in group} for group in groups] == [{10}, {20}, {30}, {40}]
 
 
+def test_communities_merge_until_no_merge_gains(spark):
+    links = list(random_stakes(13, graphs=3, parties=60))
+    found = {row[0]: row[1] for row in rows_of(modular_communities(links_frame(spark, links)))}
+    reached = brute.modularity(links, found)
+    for one, other in {(found[a], found[b]) for a, b in links}:
+        merged = {node: one if label == other else label for node, label in found.items()}
+        assert brute.modularity(links, merged) <= reached + 1e-12
+
+
 def test_what_is_unusual_depends_on_the_peers(spark):
     def company(party: int, sector: str, layers: float) -> tuple:
         features = {**dict.fromkeys(STRUCTURE, 0.0), "layers_above": layers}
