@@ -103,9 +103,10 @@ def contributions(
     holdings = keep(holdings.select(*by, *PAIR, "row_count", "relations_value"), INPUT_LABEL).frame
     looped = keep(_looped_parties(holdings, by), "parties").frame
     stakes = keep(_with_roles(holdings, looped, by), "roles")
-    travelling = {"travelling": "count_if(slots > 0)"}
-    newest = keep(_departures(stakes.frame, by), "step-1", **travelling)
-    kept, history, step = Accumulation(newest), Accumulation(newest), 1
+    measures = {"travelling": "count_if(slots > 0)", "gains": "count(row_count)"}
+    newest = keep(_departures(stakes.frame, by), "step-1", **measures)
+    kept, history, raises = (Accumulation(newest) for _ in range(3))
+    step = 1
     while newest.measures["travelling"]:
         if max_steps is not None and step >= max_steps:
             raise StepLimitReached(f"contributions are still travelling after step {step}")
@@ -113,9 +114,11 @@ def contributions(
             needed = _still_needed(history.read(), newest.frame, by)
             history = Accumulation(keep(needed, f"history-{step}"))
         step += 1
-        newest = keep(_next_arrivals(history, newest, by), f"step-{step}", **travelling)
+        newest = keep(_next_arrivals(history, raises, newest, by), f"step-{step}", **measures)
         kept.add(newest)
         history.add(newest)
+        if newest.measures["gains"]:
+            raises.add(newest)
     direct = stakes.frame.selectExpr(
         *by, *PAIR, "party_id AS origin_id", "1 AS arrival_round", "relations_value"
     )
@@ -177,12 +180,21 @@ def _departures(stakes: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def _next_arrivals(history: Accumulation, newest: Stored, by: list[str]) -> DataFrame:
-    """The contributions that the next step keeps."""
-    key, earlier = [*by, "party_id", *CARGO], history.read()
+def _next_arrivals(
+    history: Accumulation, raises: Accumulation, newest: Stored, by: list[str]
+) -> DataFrame:
+    """The contributions that the next step keeps.
+
+    One that adds to a direct stake is a *gain*, and is marked with that stake's ``row_count`` and
+    ``slot``. ``raises`` are the first step, which has the stakes, and the steps that have gains.
+    """
+    key = [*by, "party_id", *CARGO]
     arrivals, rows = newest.frame.where("slots > 0"), newest.measures["travelling"]
-    carriers = _carriers(thinned(earlier, "child_id", arrivals.select("party_id"), rows), by)
-    seen = thinned(earlier, "origin_id", arrivals.select("origin_id"), rows)
+    marked = raises.read().where("row_count IS NOT NULL")
+    carriers = _carriers(thinned(marked, "child_id", arrivals.select("party_id"), rows), by)
+    seen = thinned(history.read(), "origin_id", arrivals.select("origin_id"), rows)
+    stakes = raises.parts[0].frame.where("row_count IS NOT NULL")
+    marks = stakes.selectExpr(*by, *PAIR, "false AS stands_in", "row_count", "slot")
     return (
         _handed_up(arrivals, carriers, by)
         .groupBy(key)
@@ -190,22 +202,18 @@ def _next_arrivals(history: Accumulation, newest: Stored, by: list[str]) -> Data
             F.expr("max(arrival_round) AS arrival_round"),
             F.expr("max(slots) AS slots"),
             F.expr("sum(relations_value) AS relations_value"),
+            F.expr("child_id = origin_id AS stands_in"),
         )
         .join(evenly_keyed(seen.where("arrival_round > 1"), history.rows), key, "left_anti")
+        .join(marks, [*by, *PAIR, "stands_in"], "left")
+        .drop("stands_in")
     )
 
 
-def _carriers(history: DataFrame, by: list[str]) -> DataFrame:
-    """The direct stakes, each raised to all that its holder has gained in its company so far."""
-    return (
-        history.where("child_id <> origin_id")
-        .groupBy(*by, *PAIR, "slots")
-        .agg(
-            F.expr("sum(relations_value) AS relations_value"),
-            F.expr("max(row_count) AS row_count"),
-            F.expr("max(slot) AS slot"),
-        )
-        .where("row_count IS NOT NULL")
+def _carriers(marked: DataFrame, by: list[str]) -> DataFrame:
+    """The direct stakes, each raised by all that its holder has gained in its company so far."""
+    return marked.groupBy(*by, *PAIR, "slots", "row_count", "slot").agg(
+        F.expr("sum(relations_value) AS relations_value")
     )
 
 
@@ -267,9 +275,8 @@ def _is_worth_pruning(history: Accumulation) -> bool:
 
 
 def _still_needed(history: DataFrame, newest: DataFrame, by: list[str]) -> DataFrame:
-    """The raised stakes, and where the cargo that is still travelling has been before."""
+    """Where the cargo that is still travelling has been before."""
     cargo = [*by, *CARGO]
     travelling = splittable(newest.where("slots > 0").select(cargo).distinct())
     seen = history.where("arrival_round > 1").join(travelling, cargo, "left_semi")
-    stakes = _carriers(history, by).withColumn("origin_id", F.col("party_id"))
-    return stakes.unionByName(seen.drop("relations_value"), allowMissingColumns=True)
+    return seen.select(*cargo, "party_id", "arrival_round")
