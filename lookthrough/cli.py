@@ -57,7 +57,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
 
     csv = add_command("csv", "read and write CSV files with a header", "result folder")
     csv.add_argument("-p", "--path", required=True, help="file or folder of direct stakes")
-    csv.add_argument("--quarantine", help="folder for bad lines, which otherwise stop the job")
+    csv.add_argument("--quarantine", help="folder for bad lines (RESULT_FOLDER.quarantine)")
     csv.add_argument("--single-file", action="store_true", help="write the result as one file")
 
     parquet = add_command("parquet", "read and write Parquet files", "result folder")
@@ -87,8 +87,9 @@ def _add_shared_options(parser: argparse.ArgumentParser, parent_flags: list[str]
 
 def _endpoints(options: argparse.Namespace) -> tuple[Endpoint, Endpoint]:
     if options.command == "csv":
+        beside_target = f"{options.target_name.rstrip('/')}.quarantine"
         return (
-            CsvFolder(options.path, quarantine=options.quarantine),
+            CsvFolder(options.path, quarantine=options.quarantine or beside_target),
             CsvFolder(options.target_name, single_file=options.single_file),
         )
     if options.command == "parquet":

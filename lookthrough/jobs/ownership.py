@@ -24,12 +24,15 @@ def run_ownership_job(
     """Save the closure of ``source`` to ``target``, under the source's column names.
 
     A missing column, an unknown save mode or a target that is the source fails the job before
-    the computation starts.
+    the computation starts. Nothing is computed for a target that the save mode leaves alone.
     """
     if save_mode not in SAVE_MODES:
         raise ValueError(f"the save mode must be one of {SAVE_MODES}, not {save_mode!r}")
     if collide(spark, source, target):
         raise ValueError(f"the result would be written into its own source, {source}")
+    if save_mode in ("ignore", "errorifexists") and target.exists(spark):
+        save_result(spark.range(0), target, save_mode, after_save)
+        return
     with discarding_scratch():
         totals = ownership_closure(source.read(spark, columns), *columns, max_steps=max_steps)
         save_result(totals, target, save_mode, after_save)

@@ -24,12 +24,14 @@ def run_resumable_job(
     run_id: str,
     columns: StakeColumns = STANDARD_COLUMNS,
     max_steps: int | None = None,
+    publish: bool = True,
 ) -> bool:
     """Append the closure of ``source`` to ``result_dir`` as the Parquet partition ``run=<run_id>``.
 
     Each step is published below ``progress_dir``, and a later start with the same ``run_id``
     reads the steps that are there instead of computing them; the source is read only once. Steps
-    and result appear whole or not at all. Returns False if the result was already there.
+    and result appear whole or not at all. Without ``publish``, the run stops after its last step.
+    Returns whether this start wrote the result.
     """
     result, partition = Folder(spark, result_dir), f"run={run_id}"
     if result.child(partition).exists():
@@ -46,4 +48,4 @@ def run_resumable_job(
     progress.publish(INPUT_LABEL, take_input)
     holdings = spark.read.parquet(progress.child(INPUT_LABEL).path)
     totals = add_up(contributions(holdings, max_steps=max_steps, keep=keep))
-    return result.publish(partition, totals.toDF(*columns).write.parquet)
+    return publish and result.publish(partition, totals.toDF(*columns).write.parquet)

@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.operators.changes import changes_without_id, merged_stakes
+from lookthrough.operators.changes import (
+    FEED_SCHEMA,
+    HAS_BOTH_IDS,
+    changes_without_id,
+    last_changes,
+)
 from lookthrough.operators.identity import duplicate_persons, merged_holdings
-from lookthrough.operators.stakes import clean_stakes, invalid_reports
+from lookthrough.operators.stakes import PAIR, clean_stakes, invalid_reports, typed_stakes
+from lookthrough.plans.joins import not_among, splittable
+from lookthrough.sources.files import Folder
 from lookthrough.sources.revisions import BatchLog, RevisedTable
 
 
-def clean_with_quarantine(relations: DataFrame, quarantine_dir: str) -> DataFrame:
-    """The clean stakes. The invalid reports are appended to the quarantine, with a reason."""
-    invalid_reports(relations).write.mode("append").parquet(quarantine_dir)
-    return clean_stakes(relations)
+class StakeTable:
+    """The direct stakes below ``path``, into which deliveries of the change feed are merged.
+
+    The table keeps each pair's last change, an ``end`` included. So the order of deliveries does
+    not matter, and merging one again changes nothing.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._rows = RevisedTable(spark, f"{path}/stakes")
+        self.quarantine = BatchLog(spark, f"{path}/quarantine", FEED_SCHEMA)
 
-def merge_feed(stakes: RevisedTable, feed: DataFrame, quarantine: BatchLog) -> None:
-    """Publish the stakes with the whole ``feed`` merged in as their next revision.
+    def initialise(self, relations: DataFrame) -> None:
+        """Store the rows that have both ids as revision 0, unless that exists."""
+        no_changes = last_changes(self.quarantine.read(before=0))
+        reported = typed_stakes(relations).where(HAS_BOTH_IDS)
+        self._rows.replace(0, reported.unionByName(no_changes, allowMissingColumns=True))
 
-    Changes that lack an id go to the quarantine. Until the new revision is complete, readers
-    get the old one.
-    """
-    revision = stakes.latest() + 1
-    quarantine.append(revision, changes_without_id(feed).distinct())
-    stakes.replace(revision, merged_stakes(stakes.read(), feed))
+    def merge(self, feed: DataFrame) -> None:
+        """Publish the next revision; until it is complete, readers get the old one.
+
+        Changes that lack an id go to the quarantine, each of them once.
+        """
+        unknown = changes_without_id(feed).distinct()
+        known = self.quarantine.read().select("change_id")
+        self.quarantine.append(self.quarantine.latest() + 1, not_among(unknown, "change_id", known))
+        stored = self._rows.read()
+        last = last_changes(stored.unionByName(feed.select(stored.columns)))
+        untouched = stored.join(splittable(last.select(PAIR)), PAIR, "left_anti")
+        self._rows.replace(self._rows.latest() + 1, untouched.unionByName(last))
+
+    def read(self) -> DataFrame:
+        return typed_stakes(self._rows.read().where("change_kind IS DISTINCT FROM 'end'"))
+
+
+def clean_with_quarantine(relations: DataFrame, quarantine_dir: str) -> DataFrame:
+    """The clean stakes. Invalid reports are added to the quarantine, unless they are there."""
+    spark, invalid = relations.sparkSession, invalid_reports(relations)
+    if Folder(spark, quarantine_dir).exists():
+        invalid = invalid.exceptAll(spark.read.schema(invalid.schema).parquet(quarantine_dir))
+    invalid.write.mode("append").parquet(quarantine_dir)
+    return clean_stakes(relations)
 
 
 def merge_persons(holdings: DataFrame, parties: DataFrame, mapping_dir: str) -> DataFrame:
-    """The holdings with each person under one id. The id mapping is written to a new folder."""
-    duplicate_persons(parties).write.parquet(mapping_dir)
-    return merged_holdings(holdings, holdings.sparkSession.read.parquet(mapping_dir))
+    """The holdings with each person under one id. Each run adds its id mapping as ``run=N``."""
+    spark = holdings.sparkSession
+    path = Folder(spark, mapping_dir).publish_next("run", duplicate_persons(parties).write.parquet)
+    return merged_holdings(holdings, spark.read.parquet(path))

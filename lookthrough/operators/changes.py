@@ -45,5 +45,5 @@ def merged_stakes(stakes: DataFrame, changes: DataFrame, by: Sequence[str] = ())
     key = [*by, *PAIR]
     last = last_changes(changes, by)
     untouched = stakes.where(HAS_BOTH_IDS).join(splittable(last.select(key)), key, "left_anti")
-    renewed = last.where("change_kind = 'set'").select(*key, "relations_value")
-    return untouched.unionByName(renewed, allowMissingColumns=True)
+    renewed = last.where("change_kind = 'set'")
+    return untouched.unionByName(renewed, allowMissingColumns=True).select(untouched.columns)

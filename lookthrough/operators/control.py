@@ -1,17 +1,15 @@
-"""Control and blocking: what spreads down the graph once shares add up to a threshold."""
+"""Control, which spreads down the graph wherever the votes at hand add up to a majority."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.functions.shares import comparable
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import evenly_keyed, thinned
-from lookthrough.plans.scratch import Accumulation, materialize, store
+from lookthrough.plans.scratch import Accumulation, store
 
 CONTROLLING_VOTES = "0.5"
-BLOCKING_SHARE = 0.5
 VOTE_TYPE = "decimal(19,6)"
 
 
@@ -54,30 +52,3 @@ def pooled_control(votes: DataFrame) -> DataFrame:
     return controlled.join(own.frame.where("tips"), PAIR, "left").selectExpr(
         *PAIR, "controlled_votes", "tips IS NOT NULL AS is_direct"
     )
-
-
-def blocked_parties(stakes: DataFrame, listed: DataFrame) -> DataFrame:
-    """``(party_id, wave, blocked_share)``: the ids in ``listed`` and all that they block.
-
-    A party is blocked once the parties blocked in earlier waves hold at least half of it.
-    """
-    stakes = materialize(stakes)
-
-    def held_by(holders: DataFrame) -> DataFrame:
-        return (
-            stakes.join(holders, "party_id")
-            .groupBy(F.col("child_id").alias("party_id"))
-            .agg(F.expr("max(wave) + 1 AS next_wave"), F.expr("sum(share) AS blocked_share"))
-        )
-
-    wave = store(listed.toDF("party_id").distinct().withColumn("wave", F.lit(0)))
-    waves = Accumulation(wave)
-    while wave.rows:
-        blocked = waves.read()
-        caught = held_by(blocked).where(comparable("blocked_share") >= BLOCKING_SHARE)
-        new = caught.join(blocked, "party_id", "left_anti")
-        wave = waves.add(store(new.selectExpr("party_id", "next_wave AS wave")))
-    blocked = waves.read()
-    return blocked.join(held_by(blocked), "party_id", "left").selectExpr(
-        "party_id", "wave", "coalesce(blocked_share, 0) AS blocked_share"
-    )

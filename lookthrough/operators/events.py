@@ -12,10 +12,11 @@ from lookthrough.functions.times import MICROS_PER_HOUR, period_number, utc_date
 from lookthrough.operators.changes import CHANGE_ORDER
 from lookthrough.operators.screening import in_force
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import splittable, tiled_join
+from lookthrough.plans.joins import matching, splittable, tiled_join
 from lookthrough.plans.windows import OrderedGroups
 
 NOTIFIABLE_SHARES = (0.25, 0.5, 0.75)
+SALE_HOURS = 72
 WINDOW_COUNTS = ["change_count", "end_count", "late_count"]
 
 
@@ -92,8 +93,15 @@ def restructurings(changes: DataFrame, gap_hours: int = 72, min_holders: int = 3
     )
 
 
+def near_in_time(changes: DataFrame, others: DataFrame, hours: int = SALE_HOURS) -> DataFrame:
+    """At least the changes within ``hours`` of one of the ``others`` in the same company."""
+    slot = period_number(F.unix_micros("effective_at"), hours * MICROS_PER_HOUR)
+    wanted = others.select("child_id", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    return matching(changes.withColumn("slot", slot), wanted, ["child_id", "slot"]).drop("slot")
+
+
 def likely_sales(
-    exits: DataFrame, entries: DataFrame, within_hours: int = 72, min_share: float = 0.05
+    exits: DataFrame, entries: DataFrame, within_hours: int = SALE_HOURS, min_share: float = 0.05
 ) -> DataFrame:
     """Pair each ``end`` in ``exits`` with the significant ``set`` rows of others soon after.
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.functions.shares import finite_or_zero
 from lookthrough.operators.changes import CHANGE_ORDER, usable_changes
 from lookthrough.operators.doubling import OPEN_ENDED, ChainRule, all_chains
-from lookthrough.operators.stakes import PAIR, between_parties
+from lookthrough.operators.stakes import PAIR, between_parties, summed_holdings
 from lookthrough.plans.windows import OrderedGroups
 
 # Stands for "still lasting" while periods are compared as microseconds.
@@ -34,16 +34,29 @@ def holding_periods(changes: DataFrame) -> DataFrame:
 
 def link_periods(relations: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
     """When each direct link existed from ``start`` on; ``relations`` holds until a change."""
-    filed = between_parties(usable_changes(changes)).select(
-        *PAIR, *CHANGE_ORDER, F.when(F.col("change_kind") == "set", True).alias("state")
+    return _unbroken(_states(relations, changes, start, F.lit(True))).drop("state")
+
+
+def stake_periods(relations: DataFrame, changes: DataFrame, start: datetime) -> DataFrame:
+    """Like ``link_periods``, with a period for each ``row_count`` and ``relations_value``."""
+    states = _states(relations, changes, start, F.struct("row_count", "relations_value"))
+    return _unbroken(states).select("*", "state.*").drop("state")
+
+
+def _states(relations: DataFrame, changes: DataFrame, start: datetime, state: Column) -> DataFrame:
+    """Each pair's ``state`` at the start and at each later change; null where the stake ends."""
+    filed = between_parties(usable_changes(changes)).withColumns(
+        {
+            "row_count": (F.col("change_kind") == "set").cast("bigint"),
+            "relations_value": finite_or_zero("relations_value"),
+        }
     )
-    reported = between_parties(relations).select(*PAIR, F.lit(True).alias("state"))
-    states = (
-        filed.unionByName(reported, allowMissingColumns=True)
+    last = F.max_by(F.when(F.col("row_count") > 0, state), F.struct(*CHANGE_ORDER))
+    return (
+        filed.unionByName(summed_holdings(relations), allowMissingColumns=True)
         .groupBy(*PAIR, F.greatest("effective_at", F.lit(start)).alias("valid_from"))
-        .agg(F.max_by("state", F.struct(*CHANGE_ORDER)).alias("state"))
+        .agg(last.alias("state"))
     )
-    return _unbroken(states).drop("state")
 
 
 def reach_periods(links: DataFrame) -> DataFrame:
@@ -54,12 +67,18 @@ def reach_periods(links: DataFrame) -> DataFrame:
         outdone="old.since <= new.since AND old.until >= new.until",
         joinable=f"{OPEN_ENDED} AND head.since < tail.until AND tail.since < head.until",
     )
-    spans = links.selectExpr(
-        *PAIR,
-        "unix_micros(valid_from) AS since",
-        f"coalesce(unix_micros(valid_to), {FOREVER}) AS until",
-    )
-    return _joined_up(all_chains(spans, rule, _longest_per_start).drop("hops")).selectExpr(
+    return as_periods(joined_up(all_chains(as_spans(links), rule, _longest_per_start).drop("hops")))
+
+
+def as_spans(periods: DataFrame) -> DataFrame:
+    """Put ``since`` and ``until``, in microseconds and never null, in place of the timestamps."""
+    until = f"coalesce(unix_micros(valid_to), {FOREVER}) AS until"
+    spans = periods.selectExpr("*", "unix_micros(valid_from) AS since", until)
+    return spans.drop("valid_from", "valid_to")
+
+
+def as_periods(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr(
         *PAIR,
         "timestamp_micros(since) AS valid_from",
         f"timestamp_micros(nullif(until, {FOREVER})) AS valid_to",
@@ -80,7 +99,7 @@ def _longest_per_start(spans: DataFrame) -> DataFrame:
     return longest.select(spans.columns)
 
 
-def _joined_up(spans: DataFrame) -> DataFrame:
+def joined_up(spans: DataFrame) -> DataFrame:
     """Merge each pair's spans that overlap or touch. No two of them may start together."""
     timeline = OrderedGroups(spans, PAIR, ["since"])
     covered = timeline.before(timeline.rows, "covered_until", F.max, F.col("until"))

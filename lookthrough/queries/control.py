@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lookthrough.operators.accounts import consolidated_groups
 from lookthrough.operators.chains import widest_bottleneck
 from lookthrough.operators.changes import merged_stakes
-from lookthrough.operators.comparison import new_ultimate_parents, votes_beyond_capital
+from lookthrough.operators.comparison import (
+    new_ultimate_parents,
+    reported_majorities,
+    votes_beyond_capital,
+)
 from lookthrough.operators.control import pooled_control
 from lookthrough.operators.hierarchy import majority_chains
-from lookthrough.operators.stakes import as_holdings, clean_stakes, pair_votes
+from lookthrough.operators.stakes import as_holdings, pair_votes
 from lookthrough.operators.voting_power import swing_probabilities
 from lookthrough.queries.chains import SIMPLE_CHAINS_SQL
 from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL, TOTALS_SQL
 from lookthrough.queries.owners import LATEST_ACCOUNTS_SQL, read_accounts
-from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, CURRENT_REPORTS_SQL, read_stakes
+from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, read_stakes
 from lookthrough.sources.register import read_table, read_tables
 
 VOTING_NAMES = {"party_id": "holder_no", "child_id": "company_no"}
@@ -37,22 +42,12 @@ def ultimate_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return majority_chains(read_stakes(spark, data_dir))
 
 
-CHANGE_OF_CONTROL_SQL = f"""
-WITH merged AS MATERIALIZED ({CURRENT_REPORTS_SQL}),
-before AS MATERIALIZED ({ULTIMATE_PARENTS_SQL}),
-after AS MATERIALIZED (WITH relations AS (FROM merged) FROM ({ULTIMATE_PARENTS_SQL}))
-SELECT child_id, before.ultimate_parent_id AS old_top_id, after.ultimate_parent_id AS new_top_id,
-       CASE WHEN old_top_id IS NULL THEN 'acquired' WHEN new_top_id IS NULL THEN 'released'
-            WHEN before.parent_id <> after.parent_id THEN 'sold' ELSE 'carried' END AS event
-FROM before FULL JOIN after USING (child_id) WHERE old_top_id IS DISTINCT FROM new_top_id
-"""
-
-
 def change_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose ultimate parent the feed changes, even by a filing far above them."""
-    current = merged_stakes(*read_tables(spark, data_dir, "relations", "relation_changes"))
-    after = majority_chains(clean_stakes(current))
-    return new_ultimate_parents(ultimate_parents(spark, data_dir), after)
+    relations, feed = read_tables(spark, data_dir, "relations", "relation_changes")
+    before = relations.withColumn("effective_at", F.lit(None).cast("timestamp"))
+    states = before, merged_stakes(before, feed)
+    return new_ultimate_parents(*(majority_chains(reported_majorities(state)) for state in states))
 
 
 GROUP_CONSOLIDATION_SQL = f"""

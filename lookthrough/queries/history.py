@@ -6,7 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.operators.periods import holding_periods, link_periods, reach_periods
+from lookthrough.operators.periods import (
+    holding_periods,
+    link_periods,
+    reach_periods,
+    stake_periods,
+)
+from lookthrough.operators.timeline import periods_above
 from lookthrough.queries.stakes import FINITE_SHARE_SQL, LINKS_SQL, USABLE_CHANGES_SQL
 from lookthrough.sources.register import read_table, read_tables
 
@@ -68,3 +74,10 @@ def ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each party was a direct or indirect owner of each company."""
     relations, feed = read_tables(spark, data_dir, "relations", "relation_changes")
     return reach_periods(link_periods(relations, feed, FEED_START))
+
+
+def beneficial_owner_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each person owned over a quarter of each company."""
+    relations, feed = read_tables(spark, data_dir, "relations", "relation_changes")
+    stakes = stake_periods(relations, feed, FEED_START)
+    return periods_above(stakes, read_table(spark, data_dir, "parties"))

@@ -14,6 +14,7 @@ from lookthrough.jobs.backfill import backfill_closure
 from lookthrough.jobs.ownership import run_ownership_job
 from lookthrough.jobs.refresh import MaintainedClosure
 from lookthrough.jobs.resumable import run_resumable_job
+from lookthrough.jobs.reviews import release_totals
 from lookthrough.operators.closure import StepLimitReached
 from lookthrough.plans.scratch import scratch_path
 from lookthrough.queries.closure import (
@@ -23,7 +24,7 @@ from lookthrough.queries.closure import (
 )
 from lookthrough.queries.stakes import STAKES_AFTER_CHANGES_SQL, USABLE_CHANGES_SQL
 from lookthrough.sources.endpoints import ParquetFolder
-from lookthrough.sources.register import read_tables, table_path
+from lookthrough.sources.register import read_table, read_tables, table_path
 
 REPORTING_DATES = (date(2024, 7, 1), date(2025, 1, 1), date(2025, 7, 1))
 LAST_DELIVERY_FROM = datetime(2025, 12, 1, tzinfo=UTC)
@@ -79,7 +80,7 @@ def closure_restart_job(
         run_id="drill",
     )
     with suppress(StepLimitReached):
-        start(max_steps=stop_after)
+        start(max_steps=stop_after, publish=False)
     start()
     start()
     return spark.read.parquet(f"{out_dir}/totals").drop("run")
@@ -116,3 +117,9 @@ def closure_snapshot_backfill(
     relations, feed = read_tables(spark, data_dir, "relations", "relation_changes")
     out_dir = out_dir or scratch_path(spark, "snapshots")
     return backfill_closure(relations, feed, REPORTING_DATES, out_dir)
+
+
+def result_release_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release the totals that rest on sound reports, and list the stakes that hold others back."""
+    relations = read_table(spark, data_dir, "relations")
+    return release_totals(relations, out_dir or scratch_path(spark, "releases"))

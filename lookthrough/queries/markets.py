@@ -5,31 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import markets, owners
-from lookthrough.operators.closure import contributions
-from lookthrough.operators.stakes import as_holdings
+from lookthrough.operators.economic import integrated_shares
+from lookthrough.plans.joins import not_among
 from lookthrough.plans.scratch import materialize
-from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL
 from lookthrough.queries.control import ULTIMATE_PARENTS_SQL, ultimate_parents
 from lookthrough.queries.owners import LATEST_ACCOUNTS_SQL, read_accounts
-from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, read_stakes
+from lookthrough.queries.stakes import read_stakes
 from lookthrough.sources.register import read_table
 
-CLEAN_TOP_TOTALS_SQL = f"""
-WITH total AS MATERIALIZED ({DEDUPLICATED_CLOSURE_SQL})
-SELECT party_id, child_id, relations_value AS share FROM total
-WHERE party_id NOT IN (SELECT child_id FROM total)
-"""
-CONCENTRATION_SQL = """
-SELECT child_id, max(share) AS largest, sum(share * share) AS squares FROM ({shares}) GROUP BY 1
-"""
-OWNERSHIP_CONCENTRATION_SQL = f"""
-SELECT child_id, direct.largest AS largest_direct, coalesce(top.largest, 0) AS largest_ultimate,
-       direct.squares AS direct_index, coalesce(top.squares, 0) AS ultimate_index,
-       round(largest_ultimate, 9) > 0.5 AND round(largest_direct, 9) <= 0.5 AS has_hidden_majority
-FROM ({CONCENTRATION_SQL.format(shares=CLEAN_HOLDINGS_SQL)}) direct
-LEFT JOIN ({CONCENTRATION_SQL.format(shares=CLEAN_TOP_TOTALS_SQL)}) top USING (child_id)
-"""
-
 
 def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each company's ownership looks on paper, and how it is when traced up."""
@@ -37,25 +20,6 @@ def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.concentration(stakes, _top_totals(stakes))
 
 
-MARKET_COMMON_OWNERSHIP_SQL = f"""
-WITH rival AS MATERIALIZED (
-  SELECT party_id AS child_id, jurisdiction_code, sector,
-         revenue / sum(revenue) OVER (PARTITION BY jurisdiction_code, sector) AS part
-  FROM parties JOIN ({LATEST_ACCOUNTS_SQL}) USING (party_id)
-  WHERE revenue > 0 AND jurisdiction_code IS NOT NULL AND sector IS NOT NULL),
-stake AS MATERIALIZED (
-  SELECT *, sum(share * share) OVER (PARTITION BY child_id) AS squares
-  FROM ({CLEAN_TOP_TOTALS_SQL}) JOIN rival USING (child_id)),
-overlap AS (
-  SELECT jurisdiction_code, sector, sum(j.part * k.part * j.share * k.share / j.squares) AS added
-  FROM stake j JOIN stake k USING (party_id, jurisdiction_code, sector)
-  WHERE j.child_id <> k.child_id GROUP BY 1, 2)
-SELECT jurisdiction_code, sector, count(*) AS company_count, sum(part * part) AS revenue_index,
-       coalesce(max(added), 0) AS common_owner_index
-FROM rival LEFT JOIN overlap USING (jurisdiction_code, sector) GROUP BY 1, 2
-"""
-
-
 def market_common_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each market is, and how much common owners of rivals add to that."""
     top_totals = _top_totals(materialize(read_stakes(spark, data_dir)))
@@ -85,4 +49,6 @@ def ultimate_investor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_totals(stakes: DataFrame) -> DataFrame:
-    return owners.top_holder_totals(contributions(as_holdings(stakes)), stakes.select("child_id"))
+    """The shares of the holders whom nobody holds, summed over routes of every length."""
+    shares = integrated_shares(stakes).withColumnRenamed("share", "relations_value")
+    return not_among(shares, "party_id", stakes.select("child_id"))

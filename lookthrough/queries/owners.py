@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import overlap, owners
 from lookthrough.operators.accounts import latest_accounts, portfolio_revenue
+from lookthrough.operators.cascades import knock_on_failures
+from lookthrough.operators.closure import contributions
+from lookthrough.operators.reliance import decisive_sales
+from lookthrough.plans.joins import among
 from lookthrough.queries.closure import (
     OWNERSHIP_CLOSURE_SQL,
     ownership_by_origin,
@@ -15,6 +19,7 @@ from lookthrough.queries.stakes import (
     CLEAN_HOLDINGS_SQL,
     DIRECT_HOLDINGS_SQL,
     LINKS_SQL,
+    direct_holdings,
     read_held,
     read_links,
     read_stakes,
@@ -36,7 +41,24 @@ WHERE party_kind = 'person' AND round(total.relations_value, 9) > 0.25
 def beneficial_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The persons who own over a quarter of a company, flagged if no direct stake reveals it."""
     parties = read_table(spark, data_dir, "parties")
-    return owners.persons_above(ownership_by_origin(spark, data_dir), parties)
+    return owners.persons_above(contributions(_below_persons(spark, data_dir)), parties)
+
+
+def stake_sale_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each beneficial owner, the stakes anywhere below whose sale alone ends that status."""
+    return decisive_sales(_below_persons(spark, data_dir), read_table(spark, data_dir, "parties"))
+
+
+def failure_contagion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stress test: the direct and indirect holders that each company's failure brings down."""
+    return knock_on_failures(read_stakes(spark, data_dir), read_accounts(spark, data_dir))
+
+
+def _below_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdings, less those of top holders that are no persons and so carry nothing to one."""
+    persons = read_table(spark, data_dir, "parties").where("party_kind = 'person'")
+    holders = persons.select("party_id").union(read_held(spark, data_dir))
+    return among(direct_holdings(spark, data_dir), "party_id", holders)
 
 
 TOTALS_WITH_TOP_FLAG_SQL = f"""

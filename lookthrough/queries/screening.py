@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import screening
-from lookthrough.operators.control import blocked_parties
+from lookthrough.operators.cascades import blocked_parties
 from lookthrough.operators.owners import located_parties
 from lookthrough.queries.closure import OWNERSHIP_CLOSURE_SQL
 from lookthrough.queries.owners import LOCATED_PARTIES_SQL

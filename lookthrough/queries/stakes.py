@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lookthrough.functions.csv_lines import parse_stake_lines
-from lookthrough.jobs.stakes import clean_with_quarantine, merge_feed
+from lookthrough.jobs.stakes import StakeTable, clean_with_quarantine
 from lookthrough.operators import quality
-from lookthrough.operators.changes import FEED_SCHEMA, HAS_BOTH_IDS
 from lookthrough.operators.stakes import (
     STANDARD_COLUMNS,
     between_parties,
     clean_stakes,
     distinct_links,
     summed_holdings,
-    typed_stakes,
 )
 from lookthrough.plans.scratch import scratch_path
 from lookthrough.sources.register import read_table, read_tables
-from lookthrough.sources.revisions import BatchLog, RevisedTable
 
 LINKS_SQL = "SELECT DISTINCT party_id, child_id FROM relations WHERE party_id <> child_id"
 FINITE_SHARE_SQL = "CASE WHEN isfinite(relations_value) THEN relations_value ELSE 0 END"
@@ -184,7 +181,7 @@ def relation_changes_merge(
     """Store the direct stakes below ``out_dir``, merge the change feed in, and read them back."""
     out_dir = out_dir or scratch_path(spark, "merge")
     relations, feed = read_tables(spark, data_dir, "relations", "relation_changes")
-    stakes = RevisedTable(spark, f"{out_dir}/stakes")
-    stakes.replace(0, typed_stakes(relations).where(HAS_BOTH_IDS))
-    merge_feed(stakes, feed, BatchLog(spark, f"{out_dir}/quarantine", FEED_SCHEMA))
+    stakes = StakeTable(spark, out_dir)
+    stakes.initialise(relations)
+    stakes.merge(feed)
     return stakes.read()

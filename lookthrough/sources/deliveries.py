@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lookthrough.functions.csv_lines import field_text, parse_stake_lines, split_fields
 from lookthrough.plans.scratch import materialize
+from lookthrough.sources.files import Folder
 
 
 class BadDelivery(ValueError):
     """A delivered file cannot be used as it is."""
 
 
+class HiddenDelivery(UserWarning):
+    """A delivered file has a name that makes Spark pass over it."""
+
+
+def warn_of_hidden_files(spark: SparkSession, path: str) -> None:
+    """Such names usually mark an upload in progress, so they do not stop the job."""
+    if names := Folder(spark, path).hidden_files():
+        message = f"{path} has files that are not read while their names start with _ or a dot"
+        warnings.warn(f"{message}: {', '.join(names)}", HiddenDelivery, stacklevel=2)
+
+
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file or folder, in batch or as a stream. Large files are split as usual."""
     return reader.text(path, lineSep="\n").select(

@@ -15,6 +15,7 @@ from lookthrough.sources.deliveries import (
     in_file_order,
     rejected,
     text_lines,
+    warn_of_hidden_files,
 )
 from lookthrough.sources.files import Folder
 
@@ -36,6 +37,7 @@ class CsvFolder:
     single_file: bool = False
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        warn_of_hidden_files(spark, self.path)
         lines = in_file_order(text_lines(spark.read, self.path))
         checked = checked_lines(lines, columns, self.layout)
         if self.quarantine:
@@ -49,6 +51,9 @@ class CsvFolder:
         files = rows.repartition(1) if self.single_file else rows
         files.write.csv(self.path, mode=save_mode, header=True)
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
 
 @dataclass(frozen=True)
 class ParquetFolder:
@@ -62,6 +67,9 @@ class ParquetFolder:
     def write(self, rows: DataFrame, save_mode: str) -> None:
         rows.write.parquet(self.path, mode=save_mode)
 
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -82,11 +90,14 @@ class CatalogTable:
     def write(self, rows: DataFrame, save_mode: str) -> None:
         """Create the table if it is absent; an existing one keeps its format and column order."""
         spark = rows.sparkSession
-        if save_mode == "append" and spark.catalog.tableExists(self.name):
+        if save_mode == "append" and self.exists(spark):
             rows.select(*map(quoted, spark.table(self.name).columns)).write.insertInto(self.name)
         else:
             rows.write.saveAsTable(self.name, mode=save_mode)
 
+    def exists(self, spark: SparkSession) -> bool:
+        return spark.catalog.tableExists(self.name)
+
 
 Endpoint = CsvFolder | ParquetFolder | CatalogTable
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self) -> list[str]:
+        """The files with content that ``names`` skips, apart from checksums."""
+        if not self.exists():
+            return []
+        pattern = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, "[_.]*")
+        found = (s for s in self._fs.globStatus(pattern) or () if s.isFile() and s.getLen())
+        names = (status.getPath().getName() for status in found)
+        return sorted(name for name in names if not name.endswith(".crc"))
+
     def overlaps(self, other: Folder) -> bool:
         """Whether the two are the same folder, or one lies inside the other."""
         mine, theirs = (f"{f._fs.makeQualified(f._path).toString()}/" for f in (self, other))
@@ -64,3 +74,8 @@ class Folder:
         if target.exists() or not self._fs.rename(staging._path, target._path):
             raise OSError(f"could not publish {target.path}; is another run writing to it?")
         return True
+
+    def publish_next(self, label: str, write: Callable[[str], object]) -> str:
+        """Publish the first of ``label=1``, ``label=2``, ... that is free, and return its path."""
+        names = (f"{label}={number}" for number in count(1))
+        return self.child(next(name for name in names if self.publish(name, write))).path

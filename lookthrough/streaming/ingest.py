@@ -12,6 +12,7 @@ from lookthrough.sources.deliveries import (
     in_file_order,
     rejected,
     text_lines,
+    warn_of_hidden_files,
 )
 from lookthrough.sources.revisions import BatchLog
 from lookthrough.streaming.feed import StreamJob
@@ -36,6 +37,7 @@ def ingest_job(
         quarantine.append(batch_id, rejected(checked))
 
     def per_file() -> DataFrame:
+        warn_of_hidden_files(spark, landing_dir)
         lines = stakes.read().unionByName(quarantine.read(), allowMissingColumns=True)
         return lines.groupBy("file_name").agg(
             F.count("relations_value").alias("accepted_count"),
@@ -43,6 +45,7 @@ def ingest_job(
             F.expr("coalesce(sum(relations_value), 0) AS share_sum"),
         )
 
+    warn_of_hidden_files(spark, landing_dir)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -11,6 +11,7 @@ from lookthrough.operators.changes import FEED_SCHEMA, usable_changes
 from lookthrough.operators.events import (
     WINDOW_COUNTS,
     likely_sales,
+    near_in_time,
     restructurings,
     threshold_crossings,
     watchlist_hits,
@@ -18,11 +19,12 @@ from lookthrough.operators.events import (
 )
 from lookthrough.operators.screening import watched_parties
 from lookthrough.operators.stakes import PAIR, between_parties, summed_holdings
-from lookthrough.plans.joins import among, matching
+from lookthrough.plans.joins import among, looked_up, matching
 from lookthrough.plans.scratch import materialize
-from lookthrough.sources.revisions import BatchLog, RevisedTable
+from lookthrough.sources.revisions import BatchLog, RevisedTable, SortedLog
 from lookthrough.streaming.feed import StreamJob
 
+LOG_ORDER = ["child_id", "effective_at"]
 TRANSFER_SCHEMA = (
     "end_change_id bigint, set_change_id bigint, child_id bigint, "
     "seller_id bigint, buyer_id bigint, relations_value double"
@@ -34,12 +36,13 @@ HIT_SCHEMA = (
 
 def threshold_alert_job(feed: DataFrame, relations: DataFrame, path: str) -> StreamJob:
     """Keep the threshold alerts. A late change corrects or withdraws those that follow it."""
-    opening = materialize(summed_holdings(relations))
+    opening = materialize(summed_holdings(relations).orderBy("child_id", "party_id"))
 
     def alerts(history: DataFrame, new: DataFrame) -> DataFrame:
-        return threshold_crossings(history, matching(opening, new, PAIR))
+        return threshold_crossings(history, matching(_of_companies(opening, new), new, PAIR))
 
-    return _regrouping_job(between_parties(feed), path, alerts, group=PAIR, key=["change_id"])
+    key = ["child_id", "change_id"]
+    return _regrouping_job(between_parties(feed), path, alerts, group=PAIR, key=key)
 
 
 def restructuring_job(feed: DataFrame, path: str) -> StreamJob:
@@ -69,12 +72,12 @@ def filing_window_job(feed: DataFrame, parties: DataFrame, path: str) -> StreamJ
 
 def transfer_job(feed: DataFrame, path: str) -> StreamJob:
     """Append each likely sale once, in the batch that brings the later of its two filings."""
-    log = BatchLog(feed.sparkSession, f"{path}/changes", FEED_SCHEMA)
+    log = SortedLog(feed.sparkSession, f"{path}/changes", FEED_SCHEMA, LOG_ORDER)
     sales = BatchLog(feed.sparkSession, f"{path}/transfers", TRANSFER_SCHEMA)
 
     def match(changes: DataFrame, batch_id: int) -> None:
         new = log.append(batch_id, changes)
-        old = materialize(matching(log.read(before=batch_id), new, ["child_id"]))
+        old = materialize(near_in_time(_of_companies(log.read(before=batch_id), new), new))
         sales.append(batch_id, likely_sales(new, old.union(new)).union(likely_sales(old, new)))
 
     return StreamJob(_first_deliveries(feed), path, match, sales.read)
@@ -98,6 +101,10 @@ def _first_deliveries(feed: DataFrame) -> DataFrame:
     return usable_changes(feed).dropDuplicates(["change_id"])
 
 
+def _of_companies(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return looked_up(stored, "child_id", batch.select("child_id"))
+
+
 def _regrouping_job(
     feed: DataFrame,
     path: str,
@@ -110,15 +117,18 @@ def _regrouping_job(
     ``compute`` gets the whole history of these groups, and the batch. A history lies in the log
     rather than in one state entry, so it can be of any size.
     """
-    log = BatchLog(feed.sparkSession, f"{path}/changes", FEED_SCHEMA)
-    table = RevisedTable(feed.sparkSession, f"{path}/result", key)
+    log = SortedLog(feed.sparkSession, f"{path}/changes", FEED_SCHEMA, LOG_ORDER)
+    table = RevisedTable(feed.sparkSession, f"{path}/result", key, is_sorted=True)
 
     def revise(changes: DataFrame, batch_id: int) -> None:
         new = log.append(batch_id, changes)
         if batch_id == 0:
             table.replace(0, compute(new, new))
         else:
-            stale = matching(table.read(batch_id - 1), new, group)
-            table.reconcile(batch_id, stale, compute(matching(log.read(), new, group), new))
+            stale, history = (
+                matching(_of_companies(stored, new), new, group)
+                for stored in (table.read(batch_id - 1), log.read(before=batch_id + 1))
+            )
+            table.reconcile(batch_id, stale, compute(history, new))
 
     return StreamJob(_first_deliveries(feed), path, revise, table.read)

@@ -26,10 +26,14 @@ from lookthrough.jobs.backfill import backfill_closure
 from lookthrough.jobs.ownership import save_result
 from lookthrough.jobs.refresh import MaintainedClosure
 from lookthrough.jobs.resumable import run_resumable_job
+from lookthrough.jobs.reviews import release_totals, report_discrepancies
+from lookthrough.jobs.stakes import StakeTable, merge_persons
 from lookthrough.operators.changes import FEED_SCHEMA
-from lookthrough.operators.stakes import STANDARD_COLUMNS
+from lookthrough.operators.stakes import STANDARD_COLUMNS, summed_holdings
 from lookthrough.queries.closure import merged_party_closure
 from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, clean_holdings, relation_changes_merge
+from lookthrough.sources.deliveries import HiddenDelivery
+from lookthrough.sources.register import read_table
 from lookthrough.sources.revisions import RevisedTable
 from tests import brute
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -207,8 +211,10 @@ def test_a_backfill_replaces_only_the_dates_that_are_run_again(spark, tmp_path):
 
 
 def test_cleaning_quarantines_invalid_reports_with_a_reason(spark, odd_dir, tmp_path):
-    clean_holdings(spark, odd_dir, str(tmp_path))
+    for _ in range(2):
+        clean_holdings(spark, odd_dir, str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine").where("party_id = -1")
+    assert quarantine.count() == 6
     assert dict(rows_of(quarantine.select("child_id", "reason"))) == {
         None: "null_id",
         **dict.fromkeys([-3, -4, -5], "out_of_range"),
@@ -225,5 +231,70 @@ def test_merging_the_feed_quarantines_changes_without_an_id(spark, odd_dir, tmp_
 
 def test_merging_persons_writes_which_ids_survive(spark, odd_dir, tmp_path):
     merged_party_closure(spark, odd_dir, str(tmp_path))
+    holdings = summed_holdings(relations_frame(spark, STAKES))
+    merge_persons(holdings, read_table(spark, odd_dir, "parties"), f"{tmp_path}/merged_ids")
     mapping = spark.read.parquet(f"{tmp_path}/merged_ids")
-    assert rows_of(mapping.where("merged_id < 0")) == [(-20, -21)]
+    assert_same_rows(mapping.where("merged_id < 0"), [(-20, -21, 1), (-20, -21, 2)])
+
+
+def test_deliveries_may_repeat_and_come_in_any_order(spark, tmp_path):
+    table = StakeTable(spark, str(tmp_path))
+    table.initialise(relations_frame(spark, STAKES * 2))
+    newer = [change(2, 1, 2, None, 9, "end"), change(3, None, 2, 0.1, 0)]
+    for delivery in (newer, newer, [change(1, 1, 2, 0.9, 0), change(4, 5, 6, None, 0)]):
+        table.merge(frame(spark, delivery, FEED_SCHEMA))
+    assert_same_rows(table.read(), [STAKES[1], STAKES[1], (5, 6, None)])
+    assert rows_of(table.quarantine.read().select("change_id")) == [(3,)]
+
+
+def test_a_shallow_run_can_be_stopped_before_it_publishes(spark, tmp_path):
+    source = stored(spark, ParquetFolder(f"{tmp_path}/stakes"), STAKES)
+    result, progress = tmp_path / "totals", tmp_path / "progress"
+    start = partial(run_resumable_job, spark, source, str(result), str(progress), "first")
+    assert not start(max_steps=3, publish=False) and not result.exists()
+    finished = file_times(progress)
+    assert start() and file_times(progress) == finished
+    assert_same_rows(spark.read.parquet(str(result)).drop("run"), TOTALS)
+
+
+def test_the_source_is_not_read_for_a_target_that_stays_as_it_is(spark, endpoint):
+    target = stored(spark, endpoint("totals"), STAKES)
+    run_ownership_job(spark, endpoint("absent"), target, save_mode="ignore")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        run_ownership_job(spark, endpoint("absent"), target, save_mode="errorifexists")
+    assert_same_rows(target.read(spark, STANDARD_COLUMNS), STAKES)
+
+
+def test_the_bare_csv_command_sets_ragged_lines_aside_and_names_hidden_files(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # The last two lines are corrupt on purpose.
+    lines = [",".join(STANDARD_COLUMNS), "1,2,0.5", "1,2", "1,2,3,4"]
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    with pytest.warns(HiddenDelivery, match="_b.csv"):
+        cli.main(["csv", "-p", f"{tmp_path}/in", "-tgt", f"{tmp_path}/out/"], spark)
+    assert_same_rows(CsvFolder(f"{tmp_path}/out").read(spark, STANDARD_COLUMNS), [(1, 2, 0.5)])
+    rejected = [("a.csv", "field_count", line) for line in ("1,2", "1,2,3,4")]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out.quarantine"), rejected)
+
+
+def test_a_release_holds_back_each_unsound_total_once(spark, tmp_path):
+    stakes = [(1, 2, 0.5), (2, 3, 0.1), (2, 3, 0.1), (3, 4, 2.0)]
+    stakes += [(5, 6, 1.0), (6, 7, 0.6), (5, 7, 0.6)]
+    repairs = release_totals(relations_frame(spark, stakes), str(tmp_path))
+    assert_same_rows(repairs, [(2, 3, 4, 0), (3, 4, 3, 1)])
+    released, held_back = (
+        spark.read.parquet(f"{tmp_path}/release=1/{name}") for name in ("totals", "quarantine")
+    )
+    assert_same_rows(released, [(1, 2, 0.5), (5, 6, 1.0), (6, 7, 0.6)])
+    reasons = dict.fromkeys([(1, 3), (1, 4), (2, 3), (2, 4)], "doubtful_stake")
+    reasons |= dict.fromkeys([(3, 4), (5, 7)], "impossible")
+    assert_same_rows(held_back.drop("relations_value"), reasons)
+
+
+def test_discrepancies_are_reported_for_declared_companies_only(spark, tmp_path):
+    declared = relations_frame(spark, [(1, 7, 0.3), (2, 7, 0.25), (3, 7, 0.4), (4, 7, 0.9)])
+    recorded = relations_frame(spark, [(2, 7, 0.3), (3, 7, 0.5), (1, 8, 1.0)])
+    persons = frame(spark, dict.fromkeys([1, 2, 3], "person"), "party_id bigint, party_kind string")
+    found = report_discrepancies(declared, recorded, persons, str(tmp_path))
+    assert_same_rows(found, [(7, 1, "unconfirmed", 0.3, None), (7, 2, "undeclared", 0.25, 0.3)])
