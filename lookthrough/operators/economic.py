@@ -8,14 +8,14 @@ cycles, in which routes of equal length are added up instead of being listed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.doubling import ChainRule, all_chains
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
 from lookthrough.operators.stakes import PAIR
 from lookthrough.operators.walks import ring_walks
-from lookthrough.plans.joins import not_among, tiled_join
+from lookthrough.plans.joins import among, not_among, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
 
@@ -31,24 +31,51 @@ def simple_path_shares(stakes: DataFrame) -> DataFrame:
         .agg(F.sum("share").alias("share"), F.count("*").alias("chain_count"))
     )
     counted = stakes.withColumn("chain_count", F.lit(1).cast("bigint"))
-    crossings = _crossings(counted, members, inside)
-    return _sum_over_routes(inside, crossings).withColumnRenamed("share", "total_share")
+    onward = _over_routes(_crossings(counted, members, inside))
+    return _from_all_holders(inside, onward).withColumnRenamed("share", "total_share")
 
 
-def integrated_shares(stakes: DataFrame, floor: float = 0.0) -> DataFrame:
+def integrated_shares(stakes: DataFrame) -> DataFrame:
     """``(party_id, child_id, share)`` over all walks that never return to the holder.
 
-    The stakes in one company must add up to at most 1. With a ``floor``, only shares that reach
-    it are returned, and top holders that cannot reach it are left out before routes are summed.
+    The stakes in one company must add up to at most 1.
+    """
+    stretches, crossings = _walks_and_crossings(materialize(stakes))
+    return _from_all_holders(stretches, _over_routes(crossings))
+
+
+def material_shares(stakes: DataFrame, floor: float, tolerance: float) -> DataFrame:
+    """All ``integrated_shares`` from ``floor`` on, each too low by less than ``tolerance``.
+
+    Most negligible pairs belong to holders whom nobody holds, and no other share runs through
+    these. Each divides the tolerance evenly among its crossings, and a crossing skips the companies
+    to which all of its routes together add less than its part. However many small chains make up a
+    share, it therefore loses less than the tolerance. The shares of all other holders are exact.
     """
     stakes = materialize(stakes)
+    stretches, crossings = _walks_and_crossings(stakes)
+    crossings, held = materialize(crossings), stakes.select("child_id")
+    onward = _over_routes(among(crossings, "party_id", held))
+    top = materialize(not_among(crossings, "party_id", held))
+
+    below = onward.selectExpr("party_id AS via_id", "child_id", "share AS part")
+    largest = below.groupBy("via_id").agg(F.max("part").alias("largest"))
+    entering = top.toDF("party_id", "via_id", "share").join(splittable(largest), "via_id")
+    allowances = entering.groupBy("party_id").agg((tolerance / F.count("*")).alias("allowance"))
+    worthwhile = materialize(
+        entering.join(splittable(allowances), "party_id").where("share * largest >= allowance")
+    )
+    indirect = tiled_join(worthwhile, below, ["via_id"]).where("share * part >= allowance")
+    of_top = top.union(indirect.selectExpr(*PAIR, "share * part")).groupBy(PAIR).sum("share")
+    shares = _from_all_holders(stretches, onward).union(of_top)
+    return shares.where(F.col("share") >= floor - tolerance)
+
+
+def _walks_and_crossings(stakes: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = ring_members(stakes)
     solved = ring_walks(materialize(stakes_inside(stakes, members)))
     crossings = _crossings(stakes, members, solved.selectExpr(*PAIR, "all_walks AS share"))
-    if floor:
-        crossings = _without_minor_holders(materialize(crossings), members, floor)
-    shares = _sum_over_routes(solved.selectExpr(*PAIR, "outbound_walks AS share"), crossings)
-    return shares.where(F.col("share") >= floor) if floor else shares
+    return solved.selectExpr(*PAIR, "outbound_walks AS share"), crossings
 
 
 def _crossings(stakes: DataFrame, members: DataFrame, inside: DataFrame) -> DataFrame:
@@ -66,38 +93,36 @@ def _crossings(stakes: DataFrame, members: DataFrame, inside: DataFrame) -> Data
     return not_among(between, "child_id", members.select("node_id")).union(entering)
 
 
-def _sum_over_routes(first_stretch: DataFrame, crossings: DataFrame) -> DataFrame:
-    """Sum over routes of crossings. Those of a ring's member begin with a stretch in that ring.
+def _over_routes(crossings: DataFrame) -> DataFrame:
+    return materialize(all_chains(crossings, _summing(crossings), _of_all_lengths))
 
-    ``first_stretch`` includes the empty one, from each member to itself.
-    """
-    measures = _measures(crossings)
-    sums = [F.sum(name).alias(name) for name in measures]
-    rule = ChainRule(
-        carry={name: f"head.{name} * tail.{name}" for name in measures},
-        merge=lambda routes: routes.groupBy(*PAIR, "hops").agg(*sums),
-    )
 
-    def of_all_lengths(routes: DataFrame) -> DataFrame:
-        return routes.groupBy(PAIR).agg(F.max("hops").alias("hops"), *sums)
+def _from_all_holders(first_stretch: DataFrame, onward: DataFrame) -> DataFrame:
+    """The routes ``onward``, where those of a ring's member begin with a stretch in that ring.
 
-    onward = materialize(all_chains(crossings, rule, of_all_lengths))
+    ``first_stretch`` includes the empty one, from each member to itself.
+    """
+    rule = _summing(onward)
     in_ring = rule.single(first_stretch)
     from_rings = in_ring.where("party_id <> child_id").union(rule.joined(in_ring, onward))
     from_outside = not_among(onward, "party_id", first_stretch.select("party_id"))
-    return from_outside.union(of_all_lengths(from_rings)).drop("hops")
+    return from_outside.union(_of_all_lengths(from_rings)).drop("hops")
 
 
-def _measures(routes: DataFrame) -> list[str]:
-    return [name for name in routes.columns if name not in PAIR]
+def _summing(routes: DataFrame) -> ChainRule:
+    return ChainRule(
+        carry={name: f"head.{name} * tail.{name}" for name in _measures(routes)},
+        merge=lambda longer: longer.groupBy(*PAIR, "hops").agg(*_sums(routes)),
+    )
 
 
-def _without_minor_holders(crossings: DataFrame, members: DataFrame, floor: float) -> DataFrame:
-    """Drop the holders whom nobody holds and whose crossings together stay below ``floor``.
+def _of_all_lengths(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(PAIR).agg(F.max("hops").alias("hops"), *_sums(routes))
 
-    None of their shares can exceed that sum, and no other holder's share runs through them.
-    """
-    sums = crossings.groupBy("party_id").agg(F.sum("share").alias("most"))
-    minor = sums.where(F.col("most") < floor).select("party_id")
-    held = crossings.select("child_id").union(members.select("node_id"))
-    return not_among(crossings, "party_id", not_among(minor, "party_id", held))
+
+def _sums(routes: DataFrame) -> list[Column]:
+    return [F.sum(name).alias(name) for name in _measures(routes)]
+
+
+def _measures(routes: DataFrame) -> list[str]:
+    return [name for name in routes.columns if name not in (*PAIR, "hops")]

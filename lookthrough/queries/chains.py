@@ -10,8 +10,8 @@ from lookthrough.operators.influence import influence_scores
 from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL, deduplicated_closure
 from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, LINKS_SQL, read_links, read_stakes
 
-# Just under the 5% that counts as material, so that rounding cannot lose a share of exactly 5%.
-MATERIAL_SHARE = 0.0499
+MATERIAL_SHARE = 0.05
+MATERIAL_TOLERANCE = 0.009
 
 SIMPLE_CHAINS_SQL = """
 WITH RECURSIVE stake(party_id, child_id, share) AS MATERIALIZED ({stakes}),
@@ -89,8 +89,9 @@ def integrated_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_material_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The integrated shares of 5% or more, without the work for holders too small to matter."""
-    shares = economic.integrated_shares(read_stakes(spark, data_dir), floor=MATERIAL_SHARE)
+    """The integrated shares of 5% or more, to within a point, without most negligible pairs."""
+    stakes = read_stakes(spark, data_dir)
+    shares = economic.material_shares(stakes, MATERIAL_SHARE, MATERIAL_TOLERANCE)
     return shares.withColumnRenamed("share", "share_estimate")
 
 

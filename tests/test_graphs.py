@@ -121,6 +121,13 @@ def test_integrated_shares_in_rings_too_large_for_one_task(spark, monkeypatch):
     assert found.where("share <= 0").isEmpty()
 
 
+def test_material_shares_keep_many_small_chains_and_skip_negligible_pairs(spark):
+    stakes = {(0, n): 0.1 for n in range(10, 510)} | {(n, 1): 0.0015 for n in range(10, 510)}
+    stakes |= {(2, 3): 0.2} | {(3, n): 0.04 for n in range(1_000, 1_500)} | {(3, 4): 0.5}
+    built = economic.material_shares(stakes_frame(spark, stakes), floor=0, tolerance=0.009)
+    assert_same_rows(built, stakes | {(0, 1): 0.075, (2, 4): 0.1})
+
+
 def test_a_ring_of_thousands_matches_its_closed_form(spark):
     size, share = 2_500, 0.99
     inside = stakes_frame(spark, ring(size, share=share)).selectExpr("0L AS ring_id", "*")
