@@ -8,7 +8,7 @@ counts whom it meets twice. The size that divides the two is chosen by their est
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lookthrough.llm.batches import annotate, lists, per_group, slices, summarise
+from lookthrough.llm.batches import annotate, lists, slices, summarise
 from lookthrough.llm.columns import text_of
 from lookthrough.llm.components import with_components
 from lookthrough.llm.hashing import SPACE, Words, code_points, counted, runs
+from lookthrough.llm.packing import PACK_FIELDS, Ranges
 from lookthrough.llm.set_join import (
     exact_threshold,
     meetings,
@@ -184,21 +185,18 @@ def _contenders(docs: DataFrame, members: Stored, threshold: Fraction, width: in
     shingle of the corpus, so it moves them packed, 4 to 16 bytes each, to ranges of bounded
     size, and their counts back likewise. A count can only be too high, which loses no link.
     """
-    ranges = max(shuffle_partitions(docs), members.measures["shingles"] // SHINGLES_PER_RANGE + 1)
-    packs = summarise(
-        docs,
-        F.col("text"),
-        lambda texts: _packed(shingle_sets(texts, width), ranges),
-        "range_no long, tags binary, owners binary, lengths binary",
-        PACKING_SLICE,
-    )
-    replies = per_group(
-        packs,
-        "range_no",
-        lambda own: _shared_counts(own, ranges),
-        "range_no long, owners binary, counts binary",
-    )
-    shared = per_group(replies, "range_no", _summed, "owner long, shared long")
+    count = max(shuffle_partitions(docs), members.measures["shingles"] // SHINGLES_PER_RANGE + 1)
+    by_shingle, by_owner = Ranges(count, np.int32), Ranges(count)
+
+    def posted(texts: pa.Array) -> Sequence:
+        return by_shingle.pack(*_postings(shingle_sets(texts, width)))
+
+    def replied(tags: np.ndarray, owners: np.ndarray) -> Sequence:
+        return by_owner.pack(*_shared_counts(tags, owners))
+
+    packs = summarise(docs, F.col("text"), posted, PACK_FIELDS, PACKING_SLICE)
+    replies = by_shingle.gather(packs, replied, PACK_FIELDS)
+    shared = by_owner.gather(replies, _summed, "owner long, shared long")
     originals = members.frame.groupBy("owner", "digest", "n_shingles").agg(F.min("id").alias("id"))
     enough = f"shared * {threshold.denominator} >= n_shingles * {threshold.numerator}"
     return store(originals.join(shared, "owner").where(enough).select("id"))
@@ -209,11 +207,11 @@ def _keys(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(own) | 1 for own in sets], np.uint64).view(np.int64)
 
 
-def _packed(sets: list[np.ndarray], ranges: int) -> Sequence:
-    """Per range of hashes: 32 bits of each shingle as its tag, and the runs of their owners.
+def _postings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of some sets with their owners. The lower half of a shingle is its *tag*.
 
-    A shingle with several owners among these sets goes to its range only once, from ``SEVERAL``,
-    and its owners post ``KNOWN_SHARED`` instead. So no range grows with a hot shingle.
+    A shingle with several owners among these sets is posted only once, by ``SEVERAL``, and each
+    owner posts the tag ``KNOWN_SHARED`` to some other range instead. So a hot shingle is spread.
     """
     keys, first = np.unique(_keys(sets), return_index=True)
     shingles = np.concatenate([sets[number] for number in first])
@@ -221,44 +219,20 @@ def _packed(sets: list[np.ndarray], ranges: int) -> Sequence:
     order = np.argsort(shingles)
     starts, counts = runs(shingles[order])
     repeated, known = shingles[order[starts[counts > 1]]], order[np.repeat(counts > 1, counts)]
-    shingles[known] = owners[known] >> 32 << 32 | KNOWN_SHARED
-    shingles, owners = np.r_[shingles, repeated], np.r_[owners, np.full_like(repeated, SEVERAL)]
+    shingles[known] = (shingles[known] ^ owners[known]) >> 32 << 32 | KNOWN_SHARED
+    return np.r_[shingles, repeated], np.r_[owners, np.full_like(repeated, SEVERAL)]
 
-    rows = []
-    for range_no, own in _by_range(shingles, ranges):
-        changes, lengths = runs(owners[own])
-        arrays = shingles[own].astype(np.int32), owners[own[changes]], lengths.astype(np.int32)
-        rows.append((range_no, *map(bytes, arrays)))
-    return [[row[column] for row in rows] for column in range(4)]
 
-
-def _shared_counts(packs: pa.Table, ranges: int) -> Sequence:
-    """How many of each owner's shingles in one range have another owner too, by owner's range."""
-    tags = _unpacked(packs, "tags", np.int32)
-    owners = np.repeat(_unpacked(packs, "owners", np.int64), _unpacked(packs, "lengths", np.int32))
+def _shared_counts(tags: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each owner's shingles in one range have another owner too."""
     order = np.argsort(tags)
     tags, owners = tags[order], owners[order]
     starts, lengths = runs(tags)
     several = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     shared = np.repeat(several, lengths) | (tags == KNOWN_SHARED)
-    owners, counts = counted(owners[shared & (owners != SEVERAL)])
-    parts = dict(_by_range(owners, ranges))
-    packed = ([bytes(a[own]) for own in parts.values()] for a in (owners, counts.astype(np.int32)))
-    return list(parts), *packed
-
-
-def _summed(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    owners, number = np.unique(_unpacked(replies, "owners", np.int64), return_inverse=True)
-    return owners, np.bincount(number, _unpacked(replies, "counts", np.int32)).astype(np.int64)
-
-
-def _by_range(hashes: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each range that the upper halves of the hashes fall in, with their positions in order."""
-    range_nos = ((hashes >> 32) % ranges).astype(np.min_scalar_type(ranges))
-    order = np.argsort(range_nos, kind="stable")
-    for start, count in zip(*runs(range_nos[order])):
-        yield int(range_nos[order[start]]), order[start : start + count]
+    return counted(owners[shared & (owners != SEVERAL)])
 
 
-def _unpacked(packs: pa.Table, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packs[column].to_pylist()), kind)
+def _summed(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, number = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(number, counts).astype(np.int64)

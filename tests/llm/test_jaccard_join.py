@@ -113,10 +113,9 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark):
 def test_a_hot_shingle_leaves_its_batch_only_once():
     hot = 5 << 32 | 77
     sets = [np.array([hot, number << 32 | 1_000 + number]) for number in range(500)]
-    _, tags, _, _ = jaccard_join._packed(sets, ranges=10)
-    sent = [np.frombuffer(own, np.int32) for own in tags]
-    assert sum((own == 77).sum() for own in sent) == 1
-    assert max(map(len, sent)) < 150
+    shingles, _ = jaccard_join._postings(sets)
+    assert (shingles == hot).sum() == 1
+    assert np.bincount((shingles >> 32) % 10).max() < 150
 
 
 def test_odd_rows(spark):
