@@ -19,6 +19,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def expected_rank(key: Column, count: Column) -> Column:
+    """About where a 64-bit hash ranks among ``count``, so that a sample need not rank them all."""
+    return (key / 2.0**64 + 0.5) * count
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where a lambda of ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.llm.batches import annotate, per_group, slices
-from lookthrough.llm.columns import text_of
+from lookthrough.llm.columns import expected_rank, text_of
 from lookthrough.llm.hashing import SPACE, code_points, counted, in_categories
 from lookthrough.plans.joins import splittable, spread_work
 from lookthrough.plans.scratch import discarding_scratch, materialize
@@ -187,10 +187,8 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     )
     stratum, classes = ["lang", "class"], len(LENGTH_CLASSES) + 1
     keys = materialize(keyed.select("lang", "key", length_class.alias("class")).distinct())
-    # Keys are uniform, so only the lowest few can be chosen, and a large stratum is never ranked.
-    lowest = keys.join(splittable(keys.groupBy(stratum).count()), stratum).where(
-        (F.col("key") / 2.0**64 + 0.5) * F.col("count") <= per_language
-    )
+    sized = keys.join(splittable(keys.groupBy(stratum).count()), stratum)
+    lowest = sized.where(expected_rank(F.col("key"), F.col("count")) <= per_language)
     chosen = (
         top_per_group(lowest, stratum, ["key"], -(-per_language // classes), "place")
         .selectExpr("lang", "key", f"place * {classes} - class AS turn")

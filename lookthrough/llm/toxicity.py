@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lookthrough.llm.batches import annotate, lists, summarise
 from lookthrough.llm.block_max import BlockMaxIndex
-from lookthrough.llm.columns import text_of
+from lookthrough.llm.columns import expected_rank, text_of
 from lookthrough.llm.hashing import Words, code_points, counted, in_categories
 from lookthrough.plans.scratch import Stored, discarding_scratch, store
 from lookthrough.plans.windows import top_per_group
@@ -187,14 +187,15 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> Stored:
         shingles = _words(texts).shingle_sets(SKETCH_WORDS)
         return [[int(own[0]) if len(own) else 0 for own in shingles]]
 
-    chosen = (
+    labelled = store(
         labels.where("toxic IN (0, 1)")
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("id"), "id", "left_semi")
-        .orderBy(F.xxhash64("id"))
-        .limit(limit)
     )
+    key = F.xxhash64("id")
+    lowest = labelled.frame.where(expected_rank(key, F.lit(labelled.rows)) <= 3 * limit)
+    chosen = lowest.orderBy(key).limit(limit)
     sample = docs.join(F.broadcast(chosen), "id")
     sketched = annotate(sample, F.col("text"), sketches, "sketch long")
     distinct = top_per_group(sketched, ["sketch", "toxic"], ["id", "text"], 1, "place")
