@@ -26,7 +26,10 @@ BUDGET_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or a clear language. The others get the predicted ``lang``."""
+    """Drop texts without letters or a clear language. The others get the predicted ``lang``.
+
+    Languages are learned from the rows that have a ``lang``; if none has, no text is kept.
+    """
     identified = identify_languages(docs, fit_languages(docs))
     accepted = identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
