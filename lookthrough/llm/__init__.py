@@ -1,5 +1,5 @@
 """Preparing text corpora for language models. Nothing else in the library depends on this package.
 
-Operators that judge single rows add their columns to the input, replacing any of the same name.
+Operators that work on single rows add their columns to the input, replacing any namesakes.
 Operators that compare rows return one row per id, and ignore all columns that they do not name.
 """

@@ -11,6 +11,8 @@ from lookthrough.operators.stakes import PAIR
 
 def with_components(items: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add ``component_id``: the smallest id that the pairs ``links`` connect to ``key``."""
+    if links.isEmpty():
+        return items.withColumn("component_id", F.col(key))
     found = connected_networks(links.toDF(*PAIR)).selectExpr(
         f"node_id AS {key}", "network_id AS component_id"
     )

@@ -36,9 +36,9 @@ SITE_RULES = (
 DOMAIN_SOURCES = {
     "books": ["src1", "src2", "src3"],
     "news": ["src4", "src5", "src6", "src7"],
-    "reference": ["src8", "src9"],
+    "wikis": ["src8", "src9"],
 }
-DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.2, "news": 0.2, "reference": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.2, "news": 0.2, "wikis": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
