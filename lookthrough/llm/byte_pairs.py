@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BYTES = 256
 ID_BYTES = 4
 REMEMBERED_PAIRS = 1 << 17
-REMEMBERED_PIECES = 1 << 20
+MEMO_SIZE = 1 << 20
 LONGEST_REMEMBERED_PIECE = 32
 
 
@@ -37,12 +37,15 @@ class Tokenizer:
     """The ``tokens`` in order of rank: all single bytes, then merges of two earlier tokens each.
 
     Tokens and pieces are held as Latin-1 strings, one character per byte, for the automaton.
+    Each worker remembers the ids of ``memo_size`` pieces, at about 200 bytes each.
     """
 
-    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN, memo_size: int = MEMO_SIZE
+    ):
         if sorted(tokens[:BYTES]) != [bytes([value]) for value in range(BYTES)]:
             raise ValueError(f"the first {BYTES} ranks must be the single bytes")
-        self._split = regex.compile(pattern)
+        self._split, self._memo_size = regex.compile(pattern), memo_size
         self._tokens = [token.decode("latin-1") for token in tokens]
         self._ranks: dict[str, int] = {}
         self._halves: list[tuple[int, int] | None] = []
@@ -56,13 +59,13 @@ class Tokenizer:
         self._shorter = [self._longest_prefix(token) for token in self._tokens]
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def from_rank_file(cls, path: str, **options) -> Tokenizer:
         """Read lines of a Base64 token and its rank. Only the submitting machine needs the file."""
         with open(path, "rb") as lines:
             ranked = sorted((int(rank), token) for token, rank in map(bytes.split, lines))
         if [rank for rank, _ in ranked] != list(range(len(ranked))):
             raise ValueError(f"the ranks of {path} do not count up from 0")
-        return cls([base64.b64decode(token) for _, token in ranked], pattern)
+        return cls([base64.b64decode(token) for _, token in ranked], **options)
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian unsigned 32-bit integers."""
@@ -84,7 +87,7 @@ class Tokenizer:
 
     @cached_property
     def _pieces(self) -> _PieceMemo:
-        return _PieceMemo(self._encode_piece)
+        return _PieceMemo(self._encode_piece, self._memo_size)
 
     @cached_property
     def _known_follower(self) -> Callable[[int, int], int]:
@@ -153,13 +156,13 @@ class Tokenizer:
 class _PieceMemo(dict):
     """The ids of short pieces. When it is full, the half that came last makes room."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[str], bytes], size: int):
+        self._encode, self._size = encode, size
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._encode(piece)
-        if len(self) >= REMEMBERED_PIECES:
-            for _ in range(REMEMBERED_PIECES // 2):
+        if len(self) >= self._size:
+            for _ in range(self._size // 2):
                 self.popitem()
         if len(piece) <= LONGEST_REMEMBERED_PIECE:
             self[piece] = ids

@@ -48,9 +48,10 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
 
 
-def standard_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+def standard_tokenizer(tokenizer_dir: str | None = None, **options) -> Tokenizer:
     """The 50k byte-level vocabulary, by default from the folder that TOKENIZER_DIR names."""
-    return Tokenizer.from_rank_file(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return Tokenizer.from_rank_file(f"{folder}/{RANK_FILE}", **options)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

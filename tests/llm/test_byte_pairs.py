@@ -15,7 +15,6 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lookthrough.llm import byte_pairs
 from lookthrough.llm.byte_pairs import SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
 from lookthrough.llm.queries import RANK_FILE, document_tokens
 from lookthrough.sources.register import read_table
@@ -60,9 +59,8 @@ def test_every_assigned_character_is_split_alike():
     assert_same_ids("".join(f"a{c}'s  {c}\n\n{c}" for c in characters))
 
 
-def test_a_full_memo_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(byte_pairs, "REMEMBERED_PIECES", 8)
-    tokenizer = Tokenizer([*SINGLE_BYTES, b"12"])
+def test_a_full_memo_changes_no_ids():
+    tokenizer = Tokenizer([*SINGLE_BYTES, b"12"], memo_size=8)
     text = " ".join(map(str, range(200)))
     assert tokenizer.encode(text) == tokenizer.encode(text)
     assert len(tokenizer.encode(text)) == 4 * (len(text) - text.count("12"))
