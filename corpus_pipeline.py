@@ -23,6 +23,8 @@ from lookthrough.sources.register import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_LANGUAGE_SCORE = 0.5
 BUDGET_SHARE = 0.8
+# Smaller than usual, as the executors' heaps have grown to their full size in the earlier stages.
+PIECE_MEMO_SIZE = 1 << 18
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     The ids are decoded again, and the stage fails unless that gives back the text.
     """
-    return encode_texts(docs.select(COLUMNS), standard_tokenizer(), verify=True)
+    tokenizer = standard_tokenizer(memo_size=PIECE_MEMO_SIZE)
+    return encode_texts(docs.select(COLUMNS), tokenizer, verify=True)
 
 
 STAGES = [
