@@ -188,7 +188,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     stratum, classes = ["lang", "class"], len(LENGTH_CLASSES) + 1
     keys = materialize(keyed.select("lang", "key", length_class.alias("class")).distinct())
     sized = keys.join(splittable(keys.groupBy(stratum).count()), stratum)
-    lowest = sized.where(expected_rank(F.col("key"), F.col("count")) <= per_language)
+    lowest = materialize(sized.where(expected_rank(F.col("key"), F.col("count")) <= per_language))
     chosen = (
         top_per_group(lowest, stratum, ["key"], -(-per_language // classes), "place")
         .selectExpr("lang", "key", f"place * {classes} - class AS turn")
