@@ -19,6 +19,7 @@ from lookthrough.session import is_local
 
 SLICE_SIZE = 1 << 17
 ROW_SIZE = 32
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Compute = Callable[[pa.Array], Sequence]
 
@@ -88,7 +89,13 @@ def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, fields: str) -> pa.Schema:
-    """The Arrow schema of ``fields``. Local workers are also told where this package lies."""
+    """The Arrow schema of ``fields``. Local workers are also told where this package lies.
+
+    Unless the session has a limit of its own, batches are kept small: an executor holds several
+    copies of each outside its heap, and keeps that memory.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if is_local(context.master) and root not in known:
