@@ -40,11 +40,13 @@ class ChainRule:
     ``carry`` gives each further column as SQL over ``head`` and ``tail``, and ``joinable`` says
     in the same terms which of the two fit together. ``merge`` reduces the chains of each pair.
     A chain ``new`` is dropped if ``outdone`` holds with a shorter one, ``old``, of the same pair.
+    That compares each with each. Where a pair can have very many chains, give a function instead,
+    which takes the new and the old chains and returns the new ones that stay.
     """
 
     carry: Mapping[str, str]
     merge: Callable[[DataFrame], DataFrame]
-    outdone: str | None = None
+    outdone: str | Callable[[DataFrame, DataFrame], DataFrame] | None = None
     joinable: str = OPEN_ENDED
 
     def single(self, stakes: DataFrame) -> DataFrame:
@@ -99,7 +101,10 @@ def grow_chains(stakes: DataFrame, rule: ChainRule, budget: int | None = None) -
         longer = rule.joined(heads, shorter)
         if rule.outdone:
             rivals = thinned(shorter, "party_id", heads.select("party_id"), head_rows)
-            longer = _not_outdone(longer, evenly_keyed(rivals, known.rows), rule.outdone)
+            if callable(rule.outdone):
+                longer = rule.outdone(longer, rivals)
+            else:
+                longer = _not_outdone(longer, evenly_keyed(rivals, known.rows), rule.outdone)
         span *= 2
         newest = known.add(store(rule.merge(longer), heads=f"count_if(hops = {span})"))
     return known.read()

@@ -64,7 +64,7 @@ def reach_periods(links: DataFrame) -> DataFrame:
     rule = ChainRule(
         {"since": "greatest(head.since, tail.since)", "until": "least(head.until, tail.until)"},
         merge=lambda chains: chains.distinct(),
-        outdone="old.since <= new.since AND old.until >= new.until",
+        outdone=_not_contained,
         joinable=f"{OPEN_ENDED} AND head.since < tail.until AND tail.since < head.until",
     )
     return as_periods(joined_up(all_chains(as_spans(links), rule, _longest_per_start).drop("hops")))
@@ -94,6 +94,17 @@ def _unbroken(states: DataFrame) -> DataFrame:
     return periods.where("state IS NOT NULL").select(*PAIR, "valid_from", "valid_to", "state")
 
 
+def _not_contained(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The ``new`` spans that outlast all ``old`` ones of their pair that start no later.
+
+    One sweep along the starts finds them, so a pair with very many spans is sorted, not squared.
+    """
+    both = old.selectExpr("*", "false AS is_new").union(new.distinct().selectExpr("*", "true"))
+    timeline = OrderedGroups(both, PAIR, ["since", "is_new"])
+    swept = timeline.before(timeline.rows, "old_until", F.max, F.expr("if(is_new, NULL, until)"))
+    return swept.where("is_new AND (old_until IS NULL OR old_until < until)").select(new.columns)
+
+
 def _longest_per_start(spans: DataFrame) -> DataFrame:
     longest = spans.groupBy(*PAIR, "since").agg(*(F.max(n).alias(n) for n in ("hops", "until")))
     return longest.select(spans.columns)

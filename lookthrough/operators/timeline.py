@@ -49,7 +49,7 @@ def timed_contributions(stakes: DataFrame) -> DataFrame:
     kept, carriers = Accumulation(newest), Accumulation()
     while newest.rows:
         # What a holder gains in a company that it holds directly carries later shares as well.
-        gains = newest.frame.join(reports, PAIR).selectExpr(
+        gains = tiled_join(newest.frame, reports, PAIR).selectExpr(
             "party_id", "child_id", *OVERLAP, "row_count * relations_value"
         )
         names = "holder_id", "party_id", "opens", "closes", "factor"
@@ -71,7 +71,8 @@ def _added_up(spans: DataFrame, key: Sequence[str], outside: DataFrame | None =
     """Each key's sum between any two of its successive boundaries, except within ``outside``.
 
     The sums are taken afresh for each piece. A running sum would carry the rounding error of a
-    huge share, such as one typed as a percentage, on into later periods.
+    huge share, such as one typed as a percentage, on into later periods. A key with very many
+    spans is tiled.
     """
     key = list(key)
     covers = spans.select(*key, "since", "until", "relations_value")
@@ -79,9 +80,9 @@ def _added_up(spans: DataFrame, key: Sequence[str], outside: DataFrame | None =
         covers = covers.union(outside.selectExpr(*key, "since", "until", "NULL"))
     boundaries = covers.selectExpr(*key, "explode(array(since, until)) AS opens").distinct()
     timeline = OrderedGroups(boundaries, key, ["opens"])
+    pieces = timeline.after(timeline.rows, "closes", F.min, F.col("opens"))
     return (
-        timeline.after(timeline.rows, "closes", F.min, F.col("opens"))
-        .join(covers, key)
+        tiled_join(pieces, covers, key)
         .where("since <= opens AND opens < until")
         .groupBy(*key, "opens", "closes")
         .agg(F.sum("relations_value"), F.every(F.isnotnull("relations_value")).alias("is_free"))
