@@ -3,25 +3,54 @@
 The vectors are cut into blocks, and each term's posting list knows its greatest weight in each
 block (Ding and Suel, 2011). Those maxima bound what any vector of a block can score. Blocks are
 read from the highest bound down, until no further one can beat the neighbours already found.
+
+*Common* terms have a high maximum in nearly every block, so the sum of their maxima rules out
+nothing. They are bounded jointly instead, by one matrix product for a batch of queries. Bounds
+allow for the rounding of that product, and the vectors that pass them are scored in full precision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 from lookthrough.llm.hashing import runs
 
 BLOCK_SIZE = 32
 FIRST_BLOCKS = 16
+# These three trade time against memory, and have no effect on the neighbours found.
+COMMON_SHARE = 1 / 32
+MAX_COMMON_TERMS = 256
+QUERIES_PER_BATCH = 128
+
+Query = tuple[np.ndarray, np.ndarray]
+Neighbours = tuple[np.ndarray, np.ndarray]
 
 
 class BlockMaxIndex:
     """An index of the postings ``(vector, term, weight)``, with positive weights."""
 
     def __init__(self, vector: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int):
+        self._blocks = int(vector.max(initial=0)) // BLOCK_SIZE + 1
+        vectors = self._blocks * BLOCK_SIZE
+        order = np.lexsort((term, vector))
+        self._own_term, self._own_weight = term[order], weight[order]
+        self._first_own = np.searchsorted(vector[order], np.arange(vectors + 1))
+
+        sizes = np.bincount(term, minlength=terms)
+        longest = np.argsort(-sizes, kind="stable")[:MAX_COMMON_TERMS]
+        common = longest[sizes[longest] >= COMMON_SHARE * vectors]
+        self._row = np.full(terms, -1)
+        self._row[common] = np.arange(len(common))
+        is_common = self._row[term] >= 0
+        block, offset = np.divmod(vector[is_common], BLOCK_SIZE)
+        self._common = np.zeros((len(common), vectors), np.float32)
+        self._common[self._row[term[is_common]], offset * self._blocks + block] = weight[is_common]
+
+        vector, term, weight = vector[~is_common], term[~is_common], weight[~is_common]
         order = np.lexsort((vector, term))
         self._vector, self._weight = vector[order], weight[order]
-        self._blocks = int(vector.max(initial=0)) // BLOCK_SIZE + 1
         # A segment is the part of one posting list that lies in one block.
         segment = term[order].astype(np.int64) * self._blocks + self._vector // BLOCK_SIZE
         self._start, self._length = runs(segment)
@@ -29,42 +58,74 @@ class BlockMaxIndex:
         self._maximum = np.maximum.reduceat(self._weight, self._start)
         self._first_segment = np.searchsorted(segment_term, np.arange(terms + 1))
 
-    def nearest(
-        self, terms: np.ndarray, weights: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> Neighbours:
         """The ``count`` vectors with the highest positive dot product, and those products.
 
         Ties go to the lower number.
         """
+        return next(self.nearest_to_each([(terms, weights)], count))
+
+    def nearest_to_each(self, queries: Sequence[Query], count: int) -> Iterator[Neighbours]:
+        """The ``nearest`` of each ``(terms, weights)``, whatever other queries come with it."""
+        for start in range(0, len(queries), QUERIES_PER_BATCH):
+            batch = queries[start : start + QUERIES_PER_BATCH]
+            # The spare last column takes the terms that are not common.
+            factors = np.zeros((len(batch), len(self._common) + 1), np.float32)
+            for own, (terms, weights) in zip(factors, batch):
+                own[self._row[terms]] = weights
+            joint = (factors[:, :-1] @ self._common).reshape(len(batch), BLOCK_SIZE, self._blocks)
+            for own, (terms, weights) in zip(joint, batch):
+                yield self._search(terms, weights, own, count)
+
+    def _search(
+        self, terms: np.ndarray, weights: np.ndarray, joint: np.ndarray, count: int
+    ) -> Neighbours:
+        """``joint`` has what the common terms add to each vector's score, by offset and block."""
+        # Over twice the relative error of a single-precision sum of so many positive products.
+        slack = 1 + (len(terms) + 4) * float(np.finfo(np.float32).eps)
         first = self._first_segment[terms]
         lengths = self._first_segment[terms + 1] - first
         segments, factors = _ranges(first, lengths), np.repeat(weights, lengths)
         blocks = self._block[segments]
-        bounds = np.bincount(blocks, factors * self._maximum[segments], self._blocks)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        maxima = np.bincount(blocks, factors * self._maximum[segments], self._blocks)
+        bounds = (maxima + joint.max(axis=0)) * slack
+        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
 
         best, scores, batch = np.empty(0, np.int64), np.empty(0), FIRST_BLOCKS
         while len(waiting):
             opened, waiting, batch = waiting[:batch], waiting[batch:], 4 * batch
-            slots = np.full(self._blocks, -1)
-            slots[opened] = np.arange(len(opened))
-            read = slots[blocks] >= 0
-            sizes = self._length[segments[read]]
-            postings = _ranges(self._start[segments[read]], sizes)
-            block, offset = np.divmod(self._vector[postings], BLOCK_SIZE)
-            products = np.repeat(factors[read], sizes) * self._weight[postings]
-            sums = np.bincount(slots[block] * BLOCK_SIZE + offset, products)
-            hit = np.flatnonzero(sums)
-
-            best = np.concatenate([best, opened[hit // BLOCK_SIZE] * BLOCK_SIZE + hit % BLOCK_SIZE])
-            scores = np.concatenate([scores, sums[hit]])
+            sums = joint.T[opened].astype(float).ravel()
+            if len(segments):
+                slots = np.full(self._blocks, -1)
+                slots[opened] = np.arange(len(opened))
+                read = slots[blocks] >= 0
+                sizes = self._length[segments[read]]
+                postings = _ranges(self._start[segments[read]], sizes)
+                block, offset = np.divmod(self._vector[postings], BLOCK_SIZE)
+                products = np.repeat(factors[read], sizes) * self._weight[postings]
+                sums += np.bincount(slots[block] * BLOCK_SIZE + offset, products, len(sums))
+            least = np.sort(sums)[-count:][0] / slack
+            slot, offset = np.divmod(np.flatnonzero(sums * slack > least), BLOCK_SIZE)
+            hit = opened[slot] * BLOCK_SIZE + offset
+
+            best = np.concatenate([best, hit])
+            scores = np.concatenate([scores, self._products(terms, weights, hit)])
             top = np.lexsort((best, -scores))[:count]
             best, scores = best[top], scores[top]
             if len(best) == count:
-                may_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_SIZE < best[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | may_tie]
+                waiting = waiting[bounds[waiting] >= scores[-1]]
         return best, scores
 
+    def _products(self, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The query's dot products, summed in order of term so that equal vectors tie exactly."""
+        query = np.zeros(len(self._row))
+        query[terms] = weights
+        first = self._first_own[vectors]
+        sizes = self._first_own[vectors + 1] - first
+        own = _ranges(first, sizes)
+        products = query[self._own_term[own]] * self._own_weight[own]
+        return np.bincount(np.repeat(np.arange(len(vectors)), sizes), products, len(vectors))
+
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all the ranges, one range after the other."""

@@ -24,8 +24,6 @@ from lookthrough.plans.scratch import Stored, discarding_scratch, store
 from lookthrough.plans.windows import top_per_group
 
 STEM_LETTERS = (4, 6)
-# Among many examples even common words lean significantly, and would defeat the index's bounds.
-LEAST_LIFT = 5
 SKETCH_WORDS = 5
 FILTER_BITS = 18
 MAX_POSTINGS = 5_000_000
@@ -84,12 +82,12 @@ class Examples:
     def nearest(self, texts: pa.Array, count: int) -> pa.ListArray:
         """The ``EVIDENCE`` of each text, nearest first. Equal vectors are searched once."""
         lengths, term, weight = self.weights.vectors(texts)
-        found, searched = [], {}
+        keys, queries = [], {}
         for start, end in pairwise([0, *np.cumsum(lengths).tolist()]):
-            key = term[start:end].tobytes(), weight[start:end].tobytes()
-            if key not in searched:
-                searched[key] = self.index.nearest(term[start:end], weight[start:end], count)
-            found.append(searched[key])
+            keys.append((term[start:end].tobytes(), weight[start:end].tobytes()))
+            queries[keys[-1]] = term[start:end], weight[start:end]
+        searched = dict(zip(queries, self.index.nearest_to_each(list(queries.values()), count)))
+        found = [searched[key] for key in keys]
         numbers, cosines = map(np.concatenate, zip(*found))
         voters = pa.StructArray.from_arrays(
             [self.ids[numbers], np.minimum(cosines, 1.0), self.labels[numbers]],
@@ -130,11 +128,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of their ids.
 
-    Of the terms that are ``LEAST_LIFT`` times as frequent in toxic ones, at most ``max_terms`` are
-    kept apart: those whose G statistic is highest and at least ``significance`` (15.1 is a chance
-    of 1 in 10,000). Inverse document frequencies count all ``docs``. Null labels teach nothing, 1
-    wins over 0 for the same id, and copies count as one example. Equally near examples vote in a
-    fixed, hashed order.
+    Of their terms, at most ``max_terms`` are kept apart: those whose G statistic against the
+    label is highest and at least ``significance`` (15.1 is a chance of 1 in 10,000). Inverse
+    document frequencies count all ``docs``. Null labels teach nothing, 1 wins over 0 for the same
+    id, and copies count as one example. Equally near examples vote in a fixed, hashed order.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
     labels = labels.select(F.col(id_column).cast("bigint"), F.col(label).cast("int"))
@@ -226,7 +223,7 @@ def _telling_terms(examples: Stored, limit: int, significance: float) -> Vocabul
     all_toxic = F.lit(examples.measures["toxic"])
     all_clean = examples.rows - all_toxic
     within = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
-    leans_toxic = toxic * all_clean > LEAST_LIFT * clean * all_toxic
+    leans_toxic = toxic * all_clean > clean * all_toxic
     statistic = F.when(leans_toxic, 2 * (entropy(all_toxic, all_clean) - within))
     ranked = (
         counts(1)

@@ -34,6 +34,23 @@ def test_the_index_finds_the_exact_neighbours_even_among_ties(levels):
         assert scores.tolist() == products[expected].tolist()
 
 
+@pytest.mark.parametrize("common", [0, 40, 300])
+@pytest.mark.parametrize("spread", [0, 1e-7, 1])
+def test_batches_find_the_exact_neighbours_even_among_near_ties(common, spread):
+    rng = np.random.default_rng(common)
+    density = np.r_[np.full(common, 0.5), np.full(60, 0.01)]
+    shape = (1_650, len(density))
+    vectors = (0.3 + spread * rng.random(shape)) * (rng.random(shape) < density)
+    queries, matrix = vectors[:150], vectors[150:]
+    index = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0], terms=len(density))
+    results = index.nearest_to_each([(np.flatnonzero(q), q[q > 0]) for q in queries], 5)
+    exact = sum(np.outer(*of_term) for of_term in zip(queries.T, matrix.T))
+    for products, (found, scores) in zip(exact, results, strict=True):
+        expected = np.argsort(-products, kind="stable")[: min(5, np.count_nonzero(products))]
+        assert found.tolist() == expected.tolist()
+        assert scores.tolist() == products[expected].tolist()
+
+
 def text_with(rng: random.Random, insults: int, length: int = 80) -> str:
     chosen = words(rng, length, 300) + rng.choices(INSULTS, k=insults)
     return " ".join(rng.sample(chosen, len(chosen)))
@@ -69,6 +86,17 @@ def test_evidence_has_the_highest_cosines_of_all_examples(spark, texts, model):
         assert all(v.toxic == (v.example_id % 5 == 0) for v in voters)
 
 
+def test_a_word_that_leans_mildly_but_significantly_finds_its_examples(spark):
+    # Made-up texts: "snarf" is in 90% of the toxic ones and in 30% of the clean ones.
+    labels = [(number, int(number < 100)) for number in range(200)]
+    has_word = [number % 10 < (9 if toxic else 3) for number, toxic in labels]
+    docs = documents(spark, [f"w{number}" + " snarf" * has for number, has in enumerate(has_word)])
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    scored = score_toxicity(documents(spark, ["hello snarf", "hello"]), model)
+    shared = [[has_word[v.example_id] for v in voters] for voters in by_id(scored, "evidence")]
+    assert shared == [[True] * 5, [False] * 5]
+
+
 def test_odd_texts(spark, model):
     rng = random.Random(3)
     long = text_with(rng, 0, 200_000)
