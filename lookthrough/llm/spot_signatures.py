@@ -35,14 +35,17 @@ COMMON_WORDS = {
 ANCHORS = frozenset(" ".join(COMMON_WORDS.values()).split())
 WORD = r"[\p{L}\p{M}\p{N}]+"
 SIGNATURE_BITS = 48
+# Prose has an anchor every three or four words. A text with one in so many, or fewer, is not prose.
+SPARSE_SPACING = 10
 
 
 def signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int = 2) -> Column:
     """The distinct hashes, in ascending order, of each anchor with ``chain`` later content words.
 
     A chain skips anchors and is cut short by the end of the text. The start of the text counts
-    as an anchor too. A text without any other has a chain at every word, so that lists and other
-    languages still get a fingerprint. A text that is null or has no word has no signature.
+    as an anchor too. A text with at most one anchor in ``SPARSE_SPACING`` words also has a chain
+    at every word, so that lists and other languages are covered whole, stray anchors or not.
+    A text that is null or has no word has no signature.
     """
 
     def is_anchor(word: Column) -> Column:
@@ -58,8 +61,8 @@ def signatures(text: Column, anchors: Collection[str] = ANCHORS, chain: int = 2)
         anchored = F.transform(spots, lambda at, earlier: signature(words[at], at - earlier))
         opening = F.array(signature(F.lit(""), F.lit(0)))
         everywhere = F.transform(content, lambda _, passed: signature(F.lit(""), passed))
-        has_anchor = F.size(content) < F.size(words)
-        return F.when(has_anchor, F.concat(opening, anchored)).otherwise(everywhere)
+        is_prose = (F.size(words) - F.size(content)) > F.size(words) / SPARSE_SPACING
+        return F.concat(F.when(is_prose, opening).otherwise(everywhere), anchored)
 
     def of_words(words: Column) -> Column:
         return let(F.filter(words, lambda w: ~is_anchor(w)), lambda content: chains(words, content))

@@ -37,7 +37,8 @@ def spots(text: str | None) -> set[tuple]:
         return tuple(word for word in found[start:] if word not in ANCHORS)[:2]
 
     anchored = {(word, chain(at)) for at, word in enumerate(found) if word in ANCHORS}
-    return anchored | {("", chain(at)) for at in range(1 if anchored else len(found))}
+    is_prose = 10 * sum(word in ANCHORS for word in found) > len(found)
+    return anchored | {("", chain(at)) for at in range(1 if is_prose else len(found))}
 
 
 def prose(rng: random.Random, length: int) -> list[str]:
@@ -69,6 +70,15 @@ def test_a_frame_without_prose_hardly_counts(spark):
     assert len(spots(framed)) == len(spots(story))
 
 
+@pytest.mark.parametrize("strays", [1, 4, 10])
+def test_every_word_of_a_list_with_stray_anchors_counts(spark, strays):
+    items = ["de" if at % 10 == 5 and at < 10 * strays else f"item{at}" for at in range(100)]
+    changed = [[*items[:at], "other", *items[at + 1 :]] for at in range(len(items))]
+    changed.append([item for item in items if item != "de"])
+    pairs = [(" ".join(items), " ".join(own)) for own in changed]
+    assert all(0.85 < alike < 1 for alike in likenesses(spark, pairs))
+
+
 def test_odd_texts(spark):
     rng = random.Random(3)
     long = " ".join(prose(rng, 200_000))
