@@ -8,7 +8,7 @@ zero where it ends. The main text lies between the surge and the dive that enclo
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, groupby
@@ -44,6 +44,9 @@ STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
 UNPARSABLE = re.compile(r"(<!)\[|(&#)0*([0-9]{1,8})[0-9]*")
 BLANKS_PER_TAG = 2
 HEADLINE_FACTOR = 3
+# Each level of mark multiplies a weight, in full only where it holds more text than a teaser has.
+MARK_FACTOR = 3
+TEASER_LENGTH = 300
 WHOLE_PAGE = 0
 
 
@@ -57,6 +60,14 @@ class Line(NamedTuple):
     is_headline: bool = False
 
 
+class _Part(NamedTuple):
+    """The ``numbers`` of a stretch's lines that have one ``mark``, and their total length."""
+
+    numbers: list[int]
+    mark: int
+    mass: int
+
+
 @dataclass(slots=True)
 class _Element:
     """``mark`` is 2 inside an article, 1 elsewhere inside the main element, and otherwise 0."""
@@ -149,13 +160,12 @@ def _dropped_by(tag: str, attributes: list, parent: _Element) -> str:
 
 
 def page_lines(html: str) -> list[Line]:
-    """The lines of a page. Where it marks its article, text outside of that has no length."""
+    """All lines of a page that are not furniture, inside its marked article or not."""
     stripper = _Stripper()
     stripper.feed(UNPARSABLE.sub(r"\1\2\3", html))
     stripper.close()
     stripper.end_line()
-    mark = max((line.mark for line in stripper.lines if line.length), default=0)
-    return [line if line.mark == mark else Line() for line in stripper.lines]
+    return stripper.lines
 
 
 def stretches(lengths: list[int], window: int) -> list[slice]:
@@ -170,28 +180,45 @@ def stretches(lengths: list[int], window: int) -> list[slice]:
     return found
 
 
+def _parts(lines: list[Line], window: int) -> list[_Part]:
+    """The stretches of a page, with their differently marked lines apart."""
+    parts = []
+    for stretch in stretches([line.length for line in lines], window):
+        by_mark = defaultdict(list)
+        for number, line in enumerate(lines[stretch], stretch.start):
+            if line.text:
+                by_mark[line.mark].append(number)
+        for mark, numbers in by_mark.items():
+            parts.append(_Part(numbers, mark, sum(lines[number].length for number in numbers)))
+    return parts
+
+
 def main_text(html: str, window: int = 3, min_sequel: int = 500) -> str:
-    """The heaviest stretch, where a headline counts extra, and the stretches that continue it."""
+    """The heaviest stretch, where headlines and marks count extra, and those that continue it."""
     lines = page_lines(html)
-    parts = [lines[part] for part in stretches([line.length for line in lines], window)]
+    parts = _parts(lines, window)
     if not parts:
         return ""
+    longest = {part.mark: part.mass for part in sorted(parts, key=lambda part: part.mass)}
 
-    def mass(part: list[Line]) -> int:
-        return sum(line.length for line in part)
-
-    def weight(part: list[Line]) -> int:
-        return mass(part) * (HEADLINE_FACTOR if any(line.is_headline for line in part) else 1)
+    def weight(part: _Part) -> float:
+        has_headline = any(lines[number].is_headline for number in part.numbers)
+        levels = part.mark * min(1, longest[part.mark] / TEASER_LENGTH)
+        return part.mass * (HEADLINE_FACTOR if has_headline else 1) * MARK_FACTOR**levels
 
     heaviest = max(parts, key=weight)
-    box = max(heaviest, key=lambda line: line.length).box
-    enough = max(min_sequel, mass(heaviest) / 2)
+    box = max((lines[number] for number in heaviest.numbers), key=lambda line: line.length).box
+    enough_mass, enough_weight = max(min_sequel, heaviest.mass / 2), weight(heaviest) / 2
 
-    def belongs(part: list[Line]) -> bool:
-        resumes = box != WHOLE_PAGE and any(line.box == box for line in part)
-        return part is heaviest or resumes or mass(part) >= enough
+    def belongs(part: _Part) -> bool:
+        if part.mark != heaviest.mark:
+            is_marked_story = part.mark > heaviest.mark and part.mass > TEASER_LENGTH
+            return is_marked_story or weight(part) >= enough_weight
+        resumes = box != WHOLE_PAGE and any(lines[number].box == box for number in part.numbers)
+        return part is heaviest or resumes or part.mass >= enough_mass
 
-    return "\n".join(line.text for part in filter(belongs, parts) for line in part if line.text)
+    kept = sorted(number for part in filter(belongs, parts) for number in part.numbers)
+    return "\n".join(lines[number].text for number in kept)
 
 
 def extract_main_text(
@@ -201,6 +228,8 @@ def extract_main_text(
 
     ``window`` lines without text are a dive. After one, the article goes on where text resumes
     in the same layout element, or in a stretch of ``min_sequel`` characters and half its size.
+    ``<article>`` and ``<main>`` add weight. Text marked otherwise than the heaviest stretch is kept
+    if it has half that weight, or a higher mark and more than ``TEASER_LENGTH`` characters.
     Of equally heavy stretches the first wins. Character references are decoded and white space
     is collapsed. Pages are read whole, however long or broken, and without a shuffle. One that
     is null or has only links and furniture gives the empty text.

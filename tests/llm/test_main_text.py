@@ -45,6 +45,25 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("frame", ["<main>{}</main>", "<div>{}</div>", "{}"])
+def test_a_teaser_in_an_article_element_does_not_hide_the_story(frame):
+    teaser = "<article><p>Next week: what became of the people in another story.</p></article>"
+    story, around = frame.format(STORY), frame.format(STORY.replace("<p>Oh.", f"{teaser}<p>Oh."))
+    for page in (teaser + story, story + teaser * 9, around):
+        assert main_text(page) == EXPECTED
+
+
+def test_a_story_goes_on_outside_its_article_element():
+    page = f"<article><h1>Head</h1><p>{LAST}</p></article><div>{f'<p>{FIRST}' * 3}</div>"
+    assert main_text(page) == "\n".join(["Head", LAST, *[FIRST] * 3])
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_marked_story_is_not_lost_to_longer_text_beside_it(tag):
+    assert main_text(f"<{tag}>{STORY}</{tag}><div>{CHATTER * 9}</div>") == EXPECTED
+    assert main_text(f"<{tag}>{STORY}</{tag}><div>{CHATTER * 900}</div>").startswith(EXPECTED)
+
+
 def test_stretches_run_from_a_surge_to_a_dive():
     lengths = [0, 5, 0, 0, 7, 0, 0, 0, 1]
     assert stretches(lengths, 3) == [slice(1, 5), slice(8, 9)]
