@@ -8,11 +8,14 @@ span out. So the work follows the number of changes on a route, not the number o
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.functions.shares import comparable
+from lookthrough.functions.shares import comparable, surely_below
+from lookthrough.operators import blocks
+from lookthrough.operators.ancestry import per_company
 from lookthrough.operators.owners import BENEFICIAL_SHARE, held_by_persons
 from lookthrough.operators.periods import as_periods, as_spans, joined_up
 from lookthrough.operators.stakes import PAIR
@@ -21,6 +24,9 @@ from lookthrough.plans.scratch import Accumulation, materialize, store
 from lookthrough.plans.windows import OrderedGroups
 
 KEY = [*PAIR, "origin_id"]
+TIMED_TOTALS = (
+    "party_id bigint, child_id bigint, since bigint, until bigint, relations_value double"
+)
 OVERLAP = ["greatest(since, opens) AS since", "least(until, closes) AS until"]
 
 
@@ -30,9 +36,15 @@ def periods_above(
     """From ``stake_periods`` to the longest periods in which a person's total exceeds a share."""
     persons = parties.where("party_kind = 'person'").select("party_id")
     spans = materialize(as_spans(stakes))
-    relevant = materialize(among(spans, "party_id", persons.union(spans.select("child_id"))))
-    personal = materialize(held_by_persons(timed_contributions(relevant), parties))
-    above = _added_up(personal, PAIR).where(comparable("relations_value") > threshold)
+    relevant = among(spans, "party_id", persons.union(spans.select("child_id")))
+
+    def stepwise(rest: DataFrame) -> DataFrame:
+        kept = timed_contributions(materialize(rest))
+        return _added_up(materialize(held_by_persons(kept, parties)), PAIR)
+
+    in_block = partial(blocks.timed_totals, floor=surely_below(threshold))
+    totals = per_company(relevant, in_block, stepwise, TIMED_TOTALS)
+    above = held_by_persons(totals.where(comparable("relations_value") > threshold), parties)
     periods = as_periods(joined_up(above.drop("relations_value")))
     return periods.select("child_id", "party_id", "valid_from", "valid_to")
 
