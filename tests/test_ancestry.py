@@ -8,12 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from lookthrough.operators import ancestry
+from lookthrough.jobs import refresh
+from lookthrough.operators import ancestry, closure
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.periods import stake_periods
 from lookthrough.operators.timeline import periods_above
+from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
-from tests import models
+from tests import brute, models
 from tests.compare import assert_same_rows
 from tests.graphs import chain, frame, random_reports, relations_frame
 from tests.registers import change
@@ -58,3 +60,45 @@ def test_owner_periods_of_oversized_ancestries(spark, small_blocks):
     in_order = feed.orderBy("effective_at", "change_id").toArrow().to_pylist()
     expected = models.owner_periods(reports, [SimpleNamespace(**row) for row in in_order], persons)
     assert_same_rows(periods_above(stakes, persons_frame(spark, persons)), expected)
+
+
+def test_totals_take_fewer_steps_than_there_are_layers(spark, steps):
+    totals = closure.ownership_closure(relations_frame(spark, chain(DEPTH)))
+    assert totals.count() == DEPTH * (DEPTH + 1) / 2
+    assert steps() < DEPTH / 2
+
+
+def test_totals_of_oversized_ancestries_by_the_plans_for_large_inputs(
+    spark, monkeypatch, small_blocks
+):
+    for name in ("HOLDERS_PER_SLOT", "LEAVES_PER_BUNDLE"):
+        monkeypatch.setattr(closure, name, 2)
+    for name in ("PRUNE_FROM_ROWS", "PRUNE_AFTER_DECLINE"):
+        monkeypatch.setattr(closure, name, 0)
+    for name in ("BROADCAST_ROWS", "HASH_TABLE_ROWS"):
+        monkeypatch.setattr(joins, name, 0)
+    reports = random_reports(32, graphs=25)
+    reports += [(party, -1 - party * leaf % 50, 0.1) for party in range(200) for leaf in range(5)]
+    totals = closure.ownership_closure(relations_frame(spark, reports))
+    assert_same_rows(totals, brute.closure(reports))
+
+
+def test_a_large_delivery_is_applied_without_reading_totals(
+    spark, tmp_path, monkeypatch, small_blocks
+):
+    monkeypatch.setattr(refresh, "LOOKUP_IDS", 3)
+    reports = random_reports(33, graphs=20)
+    shares = {(a, b): None for a, b, _ in reports[::9]}
+    shares |= {(a, b): share for a, b, share in random_reports(34, graphs=15)[::5]}
+    feed = [
+        change(number, *pair, share, 0, "set" if share else "end")
+        for number, (pair, share) in enumerate(shares.items())
+    ]
+    stored = refresh.MaintainedClosure(spark, str(tmp_path))
+    stored.initialise(relations_frame(spark, reports))
+    with monkeypatch.context() as patch:
+        patch.setattr(stored.totals, "read", None)
+        stored.apply(frame(spark, feed, FEED_SCHEMA))
+    after = [row for row in reports if row[:2] not in shares]
+    after += [(*pair, share) for pair, share in shares.items() if share]
+    assert_same_rows(stored.totals.read(), brute.closure(after))
