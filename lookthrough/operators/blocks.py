@@ -85,6 +85,47 @@ def timed_totals(block: Block, floor: float = -np.inf) -> tuple:
     return *block.ends(found.key), since, until, found.value
 
 
+def sales(block: Block, floor: float, budget: int) -> tuple:
+    """``party_id, child_id, seller_id, sold_id, total_share, remaining_share``.
+
+    One row per stake between the ends of a total from ``floor`` on, whose holder ``is_marked``.
+    """
+    size, found = block.size, _totals(block)
+    is_marked = np.isin(found.key % size, block.holder[block["is_marked"]])
+    owned = found.at(block.is_own(found.key) & is_marked & ~(found.value < floor))
+    total, stake = _between(block, found, owned, block.stakes.key)
+    first, end = total.searchsorted(total), total.searchsorted(total, "right")
+    company, holder = np.divmod(owned.key[total], size)
+    remaining, batches = np.zeros(len(total)), np.cumsum((end - first) ** 2) // budget
+    for batch in np.split(np.arange(len(total)), np.flatnonzero(np.diff(batches)) + 1):
+        row, other = _ranges(first[batch], end[batch])
+        sale, kept = batch[row][other != batch[row]], stake[other[other != batch[row]]]
+        holders, companies = sale * size + block.holder[kept], sale * size + block.company[kept]
+        scenarios = Block(
+            {"party_id": holders, "child_id": companies, "is_leaf": ~np.isin(companies, holders)}
+            | {name: block[name][kept] for name in ("row_count", "relations_value")}
+        )
+        sale, party = np.divmod(scenarios["child_id"], size)
+        left = _totals(scenarios, party == company[sale])
+        sale, party = np.divmod(scenarios.ends(left.key)[0], size)
+        remaining[sale[party == holder[sale]]] = left.value[party == holder[sale]]
+    sold = block["party_id"][stake], block["child_id"][stake]
+    return *block.ends(owned.key[total]), *sold, owned.value[total], remaining
+
+
+def _between(block: Block, found: Spans, chosen: Spans, stakes: np.ndarray) -> tuple:
+    """The positions of the ``chosen`` totals, in order, each with the ``stakes`` on its walks."""
+    size = block.size
+    lower, upper = np.divmod(np.sort(np.append(found.key, np.arange(size) * (size + 1))), size)
+    wanted = np.flatnonzero(np.isin(lower, chosen.key // size))
+    row, match = _matches(upper[wanted], block.company[stakes])
+    company, stake = lower[wanted[row]], stakes[match]
+    row, above = _matches(block.holder[stake], lower)
+    walk, total = _matches(company[row] * size + upper[above], chosen.key)
+    order = np.argsort(total, kind="stable")
+    return total[order], stake[row[walk[order]]]
+
+
 def _arrivals(block: Block) -> Iterator[tuple[np.ndarray, Spans]]:
     """Step by step of the closure's rule: the stakes that contributions began at, and their pairs.
 
@@ -116,9 +157,11 @@ def _arrivals(block: Block) -> Iterator[tuple[np.ndarray, Spans]]:
         seen = _stacked(seen, newest)
 
 
-def _totals(block: Block, counted: np.ndarray) -> Spans:
-    """The totals, in order of their pairs, in the companies whose stakes are ``counted``."""
-    return _added_up(_stacked(*(step.at(counted[cargo]) for cargo, step in _arrivals(block))))
+def _totals(block: Block, counted: np.ndarray | None = None) -> Spans:
+    """The totals in order of their pairs, in all companies or those whose stakes are counted."""
+    counted = np.ones(len(block.holder), bool) if counted is None else counted
+    steps = (arrived.at(counted[cargo]) for cargo, arrived in _arrivals(block))
+    return _added_up(_stacked(block.stakes.at(slice(0)), *steps))
 
 
 def _added_up(spans: Spans, outside: Spans | None = None) -> Spans:

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.functions.shares import comparable, is_proper
-from lookthrough.operators.closure import total_shares
+from lookthrough.functions.shares import comparable, is_proper, surely_below
+from lookthrough.operators import ancestry, blocks
+from lookthrough.operators.closure import HOLDING, stepwise_totals, total_shares
 from lookthrough.operators.owners import BENEFICIAL_SHARE, held_by_persons
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import among, splittable, tiled_join
+from lookthrough.plans.joins import among, marked, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
 SALE = ["seller_id", "sold_id"]
+SALES = (
+    "party_id bigint, child_id bigint, seller_id bigint, sold_id bigint, "
+    "total_share double, remaining_share double"
+)
+# Each link above a company may get a scenario with a closure of all the others.
+SALES_WORK = "(links + 1d) * (stakes + pow(links, 2))"
 
 
 def audited_totals(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +54,33 @@ def decisive_sales(
 ) -> DataFrame:
     """For each person above ``threshold`` in a company, the stakes whose sale alone ends that.
 
-    A total depends only on the stakes between its ends. Where these form one chain, selling any
-    of them leaves nothing. Elsewhere each stake gets a scenario of the stakes that share a total
-    with it, and all scenarios go through one closure.
+    A total depends only on the stakes between its ends, so each of them gets a scenario of the
+    others. The scenarios are built in the task that has the company's ancestry, if that fits one.
     """
-    holdings = materialize(holdings)
-    totals = materialize(total_shares(holdings))
+    persons = parties.where("party_kind = 'person'").select("party_id")
+    sales = ancestry.per_company(
+        marked(holdings.select(HOLDING), "party_id", persons),
+        partial(blocks.sales, floor=surely_below(threshold), budget=ancestry.BLOCK_WORK),
+        partial(_stepwise_sales, parties=parties, threshold=threshold),
+        SALES,
+        below="is_marked",
+        work=SALES_WORK,
+    )
+    return (
+        sales.where(comparable("total_share") > threshold)
+        .where(comparable("remaining_share") <= threshold)
+        .select("child_id", "party_id", *SALE, "total_share", "remaining_share")
+    )
+
+
+def _stepwise_sales(holdings: DataFrame, parties: DataFrame, threshold: float) -> DataFrame:
+    """What each sale leaves, by joins.
+
+    Where the stakes between two ends form one chain, selling any of them leaves nothing. Elsewhere
+    each stake gets a scenario of the stakes that share a total with it, all in one closure.
+    """
+    holdings = materialize(holdings.select(HOLDING))
+    totals = materialize(stepwise_totals(holdings))
     above = totals.where(comparable("relations_value") > threshold)
     owned = materialize(held_by_persons(above, parties).toDF(*PAIR, "total_share"))
     between = stakes_between(owned.select(PAIR), holdings, totals)
@@ -69,8 +99,7 @@ def decisive_sales(
     return (
         sales.join(remaining, [*SALE, *PAIR], "left")
         .withColumn("remaining_share", F.expr("coalesce(relations_value, 0)"))
-        .where(comparable("remaining_share") <= threshold)
-        .select("child_id", "party_id", *SALE, "total_share", "remaining_share")
+        .select(*PAIR, *SALE, "total_share", "remaining_share")
     )
 
 

@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from lookthrough.jobs import refresh
-from lookthrough.operators import ancestry, closure
+from lookthrough.operators import ancestry, closure, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.periods import stake_periods
+from lookthrough.operators.stakes import summed_holdings
 from lookthrough.operators.timeline import periods_above
 from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
@@ -102,3 +103,17 @@ def test_a_large_delivery_is_applied_without_reading_totals(
     after = [row for row in reports if row[:2] not in shares]
     after += [(*pair, share) for pair, share in shares.items() if share]
     assert_same_rows(stored.totals.read(), brute.closure(after))
+
+
+def test_sales_take_fewer_steps_than_there_are_layers(spark, steps):
+    holdings = summed_holdings(relations_frame(spark, chain(DEPTH, share=1.0)))
+    found = reliance.decisive_sales(holdings, persons_frame(spark, [0]))
+    assert found.count() == DEPTH * (DEPTH + 1) / 2
+    assert steps() < DEPTH / 2
+
+
+def test_sales_in_oversized_ancestries(spark, small_blocks):
+    reports = [report for report in random_reports(35, 30, 6) if report[0] != report[1]]
+    holdings, persons = summed_holdings(relations_frame(spark, reports)), set(range(0, 180, 2))
+    found = reliance.decisive_sales(holdings, persons_frame(spark, persons))
+    assert_same_rows(found, models.sale_impacts(reports, persons))
