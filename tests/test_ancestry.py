@@ -117,3 +117,15 @@ def test_sales_in_oversized_ancestries(spark, small_blocks):
     holdings, persons = summed_holdings(relations_frame(spark, reports)), set(range(0, 180, 2))
     found = reliance.decisive_sales(holdings, persons_frame(spark, persons))
     assert_same_rows(found, models.sale_impacts(reports, persons))
+
+
+def test_the_index_of_owners_waits_for_a_small_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "LOOKUP_IDS", 1)
+    stored = refresh.MaintainedClosure(spark, str(tmp_path))
+    stored.initialise(relations_frame(spark, [(1, 2, 0.5)]))
+    stored.apply(frame(spark, [change(1, 2, 3, 0.4, 0), change(2, 3, 4, 0.3, 0)], FEED_SCHEMA))
+    assert stored.owners.latest() == -1
+    stored.apply(frame(spark, [change(3, 4, 5, 0.2, 0)], FEED_SCHEMA))
+    expected = brute.closure([(1, 2, 0.5), (2, 3, 0.4), (3, 4, 0.3), (4, 5, 0.2)])
+    assert_same_rows(stored.totals.read(), expected)
+    assert_same_rows(stored.owners.read(), list(expected))
