@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from lookthrough.functions.shares import finite_or_zero
 from lookthrough.functions.times import utc_midnight
-from lookthrough.operators.changes import merged_stakes
-from lookthrough.operators.closure import total_shares
-from lookthrough.operators.stakes import summed_holdings
+from lookthrough.operators.changes import last_changes
+from lookthrough.operators.closure import HOLDING, versioned_totals
+from lookthrough.operators.stakes import PAIR, between_parties, summed_holdings
 
 
 def backfill_closure(
@@ -20,20 +21,34 @@ def backfill_closure(
     """Write the totals at the start of each date, partitioned by ``as_of``; return the table.
 
     A date sees the changes that took effect before its midnight in UTC, however late they were
-    filed. All dates share one loop. Running a date again replaces that date's partition only.
+    filed. What several dates have in common is computed once. Running a date again replaces that
+    date's partition only.
     """
-    as_of = F.explode(F.lit(sorted(set(dates))))
-    in_effect = changes.withColumn("as_of", as_of).where(
-        F.col("effective_at") < utc_midnight("as_of")
+    ordered = sorted(set(dates))
+    as_of = F.slice(F.lit(ordered), F.expr("int(since + 1)"), F.expr("int(until - since)"))
+    totals = versioned_totals(_holdings_on(relations, changes, ordered)).select(
+        F.explode(as_of).alias("as_of"), *PAIR, "relations_value"
     )
-    stakes = merged_stakes(relations.withColumn("as_of", as_of), in_effect, by=["as_of"])
-    totals = total_shares(summed_holdings(stakes, by=["as_of"]), by=["as_of"])
 
     filled, days = Observation(), F.expr("array_join(collect_set(string(as_of)), ' ') AS days")
     writer = totals.observe(filled, days).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(result_dir, mode="overwrite", partitionBy="as_of")
+    writer.parquet(result_dir, mode="overwrite", partitionBy="as_of", compression="zstd")
     # A dynamic overwrite would leave the old rows of a date that has none any more.
     for day in set(map(str, dates)).difference(filled.get["days"].split()):
         totals.drop("as_of").limit(0).write.parquet(f"{result_dir}/as_of={day}", "overwrite")
     written = relations.sparkSession.read.schema(totals.schema).parquet(result_dir)
     return written.select(totals.columns)
+
+
+def _holdings_on(relations: DataFrame, changes: DataFrame, dates: list[date]) -> DataFrame:
+    """Each holding with the positions of the first date that sees it and the first that doesn't."""
+    day = F.posexplode(F.lit(dates)).alias("since", "as_of")
+    in_effect = between_parties(changes).select("*", day)
+    in_effect = in_effect.where(F.col("effective_at") < utc_midnight("as_of"))
+    filed = last_changes(in_effect, by=["since"]).select(
+        *PAIR, F.expr("bigint(change_kind = 'set')"), finite_or_zero("relations_value"), "since"
+    )
+    states = summed_holdings(relations).selectExpr(*HOLDING, "-1 AS since").union(filed)
+    until = F.lead("since", 1, len(dates)).over(Window.partitionBy(PAIR).orderBy("since"))
+    spans = states.withColumn("until", until).withColumn("since", F.expr("greatest(since, 0)"))
+    return spans.where("row_count > 0 AND since < until")

@@ -58,6 +58,9 @@ CARGO = ["child_id", "origin_id", "bundle"]
 INPUT_LABEL = "holdings"
 HOLDING = [*PAIR, "row_count", "relations_value"]
 TOTALS = "party_id bigint, child_id bigint, relations_value double"
+TIMED_TOTALS = (
+    "party_id bigint, child_id bigint, since bigint, until bigint, relations_value double"
+)
 
 
 class StepLimitReached(RuntimeError):
@@ -98,6 +101,16 @@ def stepwise_totals(
     return add_up(contributions(holdings, by, max_steps, store), by)
 
 
+def versioned_totals(spans: DataFrame) -> DataFrame:
+    """From holdings to totals, both for the numbered versions from ``since`` before ``until``."""
+
+    def stepwise(rest: DataFrame) -> DataFrame:
+        span = "bigint(version) AS since", "version + 1L AS until"
+        return totals_per_version(rest).selectExpr(*PAIR, *span, "relations_value")
+
+    return per_company(spans, blocks.timed_totals, stepwise, TIMED_TOTALS)
+
+
 def totals_per_version(spans: DataFrame) -> DataFrame:
     """``stepwise_totals`` by ``version``, of holdings numbered with ``since`` and ``until``."""
     versions = spans.withColumn("version", F.expr("explode(sequence(since, until - 1))"))

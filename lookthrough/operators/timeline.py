@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lookthrough.functions.shares import comparable, surely_below
 from lookthrough.operators import blocks
 from lookthrough.operators.ancestry import per_company
+from lookthrough.operators.closure import TIMED_TOTALS
 from lookthrough.operators.owners import BENEFICIAL_SHARE, held_by_persons
 from lookthrough.operators.periods import as_periods, as_spans, joined_up
 from lookthrough.operators.stakes import PAIR
@@ -24,9 +25,6 @@ from lookthrough.plans.scratch import Accumulation, materialize, store
 from lookthrough.plans.windows import OrderedGroups
 
 KEY = [*PAIR, "origin_id"]
-TIMED_TOTALS = (
-    "party_id bigint, child_id bigint, since bigint, until bigint, relations_value double"
-)
 OVERLAP = ["greatest(since, opens) AS since", "least(until, closes) AS until"]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from lookthrough.jobs import refresh
+from lookthrough.jobs.backfill import backfill_closure
 from lookthrough.operators import ancestry, closure, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.periods import stake_periods
@@ -17,7 +19,7 @@ from lookthrough.operators.timeline import periods_above
 from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
 from tests import brute, models
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.graphs import chain, frame, random_reports, relations_frame
 from tests.registers import change
 
@@ -129,3 +131,15 @@ def test_the_index_of_owners_waits_for_a_small_delivery(spark, tmp_path, monkeyp
     expected = brute.closure([(1, 2, 0.5), (2, 3, 0.4), (3, 4, 0.3), (4, 5, 0.2)])
     assert_same_rows(stored.totals.read(), expected)
     assert_same_rows(stored.owners.read(), list(expected))
+
+
+@pytest.mark.parametrize(("depth", "work"), [(DEPTH, ancestry.BLOCK_WORK), (3, 4)])
+def test_a_backfill_takes_few_steps(spark, tmp_path, monkeypatch, steps, depth, work):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", work)
+    before, after = chain(depth), chain(depth) | {(1, 2): 0.3}
+    days = {date(2024, 3, 1): before, date(2024, 3, 2): after, date(2024, 3, 3): after}
+    feed = frame(spark, [change(1, 1, 2, 0.3, hours=0)], FEED_SCHEMA)
+    table = backfill_closure(relations_frame(spark, before), feed, days, str(tmp_path))
+    expected = [(day, *row) for day in days for row in rows_of(brute.closure(rows_of(days[day])))]
+    assert_same_rows(table, expected)
+    assert steps() < DEPTH
