@@ -11,8 +11,9 @@ import pytest
 
 from lookthrough.jobs import refresh
 from lookthrough.jobs.backfill import backfill_closure
-from lookthrough.operators import ancestry, closure, reliance
+from lookthrough.operators import ancestry, blocks, closure, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
+from lookthrough.operators.comparison import reported_differences
 from lookthrough.operators.periods import stake_periods
 from lookthrough.operators.stakes import summed_holdings
 from lookthrough.operators.timeline import periods_above
@@ -143,3 +144,9 @@ def test_a_backfill_takes_few_steps(spark, tmp_path, monkeypatch, steps, depth,
     expected = [(day, *row) for day in days for row in rows_of(brute.closure(rows_of(days[day])))]
     assert_same_rows(table, expected)
     assert steps() < DEPTH
+
+
+def test_a_comparison_computes_no_company_whose_ancestry_is_unchanged(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "paired_totals", None)
+    holdings = summed_holdings(relations_frame(spark, chain(3)))
+    assert not reported_differences(holdings, holdings).count()
