@@ -113,6 +113,26 @@ def sales(block: Block, floor: float, budget: int) -> tuple:
     return *block.ends(owned.key[total]), *sold, owned.value[total], remaining
 
 
+def totals_on_marked(block: Block) -> tuple:
+    """``party_id, child_id, relations_value, is_tainted, holder_id, company_id``.
+
+    Each total once without a stake, and once with each between its ends that ``is_marked``.
+    """
+    own, total, stake = _marked_between(block)
+    rows = np.append(np.arange(len(own.key)), total)
+    stakes = (
+        pa.chunked_array([pa.nulls(len(own.key), pa.int64()), block[end][stake]], pa.int64())
+        for end in ("party_id", "child_id")
+    )
+    return *block.ends(own.key[rows]), own.value[rows], np.isin(rows, total), *stakes
+
+
+def _marked_between(block: Block) -> tuple:
+    found = _totals(block)
+    own = found.at(block.is_own(found.key))
+    return own, *_between(block, found, own, np.flatnonzero(block["is_marked"]))
+
+
 def _between(block: Block, found: Spans, chosen: Spans, stakes: np.ndarray) -> tuple:
     """The positions of the ``chosen`` totals, in order, each with the ``stakes`` on its walks."""
     size = block.size

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from lookthrough.functions.shares import comparable, is_proper, surely_below
 from lookthrough.operators import ancestry, blocks
-from lookthrough.operators.closure import HOLDING, stepwise_totals, total_shares
+from lookthrough.operators.closure import HOLDING, TOTALS, stepwise_totals, total_shares
 from lookthrough.operators.owners import BENEFICIAL_SHARE, held_by_persons
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import among, marked, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
+STAKE = ["holder_id", "company_id"]
 SALE = ["seller_id", "sold_id"]
 SALES = (
     "party_id bigint, child_id bigint, seller_id bigint, sold_id bigint, "
@@ -31,22 +32,34 @@ def audited_totals(holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``impossible`` outside 0 to 1, and else has the reason ``doubtful_stake`` if one lies between
     its ends. Each such stake has a ``total_count`` and ``impossible_count`` of what rests on it.
     """
+    is_doubtful = (F.col("row_count") > 1) | ~is_proper("relations_value")
+    stakes = holdings.select(*HOLDING, is_doubtful.alias("is_marked"))
+    schema = f"{TOTALS}, is_tainted boolean, holder_id bigint, company_id bigint"
+    found = materialize(
+        ancestry.per_company(stakes, blocks.totals_on_marked, _stepwise_on_marked, schema)
+    ).withColumn("is_impossible", ~comparable("relations_value").between(0, 1))
+    reason = "CASE WHEN is_impossible THEN 'impossible' WHEN is_tainted THEN 'doubtful_stake' END"
+    judged = found.where("holder_id IS NULL").withColumn("reason", F.expr(reason))
+    resting = found.where("holder_id IS NOT NULL")
+    repairs = resting.groupBy(STAKE).agg(F.count("*"), F.count_if("is_impossible"))
+    return (
+        judged.select(*PAIR, "relations_value", "reason"),
+        repairs.toDF(*PAIR, "total_count", "impossible_count"),
+    )
+
+
+def _stepwise_on_marked(holdings: DataFrame) -> DataFrame:
+    """By joins, each total once without a stake, and once with each marked one that it rests on."""
     holdings = materialize(holdings)
-    is_impossible = ~comparable("relations_value").between(0, 1)
-    totals = materialize(total_shares(holdings).withColumn("is_impossible", is_impossible))
-    doubtful = holdings.where((F.col("row_count") > 1) | ~is_proper("relations_value"))
-    stake = ["holder_id", "company_id"]
-    own = doubtful.select(*PAIR, *PAIR).toDF(*stake, *PAIR)
+    totals = materialize(stepwise_totals(holdings))
+    own = holdings.where("is_marked").select(*PAIR, *PAIR).toDF(*STAKE, *PAIR)
     resting = materialize(
         _extended(materialize(_extended(own, "party_id", totals)), "child_id", totals)
-        .join(totals.drop("relations_value"), PAIR)
-    )
-    repairs = resting.groupBy(stake).agg(F.count("*"), F.count_if("is_impossible"))
-    tainted = resting.selectExpr(*PAIR, "'doubtful_stake' AS doubt").distinct()
-    judged = totals.join(tainted, PAIR, "left").selectExpr(
-        *PAIR, "relations_value", "if(is_impossible, 'impossible', doubt) AS reason"
+        .join(totals, PAIR)
+        .withColumn("is_tainted", F.lit(True))
     )
-    return judged, repairs.toDF(*PAIR, "total_count", "impossible_count")
+    tainted = resting.select(*PAIR, "is_tainted").distinct()
+    return totals.join(tainted, PAIR, "left").unionByName(resting, allowMissingColumns=True)
 
 
 def decisive_sales(

@@ -150,3 +150,17 @@ def test_a_comparison_computes_no_company_whose_ancestry_is_unchanged(spark, mon
     monkeypatch.setattr(blocks, "paired_totals", None)
     holdings = summed_holdings(relations_frame(spark, chain(3)))
     assert not reported_differences(holdings, holdings).count()
+
+
+@pytest.mark.parametrize(("depth", "work"), [(DEPTH, ancestry.BLOCK_WORK), (3, 4)])
+def test_an_audit_takes_few_steps(spark, monkeypatch, steps, depth, work):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", work)
+    reports = [*rows_of(chain(depth, share=0.4)), (1, 2, 0.1)]
+    judged, repairs = reliance.audited_totals(summed_holdings(relations_frame(spark, reports)))
+    expected = [
+        (holder, company, total, "doubtful_stake" if holder <= 1 < company else None)
+        for holder, company, total in rows_of(brute.closure(reports))
+    ]
+    assert_same_rows(judged, expected)
+    assert_same_rows(repairs, [(1, 2, 2 * (depth - 1), 0)])
+    assert steps() < DEPTH
