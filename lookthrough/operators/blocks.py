@@ -127,6 +127,14 @@ def totals_on_marked(block: Block) -> tuple:
     return *block.ends(own.key[rows]), own.value[rows], np.isin(rows, total), *stakes
 
 
+def marked_holders(block: Block) -> tuple:
+    """``party_id, child_id``, and the number and least id of marked stakes' holders between."""
+    own, total, stake = _marked_between(block)
+    total, holder = np.divmod(np.unique(total * block.size + block.holder[stake]), block.size)
+    total, first, count = np.unique(total, return_index=True, return_counts=True)
+    return *block.ends(own.key[total]), count, block.ids[holder[first]]
+
+
 def _marked_between(block: Block) -> tuple:
     found = _totals(block)
     own = found.at(block.is_own(found.key))

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.functions.shares import comparable
+from lookthrough.operators import blocks
+from lookthrough.operators.ancestry import per_company
 from lookthrough.operators.closure import total_shares
 from lookthrough.operators.hierarchy import MAJORITY
 from lookthrough.operators.identity import name_matches
 from lookthrough.operators.reach import both_directions, stakes_below, walk_from
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import among, splittable, tiled_join
+from lookthrough.plans.joins import among, marked, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
 
@@ -67,7 +69,25 @@ def screened_owners(watchlist: DataFrame, parties: DataFrame, links: DataFrame)
 
 
 def round_trips(links: DataFrame, located: DataFrame) -> DataFrame:
-    """Holders and companies of one onshore jurisdiction with offshore parties between them.
+    """Holders and companies of one onshore jurisdiction with offshore parties between them."""
+    offshore = located.where("is_offshore").select("party_id")
+    onshore = located.where("NOT is_offshore").select("party_id", "jurisdiction_code")
+    through = per_company(
+        marked(links.selectExpr(*PAIR, "0d AS relations_value"), "party_id", offshore),
+        blocks.marked_holders,
+        lambda rest: _searched_round_trips(rest.select(PAIR), located).drop("jurisdiction_code"),
+        "party_id bigint, child_id bigint, conduit_count bigint, conduit_id bigint",
+        below="is_marked",
+    )
+    return (
+        through.join(onshore.withColumnRenamed("party_id", "child_id"), "child_id")
+        .join(onshore, onshore.columns)
+        .select(*PAIR, "jurisdiction_code", "conduit_count", "conduit_id")
+    )
+
+
+def _searched_round_trips(links: DataFrame, located: DataFrame) -> DataFrame:
+    """``round_trips`` by joins alone, however many links lie above a company.
 
     The search runs up and down from the offshore parties only. Its two sides are paired per
     conduit and jurisdiction, so that every pair built belongs to the answer.

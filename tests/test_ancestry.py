@@ -15,13 +15,14 @@ from lookthrough.operators import ancestry, blocks, closure, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.comparison import reported_differences
 from lookthrough.operators.periods import stake_periods
+from lookthrough.operators.screening import round_trips
 from lookthrough.operators.stakes import summed_holdings
 from lookthrough.operators.timeline import periods_above
 from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
 from tests import brute, models
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import chain, frame, random_reports, relations_frame
+from tests.graphs import chain, frame, links_frame, random_reports, relations_frame
 from tests.registers import change
 
 DEPTH = 30
@@ -164,3 +165,14 @@ def test_an_audit_takes_few_steps(spark, monkeypatch, steps, depth, work):
     assert_same_rows(judged, expected)
     assert_same_rows(repairs, [(1, 2, 2 * (depth - 1), 0)])
     assert steps() < DEPTH
+
+
+@pytest.mark.parametrize(("depth", "work"), [(2 * DEPTH, ancestry.BLOCK_WORK), (5, 16)])
+def test_round_trips_take_few_steps(spark, monkeypatch, steps, depth, work):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", work)
+    places = {0: "A", 1: "X", 2: "X", 3: "A", 4: "B", depth: "A"}
+    rows = [(party, code, code == "X") for party, code in places.items()]
+    located = frame(spark, rows, "party_id bigint, jurisdiction_code string, is_offshore boolean")
+    found = round_trips(links_frame(spark, [*chain(depth), (1, 3)]), located)
+    assert_same_rows(found, [(0, 3, "A", 2, 1), (0, depth, "A", 2, 1)])
+    assert steps() < DEPTH
