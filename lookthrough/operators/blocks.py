@@ -57,6 +57,16 @@ class Block:
         return self.ids[pairs % self.size], self.ids[pairs // self.size]
 
 
+def contributions(block: Block) -> tuple:
+    """``party_id, child_id, origin_id, arrival_round, relations_value``."""
+    steps = []
+    for number, (cargo, arrived) in enumerate(_arrivals(block), 1):
+        own = block["is_own"][cargo]
+        origins, rounds = block["party_id"][cargo[own]], np.full(own.sum(), number)
+        steps.append((*block.ends(arrived.key[own]), origins, rounds, arrived.value[own]))
+    return tuple(map(np.concatenate, zip(*steps)))
+
+
 def totals(block: Block) -> tuple:
     """``party_id, child_id, relations_value``."""
     found = _totals(block, block["is_own"])

@@ -58,6 +58,9 @@ CARGO = ["child_id", "origin_id", "bundle"]
 INPUT_LABEL = "holdings"
 HOLDING = [*PAIR, "row_count", "relations_value"]
 TOTALS = "party_id bigint, child_id bigint, relations_value double"
+CONTRIBUTIONS = (
+    "party_id bigint, child_id bigint, origin_id bigint, arrival_round int, relations_value double"
+)
 TIMED_TOTALS = (
     "party_id bigint, child_id bigint, since bigint, until bigint, relations_value double"
 )
@@ -98,7 +101,7 @@ def stepwise_totals(
     holdings: DataFrame, by: Sequence[str] = (), max_steps: int | None = None
 ) -> DataFrame:
     """``total_shares`` by joins alone, however many stakes lie above a company."""
-    return add_up(contributions(holdings, by, max_steps, store), by)
+    return add_up(_stepwise(holdings, by, max_steps), by)
 
 
 def versioned_totals(spans: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def contributions(
     holdings: DataFrame,
     by: Sequence[str] = (),
     max_steps: int | None = None,
-    keep: Callable[..., Stored] = store,
+    keep: Callable[..., Stored] | None = None,
 ) -> DataFrame:
     """``(*by, party_id, child_id, origin_id, arrival_round, relations_value)``.
 
@@ -134,6 +137,17 @@ def contributions(
     loop. ``max_steps`` raises ``StepLimitReached`` rather than cut the result short. ``keep``
     works like ``store``, and gets labels that are the same in every run on the same input.
     """
+    if by or keep or max_steps is not None:
+        return _stepwise(holdings, by, max_steps, keep or store)
+    return per_company(holdings.select(HOLDING), blocks.contributions, _stepwise, CONTRIBUTIONS)
+
+
+def _stepwise(
+    holdings: DataFrame,
+    by: Sequence[str] = (),
+    max_steps: int | None = None,
+    keep: Callable[..., Stored] = store,
+) -> DataFrame:
     by = list(by)
     holdings = keep(holdings.select(*by, *PAIR, "row_count", "relations_value"), INPUT_LABEL).frame
     looped = keep(_looped_parties(holdings, by), "parties").frame

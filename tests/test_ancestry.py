@@ -14,6 +14,7 @@ from lookthrough.jobs.backfill import backfill_closure
 from lookthrough.operators import ancestry, blocks, closure, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.comparison import reported_differences
+from lookthrough.operators.owners import persons_above
 from lookthrough.operators.periods import stake_periods
 from lookthrough.operators.screening import round_trips
 from lookthrough.operators.stakes import summed_holdings
@@ -176,3 +177,12 @@ def test_round_trips_take_few_steps(spark, monkeypatch, steps, depth, work):
     found = round_trips(links_frame(spark, [*chain(depth), (1, 3)]), located)
     assert_same_rows(found, [(0, 3, "A", 2, 1), (0, depth, "A", 2, 1)])
     assert steps() < DEPTH
+
+
+@pytest.mark.parametrize(("depth", "work"), [(DEPTH, ancestry.BLOCK_WORK), (3, 4)])
+def test_beneficial_owners_take_few_steps(spark, monkeypatch, steps, depth, work):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", work)
+    kept = closure.contributions(summed_holdings(relations_frame(spark, chain(depth, share=1.0))))
+    expected = [(n, 0, 1.0, float(n == 1), n > 1) for n in range(1, depth + 1)]
+    assert_same_rows(persons_above(kept, persons_frame(spark, [0])), expected)
+    assert steps() < DEPTH
