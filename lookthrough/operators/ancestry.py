@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lookthrough.operators import blocks
+from lookthrough.operators import blocks, routes
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import among, evenly_keyed, shuffle_partitions, thinned
 from lookthrough.plans.scratch import Accumulation, Stored, materialize, store
@@ -35,11 +35,14 @@ CLOSURE_WORK = "(links + 1d) * stakes"
 
 # Executors need numpy and pyarrow, but not this package.
 cloudpickle.register_pickle_by_value(blocks)
+cloudpickle.register_pickle_by_value(routes)
+
+InBlock = Callable[[blocks.Block], Sequence]
 
 
 def per_company(
     stakes: DataFrame,
-    in_block: Callable[[blocks.Block], Sequence],
+    in_block: InBlock,
     stepwise: Callable[[DataFrame], DataFrame],
     schema: str,
     below: str = "true",
@@ -51,15 +54,57 @@ def per_company(
     from a table of stakes of any size. Companies with no stake above them for which the SQL
     ``below`` holds may be left out.
     """
-    stakes = materialize(stakes)
-    found = _Ancestries(stakes, below, work)
-    rows = _solved(stakes, found, in_block, schema)
-    if not found.oversized_count:
-        return rows
-    companies = found.oversized()
-    rest = stepwise(_stakes_in(stakes, store(found.above_oversized())))
-    rest = thinned(rest, "child_id", companies, found.oversized_count)
-    return rows.unionByName(among(rest, "child_id", companies))
+    return DealtStakes(stakes, below, work).per_company(in_block, stepwise, schema)
+
+
+class DealtStakes:
+    """Stakes with their blocks. Operators that are given the same ones share the shuffles."""
+
+    def __init__(self, stakes: DataFrame, below: str = "true", work: str = CLOSURE_WORK):
+        self.stakes = materialize(stakes)
+        self._found = _Ancestries(self.stakes, below, work)
+        self._members = store(self._found.members())
+
+    def per_company(
+        self,
+        in_block: InBlock,
+        stepwise: Callable[[DataFrame], DataFrame],
+        schema: str,
+        left_out: InBlock | None = None,
+    ) -> DataFrame:
+        """As the function of this name.
+
+        ``left_out`` names the companies for which ``in_block`` gives no rows, from the stakes
+        whose holder is held, without their shares. These companies count as oversized.
+        """
+        rows = self.in_blocks(in_block, schema)
+        companies, count = self._found.oversized(), self._found.oversized_count
+        if left_out:
+            links = self._found.links.withColumn("relations_value", F.lit(1.0))
+            left = store(self._solved(links, left_out, "node_id bigint"))
+            companies, count = companies.union(left.frame), count + left.rows
+        if not count:
+            return rows
+        rest = thinned(stepwise(self._above(companies, count)), "child_id", companies, count)
+        return rows.unionByName(among(rest, "child_id", companies))
+
+    def in_blocks(self, in_block: InBlock, schema: str) -> DataFrame:
+        """The rows that ``in_block`` gives for the companies that are not oversized."""
+        return self._solved(self.stakes, in_block, schema)
+
+    def _above(self, companies: DataFrame, count: int) -> DataFrame:
+        return _stakes_in(self.stakes, store(self._found.above(companies, count)))
+
+    def _solved(self, stakes: DataFrame, in_block: InBlock, schema: str) -> DataFrame:
+        columns = to_arrow_schema(StructType.fromDDL(schema))
+
+        def solve(table: pa.Table) -> pa.Table:
+            return pa.Table.from_arrays(list(in_block(blocks.Block.of(table))), schema=columns)
+
+        count = self._found.block_count
+        tasks = max(min(count, shuffle_partitions(stakes)), math.ceil(count / BLOCKS_PER_TASK))
+        dealt = stakes.join(evenly_keyed(self._members.frame, self._members.rows), "child_id")
+        return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, schema)
 
 
 class _Ancestries:
@@ -78,7 +123,7 @@ class _Ancestries:
             )
         )
         held = self._keyed(self._companies.frame.selectExpr("node_id AS party_id"))
-        self._links = materialize(stakes.select(PAIR).join(held, "party_id", "left_semi"))
+        self.links = materialize(stakes.select(PAIR).join(held, "party_id", "left_semi"))
 
         first = newest = self._kept(self._direct())
         known = first.frame.where("holds")
@@ -88,9 +133,9 @@ class _Ancestries:
             newest = self._kept(self._deepened(growing, asked))
             known = self._complete().where("holds").union(newest.frame.where("size(rim) > 0"))
         self._kept(self._deepened(first.frame.where("NOT holds AND size(rim) > 0"), known))
-        self.oversized_count, self.member_count, load = (
+        self.oversized_count, load = (
             sum(part.measures[name] or 0 for part in self._parts.parts)
-            for name in ("oversized", "members", "load")
+            for name in ("oversized", "load")
         )
         self.block_count = max(math.ceil(load), stakes.sparkSession.sparkContext.defaultParallelism)
 
@@ -117,16 +162,16 @@ class _Ancestries:
     def oversized(self) -> DataFrame:
         return self._complete().where("size(above) = 0").select("node_id")
 
-    def above_oversized(self) -> DataFrame:
-        """The ids of the oversized companies and of all held parties above them."""
-        links = thinned(self._links, "child_id", self.oversized(), self.oversized_count)
-        holders = store(among(links, "child_id", self.oversized()).select("party_id").distinct())
+    def above(self, companies: DataFrame, count: int) -> DataFrame:
+        """The ids of ``companies``, all oversized ones among them, and of held parties above."""
+        links = thinned(self.links, "child_id", companies, count)
+        holders = store(among(links, "child_id", companies).select("party_id").distinct())
         lists = _stakes_in(self._complete().withColumnRenamed("node_id", "child_id"), holders)
-        return self.oversized().union(lists.selectExpr("explode(above.node_id)")).distinct()
+        return companies.union(lists.selectExpr("explode(above.node_id)")).distinct()
 
     def _direct(self) -> DataFrame:
-        upward = self._links.selectExpr("child_id AS node_id", "party_id", "false AS holds")
-        downward = self._links.select("party_id").distinct().selectExpr("*", "NULL", "true")
+        upward = self.links.selectExpr("child_id AS node_id", "party_id", "false AS holds")
+        downward = self.links.select("party_id").distinct().selectExpr("*", "NULL", "true")
         return (
             self._companies.frame.join(upward.union(downward), "node_id", "left")
             .groupBy("node_id", "stakes", "is_wanted")
@@ -172,7 +217,6 @@ class _Ancestries:
                 "ancestries",
                 growing="sum(if(holds, size(rim), 0))",
                 oversized="count_if(size(above) = 0)",
-                members="sum(if(size(rim) = 0, size(above), 0))",
                 load=f"sum(if(is_wanted AND size(rim) = 0 AND size(above) > 0, {self._load}, 0))",
             )
         )
@@ -187,15 +231,3 @@ class _Ancestries:
 def _stakes_in(stakes: DataFrame, companies: Stored) -> DataFrame:
     near = thinned(stakes, "child_id", companies.frame, companies.rows)
     return among(near, "child_id", companies.frame)
-
-
-def _solved(stakes: DataFrame, found: _Ancestries, in_block: Callable, schema: str) -> DataFrame:
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-
-    def solve(table: pa.Table) -> pa.Table:
-        return pa.Table.from_arrays(list(in_block(blocks.Block.of(table))), schema=columns)
-
-    count = found.block_count
-    tasks = max(min(count, shuffle_partitions(stakes)), math.ceil(count / BLOCKS_PER_TASK))
-    dealt = stakes.join(evenly_keyed(found.members(), found.member_count), "child_id")
-    return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, schema)

@@ -156,10 +156,10 @@ def _between(block: Block, found: Spans, chosen: Spans, stakes: np.ndarray) -> t
     size = block.size
     lower, upper = np.divmod(np.sort(np.append(found.key, np.arange(size) * (size + 1))), size)
     wanted = np.flatnonzero(np.isin(lower, chosen.key // size))
-    row, match = _matches(upper[wanted], block.company[stakes])
+    row, match = matches(upper[wanted], block.company[stakes])
     company, stake = lower[wanted[row]], stakes[match]
-    row, above = _matches(block.holder[stake], lower)
-    walk, total = _matches(company[row] * size + upper[above], chosen.key)
+    row, above = matches(block.holder[stake], lower)
+    walk, total = matches(company[row] * size + upper[above], chosen.key)
     order = np.argsort(total, kind="stable")
     return total[order], stake[row[walk[order]]]
 
@@ -179,13 +179,13 @@ def _arrivals(block: Block) -> Iterator[tuple[np.ndarray, Spans]]:
         arrived = newest._replace(key=company[cargo] * size + party)
         yield cargo, arrived._replace(value=newest.value * scale[cargo])
 
-        row, stake = _matches(arrived.key, pairs)
+        row, stake = matches(arrived.key, pairs)
         gains = newest.at(row).within(stakes.at(stake), stake, newest.value[row])
         raised = np.isin(carriers.key, gains.key)
         carriers = _stacked(carriers.at(~raised), _added_up(_stacked(carriers.at(raised), gains)))
         carriers = carriers.at(np.argsort(carriers.key, kind="stable"))
 
-        row, through = _matches(party, company[carriers.key])
+        row, through = matches(party, company[carriers.key])
         onward = holder[carriers.key[through]] != company[cargo[row]]
         row, via = row[onward], carriers.at(through[onward])
         value = newest.value[row] * (block["row_count"][via.key] * via.value)
@@ -207,7 +207,7 @@ def _added_up(spans: Spans, outside: Spans | None = None) -> Spans:
     keys, rank = np.unique(spans.key, return_inverse=True)
     covers = spans._replace(key=rank)
     if outside is not None:
-        row, rank = _matches(outside.key, keys)
+        row, rank = matches(outside.key, keys)
         covers = _stacked(covers, outside.at(row)._replace(key=rank))
     width = covers.until.max(initial=0) + 1
     bounds, first, end = _numbered(*(covers.key * width + time for time in covers[1:3]))
@@ -230,7 +230,7 @@ def _numbered(one: np.ndarray, other: np.ndarray) -> tuple:
     return values, *np.split(positions, 2)
 
 
-def _matches(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def matches(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions in both of all equal values."""
     return _ranges(ordered.searchsorted(wanted), ordered.searchsorted(wanted, "right"))
 

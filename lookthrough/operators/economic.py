@@ -4,24 +4,44 @@ A route alternates between stretches inside a ring and stakes that lead from one
 party, to the next. Rings are solved first, each on its own. Every stake into a ring is then
 replaced by *crossings* to all of its members, and what remains is a sum over a graph without
 cycles, in which routes of equal length are added up instead of being listed.
+
+Where the stakes above a company fit a task, this is done inside it; see ``ancestry`` and
+``routes``. For the other companies it is done by joins.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lookthrough.operators.ancestry import DealtStakes
 from lookthrough.operators.doubling import ChainRule, all_chains
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
-from lookthrough.operators.stakes import PAIR
+from lookthrough.operators.routes import chain_sums, tangled_companies
+from lookthrough.operators.stakes import PAIR, as_holdings
 from lookthrough.operators.walks import ring_walks
 from lookthrough.plans.joins import among, not_among, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
+# The most ids that the chains inside the rings of one block may hold at a time.
+CHAIN_CELLS = 4_000_000
+CHAIN_SUMS = "party_id bigint, child_id bigint, total_share double, chain_count bigint"
 
-def simple_path_shares(stakes: DataFrame) -> DataFrame:
-    """``(party_id, child_id, total_share, chain_count)`` over all chains that repeat no party."""
-    stakes = materialize(stakes)
+
+def simple_path_shares(stakes: DataFrame | DealtStakes) -> DataFrame:
+    """``(party_id, child_id, total_share, chain_count)`` over all chains that repeat no party.
+
+    The stakes may already be dealt, ``as_holdings``.
+    """
+    dealt = stakes if isinstance(stakes, DealtStakes) else DealtStakes(as_holdings(stakes))
+    sums, tangled = (partial(task, budget=CHAIN_CELLS) for task in (chain_sums, tangled_companies))
+    return dealt.per_company(sums, _joined_chain_sums, CHAIN_SUMS, left_out=tangled)
+
+
+def _joined_chain_sums(holdings: DataFrame) -> DataFrame:
+    stakes = materialize(holdings.selectExpr(*PAIR, "relations_value AS share"))
     members = ring_members(stakes)
     routes = simple_routes(stakes_inside(stakes, members)).selectExpr(*PAIR, "share")
     staying = members.selectExpr("node_id", "node_id", "1d")

@@ -11,7 +11,7 @@ import pytest
 
 from lookthrough.jobs import refresh
 from lookthrough.jobs.backfill import backfill_closure
-from lookthrough.operators import ancestry, blocks, closure, reliance
+from lookthrough.operators import ancestry, blocks, closure, economic, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.comparison import reported_differences
 from lookthrough.operators.owners import persons_above
@@ -23,7 +23,17 @@ from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
 from tests import brute, models
 from tests.compare import assert_same_rows, rows_of
-from tests.graphs import chain, frame, links_frame, random_reports, relations_frame
+from tests.graphs import (
+    chain,
+    frame,
+    lattice,
+    links_frame,
+    random_reports,
+    random_stakes,
+    relations_frame,
+    ring,
+    stakes_frame,
+)
 from tests.registers import change
 
 DEPTH = 30
@@ -186,3 +196,30 @@ def test_beneficial_owners_take_few_steps(spark, monkeypatch, steps, depth, work
     expected = [(n, 0, 1.0, float(n == 1), n > 1) for n in range(1, depth + 1)]
     assert_same_rows(persons_above(kept, persons_frame(spark, [0])), expected)
     assert steps() < DEPTH
+
+
+def chain_sums(stakes):
+    sums = {}
+    for ids, share in brute.simple_chains(stakes):
+        total, count = sums.get((ids[0], ids[-1]), (0, 0))
+        sums[ids[0], ids[-1]] = total + share, count + 1
+    return sums
+
+
+def test_chain_sums_take_few_steps(spark, steps):
+    stakes = chain(DEPTH) | ring(5, first=DEPTH, share=0.1)
+    assert_same_rows(economic.simple_path_shares(stakes_frame(spark, stakes)), chain_sums(stakes))
+    assert steps() < DEPTH / 2
+
+
+def test_chain_sums_of_oversized_ancestries_and_below_tangled_rings(
+    spark, monkeypatch, small_blocks
+):
+    monkeypatch.setattr(economic, "CHAIN_CELLS", 6)
+    stakes = random_stakes(36) | ring(4, first=1_000) | chain(12, first=1_003)
+    assert_same_rows(economic.simple_path_shares(stakes_frame(spark, stakes)), chain_sums(stakes))
+
+
+def test_chains_are_counted_exactly_beyond_the_precision_of_a_double(spark):
+    found = economic.simple_path_shares(stakes_frame(spark, lattice(layers=39, width=3)))
+    assert found.where("party_id = 0 AND child_id = 117").first().chain_count == 3**38
