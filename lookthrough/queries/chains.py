@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import chains, economic
+from lookthrough.operators.ancestry import DealtStakes
+from lookthrough.operators.closure import total_shares
 from lookthrough.operators.comparison import understated_totals
 from lookthrough.operators.influence import influence_scores
-from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL, deduplicated_closure
+from lookthrough.operators.stakes import as_holdings
+from lookthrough.queries.closure import DEDUPLICATED_CLOSURE_SQL
 from lookthrough.queries.stakes import CLEAN_HOLDINGS_SQL, LINKS_SQL, read_links, read_stakes
 
 MATERIAL_SHARE = 0.05
@@ -78,8 +81,8 @@ WHERE round(total_share - relations_value, 9) > 0.01
 
 def understated_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that lose over a percentage point because the closure drops longer routes."""
-    all_chains = simple_path_ownership(spark, data_dir)
-    return understated_totals(deduplicated_closure(spark, data_dir), all_chains)
+    stakes = DealtStakes(as_holdings(read_stakes(spark, data_dir)))
+    return understated_totals(total_shares(stakes), economic.simple_path_shares(stakes))
 
 
 def integrated_ownership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from lookthrough.operators.stakes import summed_holdings
 from lookthrough.operators.timeline import periods_above
 from lookthrough.plans import joins
 from lookthrough.plans.scratch import Stored, store
+from lookthrough.queries.chains import understated_ownership
 from tests import brute, models
 from tests.compare import assert_same_rows, rows_of
 from tests.graphs import (
@@ -223,3 +224,27 @@ def test_chain_sums_of_oversized_ancestries_and_below_tangled_rings(
 def test_chains_are_counted_exactly_beyond_the_precision_of_a_double(spark):
     found = economic.simple_path_shares(stakes_frame(spark, lattice(layers=39, width=3)))
     assert found.where("party_id = 0 AND child_id = 117").first().chain_count == 3**38
+
+
+def register_of(spark, folder, stakes):
+    relations = relations_frame(spark, stakes).selectExpr("*", "DATE '2024-01-01' AS reported_on")
+    relations.write.parquet(f"{folder}/relations.parquet")
+    return str(folder)
+
+
+def test_understated_totals_list_the_ancestries_once(spark, tmp_path, steps):
+    stakes = chain(DEPTH, share=1.0) | {(-1, 0): 0.5, (-3, 0): 0.5, (-1, -2): 0.8, (-2, -3): 0.9}
+    found = understated_ownership(spark, register_of(spark, tmp_path, stakes))
+    totals = brute.closure(rows_of(stakes))
+    sums = {pair: (totals[pair], *both) for pair, both in chain_sums(stakes).items()}
+    expected = {pair: row for pair, row in sums.items() if row[1] - row[0] > 0.01}
+    assert_same_rows(found, expected)
+    assert expected and steps() < DEPTH / 2
+
+
+@pytest.mark.parametrize(("words", "most"), [(joins.SIEVE_WORDS, 210), (1, 10_000)])
+def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    wanted = spark.range(-5_000, 5_000, 50).selectExpr("int(id) AS id")
+    kept = [id_ for (id_,) in joins.sifted(spark.range(-5_000, 5_000), wanted, ["id"]).collect()]
+    assert set(kept) >= set(range(-5_000, 5_000, 50)) and len(set(kept)) == len(kept) <= most
