@@ -80,8 +80,7 @@ class DealtStakes:
         rows = self.in_blocks(in_block, schema)
         companies, count = self._found.oversized(), self._found.oversized_count
         if left_out:
-            links = self._found.links.withColumn("relations_value", F.lit(1.0))
-            left = store(self._solved(links, left_out, "node_id bigint"))
+            left = store(self._solved(self._found.links, left_out, "node_id bigint"))
             companies, count = companies.union(left.frame), count + left.rows
         if not count:
             return rows
@@ -92,6 +91,11 @@ class DealtStakes:
         """The rows that ``in_block`` gives for the companies that are not oversized."""
         return self._solved(self.stakes, in_block, schema)
 
+    def above_oversized(self) -> DataFrame | None:
+        """The stakes above the oversized companies, if there are any."""
+        count = self._found.oversized_count
+        return self._above(self._found.oversized(), count) if count else None
+
     def _above(self, companies: DataFrame, count: int) -> DataFrame:
         return _stakes_in(self.stakes, store(self._found.above(companies, count)))
 

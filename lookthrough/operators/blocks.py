@@ -38,6 +38,7 @@ class Block:
         order = np.argsort(company * self.size + holder)
         self.holder, self.company = holder[order], company[order]
         defaults = {"since": ones - 1, "until": ones, "row_count": ones, "is_leaf": ones < 0}
+        defaults["relations_value"] = ones.astype(float)
         self.columns = {name: column[order] for name, column in {**defaults, **columns}.items()}
         self.instants, since, until = _numbered(self["since"], self["until"])
         self.stakes = Spans(np.arange(len(order)), since, until, self["relations_value"])

@@ -35,6 +35,12 @@ def tangled_companies(block: Block, budget: int) -> tuple:
     return (block.ids[np.intersect1d(block.company[block["is_own"]], _below(block, tangled))],)
 
 
+def linked_pairs(block: Block) -> tuple:
+    """``party_id, child_id`` wherever a route leads from the one to the other."""
+    selves = np.unique(block.company[block["is_own"]]) * (block.size + 1)
+    return block.ends(_reached(selves, block.company, block.holder, block.size)[len(selves) :])
+
+
 def _over_routes(
     block: Block,
     companies: np.ndarray,

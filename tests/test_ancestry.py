@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -11,7 +12,7 @@ import pytest
 
 from lookthrough.jobs import refresh
 from lookthrough.jobs.backfill import backfill_closure
-from lookthrough.operators import ancestry, blocks, closure, economic, reliance
+from lookthrough.operators import ancestry, blocks, closure, economic, reach, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
 from lookthrough.operators.comparison import reported_differences
 from lookthrough.operators.owners import persons_above
@@ -248,3 +249,13 @@ def test_a_sieve_keeps_every_match_however_full_it_is(spark, monkeypatch, words,
     wanted = spark.range(-5_000, 5_000, 50).selectExpr("int(id) AS id")
     kept = [id_ for (id_,) in joins.sifted(spark.range(-5_000, 5_000), wanted, ["id"]).collect()]
     assert set(kept) >= set(range(-5_000, 5_000, 50)) and len(set(kept)) == len(kept) <= most
+
+
+@pytest.mark.parametrize(("depth", "work"), [(DEPTH, ancestry.BLOCK_WORK), (6, 16)])
+def test_reach_is_counted_in_few_steps(spark, monkeypatch, steps, depth, work):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", work)
+    links = [*random_stakes(37, graphs=20), *chain(depth, first=1_000)]
+    below, above = (Counter(pair[side] for pair in brute.reach(links)) for side in (0, 1))
+    expected = [(node, below[node], above[node]) for node in brute.nodes_of(links)]
+    assert_same_rows(reach.estimated_reach(links_frame(spark, links)), expected)
+    assert steps() < DEPTH
