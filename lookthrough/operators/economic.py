@@ -16,18 +16,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.operators.ancestry import DealtStakes
+from lookthrough.operators import walks
+from lookthrough.operators.ancestry import CLOSURE_WORK, DealtStakes, per_company
 from lookthrough.operators.doubling import ChainRule, all_chains
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
-from lookthrough.operators.routes import chain_sums, tangled_companies
+from lookthrough.operators.routes import chain_sums, tangled_companies, walk_sums
 from lookthrough.operators.stakes import PAIR, as_holdings
-from lookthrough.operators.walks import ring_walks
 from lookthrough.plans.joins import among, not_among, splittable, tiled_join
 from lookthrough.plans.scratch import materialize
 
 # The most ids that the chains inside the rings of one block may hold at a time.
 CHAIN_CELLS = 4_000_000
 CHAIN_SUMS = "party_id bigint, child_id bigint, total_share double, chain_count bigint"
+WALK_SUMS = "party_id bigint, child_id bigint, share double"
 
 
 def simple_path_shares(stakes: DataFrame | DealtStakes) -> DataFrame:
@@ -55,13 +56,23 @@ def _joined_chain_sums(holdings: DataFrame) -> DataFrame:
     return _from_all_holders(inside, onward).withColumnRenamed("share", "total_share")
 
 
-def integrated_shares(stakes: DataFrame) -> DataFrame:
+def integrated_shares(stakes: DataFrame, top_only: bool = False) -> DataFrame:
     """``(party_id, child_id, share)`` over all walks that never return to the holder.
 
-    The stakes in one company must add up to at most 1.
+    The stakes in one company must add up to at most 1. ``top_only`` keeps the shares of the
+    holders whom nobody holds.
     """
-    stretches, crossings = _walks_and_crossings(materialize(stakes))
-    return _from_all_holders(stretches, _over_routes(crossings))
+
+    def stepwise(holdings: DataFrame) -> DataFrame:
+        rest = materialize(holdings.selectExpr(*PAIR, "relations_value AS share"))
+        stretches, crossings = _walks_and_crossings(rest)
+        shares = _from_all_holders(stretches, _over_routes(crossings))
+        return not_among(shares, "party_id", rest.select("child_id")) if top_only else shares
+
+    # More held parties could form a ring that is too large to invert in one piece.
+    work = f"if(size(above) > {walks.BLOCK_MEMBERS}, double('inf'), {CLOSURE_WORK})"
+    in_block = partial(walk_sums, top_only=top_only)
+    return per_company(as_holdings(stakes), in_block, stepwise, WALK_SUMS, work=work)
 
 
 def material_shares(stakes: DataFrame, floor: float, tolerance: float) -> DataFrame:
@@ -93,7 +104,7 @@ def material_shares(stakes: DataFrame, floor: float, tolerance: float) -> DataFr
 
 def _walks_and_crossings(stakes: DataFrame) -> tuple[DataFrame, DataFrame]:
     members = ring_members(stakes)
-    solved = ring_walks(materialize(stakes_inside(stakes, members)))
+    solved = walks.ring_walks(materialize(stakes_inside(stakes, members)))
     crossings = _crossings(stakes, members, solved.selectExpr(*PAIR, "all_walks AS share"))
     return solved.selectExpr(*PAIR, "outbound_walks AS share"), crossings
 

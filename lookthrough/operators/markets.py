@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.plans.joins import splittable
+from lookthrough.plans.joins import sifted, splittable
 from lookthrough.plans.scratch import materialize
 
 MARKET = ["jurisdiction_code", "sector"]
@@ -27,10 +27,10 @@ def common_ownership(top_totals: DataFrame, parties: DataFrame, accounts: DataFr
         .selectExpr("party_id AS child_id", *MARKET, "revenue")
     )
     shares = top_totals.withColumnRenamed("relations_value", "share")
-    stakes = materialize(shares.join(rivals, "child_id"))
+    stakes = materialize(sifted(shares, rivals, ["child_id"]))
     squares = stakes.groupBy("child_id").agg(F.expr("sum(share * share) AS squares"))
     overlaps = (
-        stakes.join(splittable(squares), "child_id")
+        stakes.join(splittable(squares.join(rivals, "child_id")), "child_id")
         .withColumn("owned", F.expr("share * revenue"))
         .withColumn("steered", F.try_divide("owned", "squares"))
         .groupBy(*MARKET, "party_id")

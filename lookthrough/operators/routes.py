@@ -11,6 +11,9 @@ import numpy as np
 
 from lookthrough.operators.blocks import Block, matches
 
+# A ring whose members are all owned from within up to this remainder has no outside owner.
+CLOSED_WITHIN = 1e-12
+
 Table = tuple[np.ndarray, np.ndarray]
 
 
@@ -35,6 +38,35 @@ def tangled_companies(block: Block, budget: int) -> tuple:
     return (block.ids[np.intersect1d(block.company[block["is_own"]], _below(block, tangled))],)
 
 
+def walk_sums(block: Block, top_only: bool) -> tuple:
+    """``party_id, child_id, share`` over all walks that never return to the holder."""
+    size, ring = block.size, _rings(block)
+    stakes = np.flatnonzero(ring[block.holder] == ring[block.company])
+    stakes = stakes[np.argsort(ring[block.holder[stakes]])]
+    lone = np.setdiff1d(np.arange(size), block.holder[stakes])
+    stretches = [(lone * (size + 1), np.ones((len(lone), 2)))]
+    starts = np.flatnonzero(np.diff(ring[block.holder[stakes]], prepend=-1))
+    for within in np.split(stakes, starts)[1:]:
+        ends = np.stack([block.holder[within], block.company[within]])
+        members, (holders, companies) = np.unique(ends, return_inverse=True)
+        shares = np.zeros((len(members), len(members)))
+        shares[holders, companies] = block.stakes.value[within]
+        walks = np.dstack(walks_within(shares)).reshape(-1, 2)
+        stretches.append(((members[:, None] + members * size).ravel(), walks))
+    (inside, walks), own = _summed(*stretches), np.unique(block.company[block["is_own"]])
+    pairs, shares = _over_routes(block, own, ring, block.stakes.value, inside, *walks.T)
+    kept = ~np.isin(pairs % size, block.company) if top_only else slice(None)
+    return *block.ends(pairs[kept]), shares[kept]
+
+
+def walks_within(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From one ring's matrix, the sums over all walks and over those that do not come back."""
+    if shares.sum(axis=0).min() > 1 - CLOSED_WITHIN:
+        return np.zeros_like(shares), np.ones_like(shares)
+    walks = np.linalg.inv(np.eye(len(shares)) - shares)
+    return walks, walks / walks.diagonal()[:, None]
+
+
 def linked_pairs(block: Block) -> tuple:
     """``party_id, child_id`` wherever a route leads from the one to the other."""
     selves = np.unique(block.company[block["is_own"]]) * (block.size + 1)

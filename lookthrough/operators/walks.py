@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lookthrough.operators.routes import CLOSED_WITHIN, walks_within
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import not_among, splittable, spread_work
 from lookthrough.plans.scratch import materialize, store
 
 BLOCK_MEMBERS = 500
-# A ring whose members are all owned from within up to this remainder has no outside owner.
-CLOSED_WITHIN = 1e-12
 
 TILE = ["ring_id", "blocks", "row_block", "column_block"]
 # Tiles are stored a line per row, because Spark reads thousands of rows at a time.
@@ -52,11 +51,7 @@ def _in_one_piece(inside: DataFrame) -> DataFrame:
         ids, (holders, companies) = np.unique(ends, return_inverse=True)
         shares = np.zeros((len(ids), len(ids)))
         shares[holders, companies] = ring["share"].to_numpy()
-        if shares.sum(axis=0).min() > 1 - CLOSED_WITHIN:
-            walks, outbound = np.zeros_like(shares), np.ones_like(shares)
-        else:
-            walks = np.linalg.inv(np.eye(len(ids)) - shares)
-            outbound = walks / walks.diagonal()[:, None]
+        walks, outbound = walks_within(shares)
         return pa.table(
             {
                 "party_id": ids.repeat(len(ids)),

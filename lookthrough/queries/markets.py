@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lookthrough.operators import markets, owners
 from lookthrough.operators.economic import integrated_shares
-from lookthrough.plans.joins import not_among
 from lookthrough.plans.scratch import materialize
 from lookthrough.queries.control import ULTIMATE_PARENTS_SQL, ultimate_parents
 from lookthrough.queries.owners import LATEST_ACCOUNTS_SQL, read_accounts
@@ -22,7 +21,7 @@ def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_common_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each market is, and how much common owners of rivals add to that."""
-    top_totals = _top_totals(materialize(read_stakes(spark, data_dir)))
+    top_totals = _top_totals(read_stakes(spark, data_dir))
     parties = read_table(spark, data_dir, "parties")
     return markets.common_ownership(top_totals, parties, read_accounts(spark, data_dir))
 
@@ -50,5 +49,4 @@ def ultimate_investor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _top_totals(stakes: DataFrame) -> DataFrame:
     """The shares of the holders whom nobody holds, summed over routes of every length."""
-    shares = integrated_shares(stakes).withColumnRenamed("share", "relations_value")
-    return not_among(shares, "party_id", stakes.select("child_id"))
+    return integrated_shares(stakes, top_only=True).withColumnRenamed("share", "relations_value")

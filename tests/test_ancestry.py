@@ -259,3 +259,19 @@ def test_reach_is_counted_in_few_steps(spark, monkeypatch, steps, depth, work):
     expected = [(node, below[node], above[node]) for node in brute.nodes_of(links)]
     assert_same_rows(reach.estimated_reach(links_frame(spark, links)), expected)
     assert steps() < DEPTH
+
+
+def test_integrated_shares_take_few_steps(spark, steps):
+    stakes = chain(DEPTH) | ring(5, first=DEPTH, share=0.1) | ring(3, first=100, share=1.0)
+    stakes |= {(100, 200): 0.5}
+    found = economic.integrated_shares(stakes_frame(spark, stakes))
+    assert_same_rows(found, brute.integrated(stakes))
+    assert steps() < DEPTH / 2
+
+
+def test_top_holders_of_oversized_ancestries(spark, small_blocks):
+    stakes = random_stakes(38) | chain(12, first=1_000)
+    held = {company for _, company in stakes}
+    expected = [row for row in rows_of(brute.integrated(stakes)) if row[0] not in held]
+    found = economic.integrated_shares(stakes_frame(spark, stakes), top_only=True)
+    assert_same_rows(found, expected)
