@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from lookthrough.operators.comparison import owner_discrepancies
 from lookthrough.queries.markets import ownership_concentration
 from tests.compare import assert_same_rows
-from tests.test_ancestry import register_of
+from tests.graphs import relations_frame
+from tests.test_ancestry import persons_frame, register_of
 
 
 def shuffled_rows(result) -> int:
@@ -27,3 +29,13 @@ def test_concentration_shuffles_companies_rather_than_pairs(spark, tmp_path):
     assert 0 < shuffled_rows(found) < 100 * 100
     below = [(n, 1.0, 0.01, 1.0, 0.01, False) for n in range(1, 101)]
     assert_same_rows(found, [(0, 0.01, 0.01, 0.01, 0.01, False), *below])
+
+
+def test_the_totals_of_undeclared_companies_are_not_shuffled(spark):
+    recorded = spark.range(10, 10_000).selectExpr(
+        "1L AS party_id", "id AS child_id", "0.3d AS relations_value"
+    )
+    declared = relations_frame(spark, [(2, 10, 0.4), (1, 11, 0.3)])
+    found = owner_discrepancies(declared, recorded, persons_frame(spark, [1, 2]))
+    assert 0 < shuffled_rows(found) < 100
+    assert_same_rows(found, [(10, 1, "undeclared", None, 0.3), (10, 2, "unconfirmed", 0.4, None)])
