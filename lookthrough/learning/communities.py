@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators.networks import named_groups
-from lookthrough.operators.stakes import PAIR, linked_parties
-from lookthrough.plans.joins import not_among
-from lookthrough.plans.scratch import materialize, store
+from lookthrough.operators.stakes import PAIR
+from lookthrough.plans.joins import not_among, splittable
+from lookthrough.plans.scratch import Accumulation, materialize, store
 from lookthrough.plans.windows import OrderedGroups
 
 
@@ -22,58 +20,70 @@ def modular_communities(links: DataFrame) -> DataFrame:
     two communities would gain. They only ever merge along edges, so each one is connected.
     """
     undirected = links.select(F.least(*PAIR), F.greatest(*PAIR)).toDF(*PAIR).distinct()
-    edges = store(undirected.withColumn("weight", F.lit(1.0)))
-    edge_count = edges.rows
-    merges = [materialize(linked_parties(edges.frame).withColumn("label", F.col("node_id")))]
-    while True:
-        wishes = store(_wishes(edges.frame, edge_count, seed=len(merges)))
-        if not wishes.rows:
-            return named_groups(_followed(merges), "community")
-        merges.append(materialize(_safe_moves(wishes.frame, edge_count)))
-        previous, edges = edges, store(_merged(edges.frame, merges[-1]))
+    edges = store(undirected)
+    ends = edges.frame.selectExpr("explode(array(party_id, child_id)) AS node_id")
+    parties = materialize(ends.groupBy("node_id").agg(F.count("*").alias("volume")))
+    between = (
+        edges.frame.toDF("node_id", "host_id")
+        .join(parties, "node_id")
+        .join(parties.toDF("host_id", "host_volume"), "host_id")
+        .selectExpr("*", "1L AS weight")
+    )
+    merges: list[DataFrame] = []
+    graph = store(_neighbourhoods(between, edges.rows, seed=1), wishes="count(gain)")
+    while graph.measures["wishes"]:
+        wishes = graph.frame.where("gain IS NOT NULL").drop("larger")
+        merges.append(materialize(_safe_moves(wishes, edges.rows)))
+        merged = _neighbourhoods(_merged(graph.frame, merges[-1]), edges.rows, len(merges) + 1)
+        previous, graph = graph, store(merged, wishes="count(gain)")
         previous.discard()
+    return named_groups(_followed(parties.select("node_id"), merges), "community")
 
 
-def _followed(merges: list[DataFrame]) -> DataFrame:
-    """Each party's last label. A community moves only once, so the moves form a forest."""
-    moves = store(reduce(DataFrame.union, merges).where("node_id <> label"), moved="count(1)")
-    while moves.measures["moved"]:
-        pointers = moves.frame.select("node_id", "label")
-        jumped = pointers.join(pointers.toDF("label", "later"), "label", "left")
-        moves = store(
-            jumped.selectExpr("node_id", "coalesce(later, label) AS label", "later"),
-            moved="count(later)",
-        )
-    everyone = merges[0].select("node_id").join(moves.frame, "node_id", "left")
+def _followed(parties: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Each party's last label. A community moves only once, and then goes where its host goes."""
+    settled = Accumulation(store(parties.selectExpr("node_id", "node_id AS label").limit(0)))
+    for moves in reversed(merges):
+        onward = moves.join(settled.read().toDF("label", "later"), "label", "left")
+        settled.add(store(onward.selectExpr("node_id", "coalesce(later, label) AS label")))
+    everyone = parties.join(settled.read(), "node_id", "left")
     return materialize(everyone.selectExpr("node_id", "coalesce(label, node_id) AS label"))
 
 
-def _wishes(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
-    """``(node_id, volume, host_id, gain)``: the larger neighbour that each would best join alone.
+def _neighbourhoods(edges: DataFrame, edge_count: int, seed: int) -> DataFrame:
+    """``(node_id, volume, larger, host_id, host_volume, gain)``: each edge at its smaller end.
 
-    The gain is counted in edges' worth of modularity. A community without any has no row.
+    A community has at most the square root of all volume as ``larger`` neighbours, so the lists
+    stay short around hubs. The host is the one that it would best join alone. The gain is counted
+    in edges' worth of modularity, and is null if there is none.
     """
-    ends = edges.union(edges.select("child_id", "party_id", "weight")).toDF(
-        "node_id", "host_id", "weight"
-    )
-    volumes = materialize(ends.groupBy("node_id").agg(F.sum("weight").alias("volume")))
     host_lot, own_lot = (f"hash({seed}, {party})" for party in ("host_id", "node_id"))
-    is_larger = f"host_volume > volume OR host_volume = volume AND {host_lot} > {own_lot}"
-    gain = f"weight - volume * host_volume / {2 * edge_count}"
+    is_larger = f"(host_volume > volume OR host_volume = volume AND {host_lot} > {own_lot})"
+    rises = f"array(volume, {own_lot}, node_id) < array(host_volume, {host_lot}, host_id)"
+    ends = ["node_id", "volume", "host_volume", "host_id"]
+    turned = (f"if(rises, {one}, {other}) AS {one}" for one, other in zip(ends, reversed(ends)))
+    gain = f"weight - double(volume) * host_volume / {2 * edge_count}"
     # Gains are multiples of 1 / (2 * edge_count), so the lot decides between equal ones only.
     appeal = f"gain + {host_lot} / {2**33 * edge_count}d"
     return (
-        ends.join(volumes, "node_id")
-        .join(volumes.toDF("host_id", "host_volume"), "host_id")
-        .withColumn("gain", F.expr(gain))
-        .where(f"gain > 0 AND ({is_larger})")
+        edges.selectExpr("*", f"{rises} AS rises")
+        .selectExpr(*turned, "weight")
+        .repartition("node_id")
+        .groupBy(ends)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("gain", F.expr(f"if({gain} > 0 AND {is_larger}, {gain}, NULL)"))
         .groupBy("node_id", "volume")
-        .agg(F.expr(f"max_by(host_id, {appeal}) AS host_id"), F.max("gain").alias("gain"))
+        .agg(
+            F.expr("collect_list(struct(host_id, host_volume, weight)) AS larger"),
+            F.expr(f"max_by(struct(host_id, host_volume), {appeal}) AS host"),
+            F.max("gain").alias("gain"),
+        )
+        .select("node_id", "volume", "larger", "host.*", "gain")
     )
 
 
 def _safe_moves(wishes: DataFrame, edge_count: int) -> DataFrame:
-    """``(node_id, label)`` for the communities that move; there is always at least one.
+    """``(node_id, volume, label, host_volume)`` for the one or more communities that move.
 
     All moves happen at once. So a community that others want to join stays put, and those who
     want the same neighbour queue up by gain per volume: each must still gain after all before it
@@ -85,14 +95,25 @@ def _safe_moves(wishes: DataFrame, edge_count: int) -> DataFrame:
     return (
         queues.before(queues.rows, "ahead", F.sum, F.col("volume"))
         .where(f"gain > volume * coalesce(ahead, 0) / {2 * edge_count}")
-        .selectExpr("node_id", "host_id AS label")
+        .selectExpr("node_id", "volume", "host_id AS label", "host_volume")
     )
 
 
-def _merged(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    """The edges between communities; those inside one become a loop, which keeps its volume."""
-    for end in PAIR:
-        edges = edges.join(moves.toDF(end, "label"), end, "left")
-        edges = edges.withColumn(end, F.coalesce("label", end)).drop("label")
-    ordered = [F.least(*PAIR).alias("party_id"), F.greatest(*PAIR).alias("child_id")]
-    return edges.groupBy(ordered).agg(F.sum("weight").alias("weight"))
+def _merged(graph: DataFrame, moves: DataFrame) -> DataFrame:
+    """The edges that still lie between communities, with the new volumes of both ends."""
+    grown = moves.groupBy("label").agg(F.expr("max(host_volume) + sum(volume) AS grown"))
+    guests = moves.join(splittable(grown), "label").select("node_id", "label", "grown")
+    changes = materialize(guests.union(grown.select("label", "label", "grown")))
+
+    def renamed(edges: DataFrame, end: str, volume: str) -> DataFrame:
+        joined = edges.join(changes.toDF(end, "label", "grown"), end, "left")
+        now = {end: F.coalesce("label", end), volume: F.coalesce("grown", volume)}
+        return joined.withColumns(now).select(edges.columns)
+
+    # Three arrays of numbers shuffle smaller than one of structs.
+    fields = ["host_id", "host_volume", "weight"]
+    lists = graph.select("node_id", "volume", *(f"larger.{name}" for name in fields))
+    edges = renamed(lists, "node_id", "volume").select(
+        "node_id", "volume", F.inline(F.arrays_zip(*fields))
+    )
+    return renamed(edges, "host_id", "host_volume").where("node_id <> host_id")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from random import Random
+
+from lookthrough.learning.communities import modular_communities
 from lookthrough.operators.comparison import owner_discrepancies
+from lookthrough.plans.scratch import Stored
 from lookthrough.queries.markets import ownership_concentration
 from tests.compare import assert_same_rows
-from tests.graphs import relations_frame
+from tests.graphs import links_frame, relations_frame
 from tests.test_ancestry import persons_frame, register_of
 
 
@@ -39,3 +43,11 @@ def test_the_totals_of_undeclared_companies_are_not_shuffled(spark):
     found = owner_discrepancies(declared, recorded, persons_frame(spark, [1, 2]))
     assert 0 < shuffled_rows(found) < 100
     assert_same_rows(found, [(10, 1, "undeclared", None, 0.3), (10, 2, "unconfirmed", 0.4, None)])
+
+
+def test_a_step_of_merging_keeps_a_row_per_community_rather_than_per_edge(spark, monkeypatch):
+    sizes, random = [], Random(39)
+    monkeypatch.setattr(Stored, "discard", lambda step: sizes.append(step.rows))
+    links = [random.sample(range(12), 2) for _ in range(60)]
+    assert modular_communities(links_frame(spark, map(tuple, links))).count() == 12
+    assert sizes and max(sizes) < 12
