@@ -57,15 +57,16 @@ class CsvFolder:
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A Parquet file or folder, read with its stored schema."""
+    """A Parquet file or folder, read with its stored schema and written with ``compression``."""
 
     path: str
+    compression: str = "zstd"
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
         return spark.read.parquet(self.path).select(*map(quoted, columns))
 
     def write(self, rows: DataFrame, save_mode: str) -> None:
-        rows.write.parquet(self.path, mode=save_mode)
+        rows.write.parquet(self.path, mode=save_mode, compression=self.compression)
 
     def exists(self, spark: SparkSession) -> bool:
         return Folder(spark, self.path).exists()
