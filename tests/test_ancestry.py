@@ -14,7 +14,7 @@ from lookthrough.jobs import refresh
 from lookthrough.jobs.backfill import backfill_closure
 from lookthrough.operators import ancestry, blocks, closure, economic, reach, reliance
 from lookthrough.operators.changes import FEED_SCHEMA
-from lookthrough.operators.comparison import reported_differences
+from lookthrough.operators.comparison import reported_differences, votes_beyond_capital
 from lookthrough.operators.owners import persons_above
 from lookthrough.operators.periods import stake_periods
 from lookthrough.operators.screening import round_trips
@@ -275,3 +275,24 @@ def test_top_holders_of_oversized_ancestries(spark, small_blocks):
     expected = [row for row in rows_of(brute.integrated(stakes)) if row[0] not in held]
     found = economic.integrated_shares(stakes_frame(spark, stakes), top_only=True)
     assert_same_rows(found, expected)
+
+
+def test_capital_is_not_traced_for_companies_without_votes(spark, monkeypatch):
+    paired_totals = blocks.paired_totals
+
+    def checked(block):
+        assert set(block["child_id"]) == {1, 2}
+        return paired_totals(block)
+
+    monkeypatch.setattr(blocks, "paired_totals", checked)
+    votes, capital = (summed_holdings(relations_frame(spark, s)) for s in ({(1, 2): 0.9}, chain(4)))
+    found = votes_beyond_capital(votes, capital, gap=-1)
+    assert_same_rows(found, [(1, 2, 0.9, 0.9)])
+
+
+def test_votes_beyond_capital_in_oversized_ancestries(spark, small_blocks):
+    reports = random_reports(40, graphs=20)[::2], random_reports(41, graphs=25)
+    votes, capital = map(brute.closure, reports)
+    both = {pair: (total, capital.get(pair, 0.0)) for pair, total in votes.items()}
+    found = votes_beyond_capital(*(summed_holdings(relations_frame(spark, r)) for r in reports))
+    assert_same_rows(found, {pair: row for pair, row in both.items() if row[0] - row[1] > 0.1})
