@@ -59,7 +59,10 @@ def per_company(
 
 
 class DealtStakes:
-    """Stakes with their blocks. Operators that are given the same ones share the shuffles."""
+    """Stakes with their blocks. Operators that are given the same ones share the shuffles.
+
+    ``is_stored`` says that the stakes come straight from a written table, and need no copy.
+    """
 
     def __init__(
         self,
@@ -67,8 +70,9 @@ class DealtStakes:
         below: str = "true",
         work: str = CLOSURE_WORK,
         directly: bool = False,
+        is_stored: bool = False,
     ):
-        self.stakes = materialize(stakes)
+        self.stakes = stakes if is_stored else materialize(stakes)
         self._found = _Ancestries(self.stakes, below, work, directly)
         self._members = store(self._found.members())
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators import walks
-from lookthrough.operators.ancestry import CLOSURE_WORK, DealtStakes, per_company
+from lookthrough.operators.ancestry import CLOSURE_WORK, DealtStakes
 from lookthrough.operators.doubling import ChainRule, all_chains
 from lookthrough.operators.rings import ring_members, simple_routes, stakes_inside, with_units
 from lookthrough.operators.routes import chain_sums, tangled_companies, walk_sums
@@ -56,11 +56,13 @@ def _joined_chain_sums(holdings: DataFrame) -> DataFrame:
     return _from_all_holders(inside, onward).withColumnRenamed("share", "total_share")
 
 
-def integrated_shares(stakes: DataFrame, top_only: bool = False) -> DataFrame:
+def integrated_shares(
+    stakes: DataFrame, top_only: bool = False, is_stored: bool = False
+) -> DataFrame:
     """``(party_id, child_id, share)`` over all walks that never return to the holder.
 
     The stakes in one company must add up to at most 1. ``top_only`` keeps the shares of the
-    holders whom nobody holds.
+    holders whom nobody holds. ``is_stored`` spares stakes that were just written another copy.
     """
 
     def stepwise(holdings: DataFrame) -> DataFrame:
@@ -71,8 +73,8 @@ def integrated_shares(stakes: DataFrame, top_only: bool = False) -> DataFrame:
 
     # More held parties could form a ring that is too large to invert in one piece.
     work = f"if(size(above) > {walks.BLOCK_MEMBERS}, double('inf'), {CLOSURE_WORK})"
-    in_block = partial(walk_sums, top_only=top_only)
-    return per_company(as_holdings(stakes), in_block, stepwise, WALK_SUMS, work=work)
+    dealt = DealtStakes(as_holdings(stakes), work=work, is_stored=is_stored)
+    return dealt.per_company(partial(walk_sums, top_only=top_only), stepwise, WALK_SUMS)
 
 
 def material_shares(stakes: DataFrame, floor: float, tolerance: float) -> DataFrame:

@@ -16,7 +16,7 @@ from lookthrough.sources.register import read_table
 def ownership_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each company's ownership looks on paper, and how it is when traced up."""
     stakes = materialize(read_stakes(spark, data_dir))
-    return owners.concentration(stakes, _top_totals(stakes))
+    return owners.concentration(stakes, _top_totals(stakes, is_stored=True))
 
 
 def market_common_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,7 @@ def ultimate_investor_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.investor_flows(ultimate_parents(spark, data_dir), parties, accounts)
 
 
-def _top_totals(stakes: DataFrame) -> DataFrame:
+def _top_totals(stakes: DataFrame, is_stored: bool = False) -> DataFrame:
     """The shares of the holders whom nobody holds, summed over routes of every length."""
-    return integrated_shares(stakes, top_only=True).withColumnRenamed("share", "relations_value")
+    shares = integrated_shares(stakes, top_only=True, is_stored=is_stored)
+    return shares.withColumnRenamed("share", "relations_value")

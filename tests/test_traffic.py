@@ -10,10 +10,11 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from lookthrough.operators import pairs
+from lookthrough.operators import pairs, stakes
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans import parcels
-from tests.graphs import links_frame
+from tests.compare import assert_same_rows
+from tests.graphs import frame, links_frame
 
 
 @contextmanager
@@ -54,3 +55,27 @@ def test_pairs_count_once_across_parcels_and_in_crowded_companies(spark, monkeyp
     links = [(n, company) for n in range(holders) for company in (-(2**63), n % 40)]
     rows = links_frame(spark, [*links, (None, 1), (1, None), *links[::3]])
     assert pairs.pair_count(rows).first().pair_count == 2 * holders
+
+
+def test_cleaning_shuffles_each_report_once(spark):
+    reports = spark.range(9_000).selectExpr(
+        "-1 - id AS party_id", "id % 3000 AS child_id", "0.5d AS relations_value", "1 reported_on"
+    )
+    with traffic(spark) as moved:
+        assert [row.share for row in stakes.clean_stakes(reports).collect()] == [1 / 3] * 9_000
+    assert 9_000 <= moved["shuffled_rows"] < 9_500
+
+
+def test_a_crowded_company_is_cleaned_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stakes, "CROWD_REPORTS", stakes.PROBES_PER_CROWD)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    shares = {-1: (0.5, 1 / 200), -2: (0.001, 0.001)}
+    reports = [(n, company, 0.9, None) for n in range(200) for company in shares]
+    reports += [(n, company, shares[company][0], 1) for n, company, *_ in reports]
+    schema = "party_id bigint, child_id bigint, relations_value double, reported_on int"
+    clean = stakes.clean_stakes(frame(session, [*reports, (1, 2, 0.9, 1), (3, 2, 0.3, 1)], schema))
+    expected = {(n, company): shares[company][1] for n, company, *_ in reports}
+    assert_same_rows(clean, expected | {(1, 2): 0.75, (3, 2): 0.25})
+    loads = Counter(clean.select("child_id", "share", F.spark_partition_id()).collect())
+    assert max(loads.values()) < 200 / 3
