@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lookthrough.plans.joins import splittable
+from lookthrough.operators.ancestry import with_facts
 
 
 def latest_accounts(filings: DataFrame, fiscal_year: int | None = None) -> DataFrame:
@@ -21,11 +21,18 @@ def latest_accounts(filings: DataFrame, fiscal_year: int | None = None) -> DataF
     return filers.agg(last).select("party_id", "last.*")
 
 
-def portfolio_revenue(totals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``(party_id, company_count, valued_count, owned_revenue)`` for each holder."""
-    revenues = splittable(accounts.selectExpr("party_id AS child_id", "revenue"))
+def company_revenues(accounts: DataFrame) -> DataFrame:
+    """``(child_id, revenue)``, as ``facts`` for the closure."""
+    return accounts.selectExpr("party_id AS child_id", "revenue")
+
+
+def portfolio_revenue(totals: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """``(party_id, company_count, valued_count, owned_revenue)`` for each holder.
+
+    Totals that were computed with their ``company_revenues`` need no ``accounts``, and no join.
+    """
     return (
-        totals.join(revenues, "child_id", "left")
+        with_facts(totals, None if accounts is None else company_revenues(accounts))
         .groupBy("party_id")
         .agg(
             F.count("*").alias("company_count"),

@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from lookthrough.operators import blocks, routes
 from lookthrough.operators.stakes import PAIR
-from lookthrough.plans.joins import among, evenly_keyed, shuffle_partitions, thinned
+from lookthrough.plans.joins import among, evenly_keyed, shuffle_partitions, splittable, thinned
 from lookthrough.plans.scratch import Accumulation, Stored, materialize, store
 
 BLOCK_STAKES = 300_000
@@ -58,6 +59,14 @@ def per_company(
     return DealtStakes(stakes, below, work, directly).per_company(in_block, stepwise, schema)
 
 
+def with_facts(rows: DataFrame, facts: DataFrame | None) -> DataFrame:
+    """Add the other columns of ``facts``, which has at most one row for each ``child_id``."""
+    if facts is None:
+        return rows
+    joined = rows.join(splittable(facts), "child_id", "left")
+    return joined.select(*rows.columns, *facts.drop("child_id").columns)
+
+
 class DealtStakes:
     """Stakes with their blocks. Operators that are given the same ones share the shuffles.
 
@@ -82,13 +91,15 @@ class DealtStakes:
         stepwise: Callable[[DataFrame], DataFrame],
         schema: str,
         left_out: InBlock | None = None,
+        facts: DataFrame | None = None,
     ) -> DataFrame:
         """As the function of this name.
 
         ``left_out`` names the companies for which ``in_block`` gives no rows, from the stakes
         whose holder is held, without their shares. These companies count as oversized.
+        ``facts`` are added as by ``with_facts``, but go to the blocks, whose rows stay in place.
         """
-        rows = self.in_blocks(in_block, schema)
+        rows = self._solved(self.stakes, in_block, schema, facts)
         companies, count = self._found.oversized(), self._found.oversized_count
         if left_out:
             left = store(self._solved(self._found.links, left_out, "node_id bigint"))
@@ -96,7 +107,7 @@ class DealtStakes:
         if not count:
             return rows
         rest = thinned(stepwise(self._above(companies, count)), "child_id", companies, count)
-        return rows.unionByName(among(rest, "child_id", companies))
+        return rows.unionByName(with_facts(among(rest, "child_id", companies), facts))
 
     def in_blocks(self, in_block: InBlock, schema: str) -> DataFrame:
         """The rows that ``in_block`` gives for the companies that are not oversized."""
@@ -110,16 +121,27 @@ class DealtStakes:
     def _above(self, companies: DataFrame, count: int) -> DataFrame:
         return _stakes_in(self.stakes, store(self._found.above(companies, count)))
 
-    def _solved(self, stakes: DataFrame, in_block: InBlock, schema: str) -> DataFrame:
-        columns = to_arrow_schema(StructType.fromDDL(schema))
+    def _solved(
+        self, stakes: DataFrame, in_block: InBlock, schema: str, facts: DataFrame | None = None
+    ) -> DataFrame:
+        members = self._members.frame
+        if facts is not None:
+            members = splittable(with_facts(members, facts))
+        added = members.drop(*self._members.frame.columns).schema
+        result = StructType([*StructType.fromDDL(schema), *added])
+        columns, names = to_arrow_schema(result), added.names
 
         def solve(table: pa.Table) -> pa.Table:
-            return pa.Table.from_arrays(list(in_block(blocks.Block.of(table))), schema=columns)
+            found = list(in_block(blocks.Block.of(table.drop_columns(names))))
+            if names:
+                rows = pc.index_in(found[columns.get_field_index("child_id")], table["child_id"])
+                found += table.select(names).take(rows).columns
+            return pa.Table.from_arrays(found, schema=columns)
 
         count = self._found.block_count
         tasks = max(min(count, shuffle_partitions(stakes)), math.ceil(count / BLOCKS_PER_TASK))
-        dealt = stakes.join(evenly_keyed(self._members.frame, self._members.rows), "child_id")
-        return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, schema)
+        dealt = stakes.join(evenly_keyed(members, self._members.rows), "child_id")
+        return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, result)
 
 
 class _Ancestries:

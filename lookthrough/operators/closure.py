@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lookthrough.operators import blocks
-from lookthrough.operators.ancestry import DealtStakes, per_company
+from lookthrough.operators.ancestry import DealtStakes, per_company, with_facts
 from lookthrough.operators.stakes import (
     PAIR,
     StakeColumns,
@@ -76,27 +76,36 @@ def ownership_closure(
     child_column: str = "child_id",
     relation_column: str = "relations_value",
     max_steps: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Turn a table of direct stakes into all direct and indirect shares.
 
     The three columns are found by name and may have any integer and numeric types; the result
     has the same names as ``bigint, bigint, double``. Rows with a null id or equal ids are
     ignored, a null or non-finite share counts 0, and repeated rows all count.
+
+    ``facts`` has at most one row per ``child_id``. Its other columns are added to that company's
+    totals, which is far cheaper than joining them to the result.
     """
     columns = StakeColumns(parent_column, child_column, relation_column)
     holdings = summed_holdings(typed_stakes(edges, columns))
-    return total_shares(holdings, max_steps=max_steps).toDF(*columns)
+    totals = total_shares(holdings, max_steps=max_steps, facts=facts)
+    return totals.toDF(*columns, *totals.columns[len(columns) :])
 
 
 def total_shares(
-    holdings: DataFrame | DealtStakes, by: Sequence[str] = (), max_steps: int | None = None
+    holdings: DataFrame | DealtStakes,
+    by: Sequence[str] = (),
+    max_steps: int | None = None,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """``(*by, party_id, child_id, relations_value)`` for every reachable pair."""
+    """``(*by, party_id, child_id, relations_value)`` and any ``facts``, for each reachable pair."""
     is_dealt = isinstance(holdings, DealtStakes)
     if by or max_steps is not None:
-        return stepwise_totals(holdings.stakes if is_dealt else holdings, by, max_steps)
+        totals = stepwise_totals(holdings.stakes if is_dealt else holdings, by, max_steps)
+        return with_facts(totals, facts)
     dealt = holdings if is_dealt else DealtStakes(holdings.select(HOLDING))
-    return dealt.per_company(blocks.totals, stepwise_totals, TOTALS)
+    return dealt.per_company(blocks.totals, stepwise_totals, TOTALS, facts=facts)
 
 
 def stepwise_totals(

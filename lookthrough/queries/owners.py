@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lookthrough.operators import overlap, owners
-from lookthrough.operators.accounts import latest_accounts, portfolio_revenue
+from lookthrough.operators import closure, overlap, owners
+from lookthrough.operators.accounts import company_revenues, latest_accounts, portfolio_revenue
 from lookthrough.operators.cascades import knock_on_failures
 from lookthrough.operators.closure import contributions
 from lookthrough.operators.reliance import decisive_sales
@@ -117,7 +117,9 @@ GROUP BY total.party_id
 
 def look_through_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each holder's direct and indirect shares stand for."""
-    return portfolio_revenue(ownership_closure(spark, data_dir), read_accounts(spark, data_dir))
+    relations = read_table(spark, data_dir, "relations")
+    revenues = company_revenues(read_accounts(spark, data_dir))
+    return portfolio_revenue(closure.ownership_closure(relations, facts=revenues))
 
 
 LOCATED_PARTIES_SQL = "SELECT * FROM parties JOIN jurisdictions USING (jurisdiction_code)"

@@ -296,3 +296,15 @@ def test_votes_beyond_capital_in_oversized_ancestries(spark, small_blocks):
     both = {pair: (total, capital.get(pair, 0.0)) for pair, total in votes.items()}
     found = votes_beyond_capital(*(summed_holdings(relations_frame(spark, r)) for r in reports))
     assert_same_rows(found, {pair: row for pair, row in both.items() if row[0] - row[1] > 0.1})
+
+
+@pytest.mark.parametrize("max_steps", [None, 5])
+def test_facts_reach_the_totals_of_blocks_and_of_joins(spark, monkeypatch, max_steps):
+    monkeypatch.setattr(ancestry, "BLOCK_WORK", 4)
+    known, reports = {1: (2**63 - 1, None), 3: (None, "c"), 9: (1, "i")}, rows_of(chain(4))
+    facts = frame(spark, known, "child_id bigint, revenue bigint, sector string")
+    found = closure.ownership_closure(
+        relations_frame(spark, reports), max_steps=max_steps, facts=facts
+    )
+    totals = rows_of(brute.closure(reports))
+    assert_same_rows(found, [(*row, *known.get(row[1], (None, None))) for row in totals])

@@ -8,6 +8,7 @@ from lookthrough.learning.communities import modular_communities
 from lookthrough.operators.comparison import owner_discrepancies
 from lookthrough.plans.scratch import Stored
 from lookthrough.queries.markets import ownership_concentration
+from lookthrough.queries.owners import look_through_revenue
 from tests.compare import assert_same_rows
 from tests.graphs import links_frame, relations_frame
 from tests.test_ancestry import persons_frame, register_of
@@ -51,3 +52,14 @@ def test_a_step_of_merging_keeps_a_row_per_community_rather_than_per_edge(spark,
     links = [random.sample(range(12), 2) for _ in range(60)]
     assert modular_communities(links_frame(spark, map(tuple, links))).count() == 12
     assert sizes and max(sizes) < 12
+
+
+def test_revenue_goes_to_the_totals_rather_than_the_totals_to_it(spark, tmp_path):
+    stakes = {(-n, 0): 0.01 for n in range(1, 101)} | {(0, n): 1.0 for n in range(1, 101)}
+    figures = (f"id AS {name}" for name in ("filing_id", "party_id", "equity", "employees"))
+    spark.range(1, 52).selectExpr(
+        *figures, "nullif(id, 51) AS revenue", "2023 AS fiscal_year", "DATE '2024-03-01' filed_on"
+    ).write.parquet(f"{tmp_path}/annual_accounts.parquet")
+    found = look_through_revenue(spark, register_of(spark, tmp_path, stakes))
+    assert 0 < shuffled_rows(found) < 100 * 100
+    assert_same_rows(found, [(0, 100, 50, 1275.0), *((-n, 101, 50, 12.75) for n in range(1, 101))])
