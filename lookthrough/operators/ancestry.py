@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from lookthrough.operators import blocks, routes
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans.joins import among, evenly_keyed, shuffle_partitions, splittable, thinned
+from lookthrough.plans.parcels import apply_to_lots
 from lookthrough.plans.scratch import Accumulation, Stored, materialize, store
 
 BLOCK_STAKES = 300_000
@@ -141,7 +142,7 @@ class DealtStakes:
         count = self._found.block_count
         tasks = max(min(count, shuffle_partitions(stakes)), math.ceil(count / BLOCKS_PER_TASK))
         dealt = stakes.join(evenly_keyed(members, self._members.rows), "child_id")
-        return dealt.repartitionById(tasks, "block").groupBy("block").applyInArrow(solve, result)
+        return apply_to_lots(dealt, "block", tasks, solve, result, alike=["child_id"])
 
 
 class _Ancestries:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 GATHERED_ROWS = 1_000_000
 
@@ -23,7 +24,7 @@ def apply_to_lots(
     lot: str,
     tasks: int,
     solve: OnTable,
-    schema: str,
+    schema: StructType | str,
     alike: Sequence[str] = (),
     combine: OnTable | None = None,
 ) -> DataFrame:

@@ -74,10 +74,11 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in the session's catalog."""
+    """A table in the session's catalog. A new Parquet table is written with ``compression``."""
 
     database: str
     table: str
+    compression: str = "zstd"
 
     @property
     def name(self) -> str:
@@ -93,6 +94,8 @@ class CatalogTable:
         spark = rows.sparkSession
         if save_mode == "append" and self.exists(spark):
             rows.select(*map(quoted, spark.table(self.name).columns)).write.insertInto(self.name)
+        elif spark.conf.get("spark.sql.sources.default").lower() == "parquet":
+            rows.write.saveAsTable(self.name, mode=save_mode, compression=self.compression)
         else:
             rows.write.saveAsTable(self.name, mode=save_mode)
 

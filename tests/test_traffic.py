@@ -10,7 +10,8 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from lookthrough.operators import pairs, stakes
+from lookthrough.operators import closure, pairs, stakes
+from lookthrough.operators.ancestry import DealtStakes
 from lookthrough.operators.stakes import PAIR
 from lookthrough.plans import parcels
 from tests.compare import assert_same_rows
@@ -19,7 +20,7 @@ from tests.graphs import frame, links_frame
 
 @contextmanager
 def traffic(spark) -> Iterator[Counter]:
-    """Once the block has ended: what its jobs have ``shuffled``, in bytes, and their row counts."""
+    """Once the block has ended: what its jobs have ``shuffled``, in bytes and in rows."""
     context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -33,7 +34,6 @@ def traffic(spark) -> Iterator[Counter]:
         stage = engine.statusStore().lastStageAttempt(number)
         moved["shuffled"] += stage.shuffleWriteBytes()
         moved["shuffled_rows"] += stage.shuffleWriteRecords()
-        moved["written_rows"] += stage.outputRecords()
 
 
 def test_counting_pairs_shuffles_less_than_a_distinct_count(spark):
@@ -79,3 +79,17 @@ def test_a_crowded_company_is_cleaned_by_many_tasks(spark, monkeypatch):
     assert_same_rows(clean, expected | {(1, 2): 0.75, (3, 2): 0.25})
     loads = Counter(clean.select("child_id", "share", F.spark_partition_id()).collect())
     assert max(loads.values()) < 200 / 3
+
+
+def test_dealing_stakes_into_blocks_costs_less_than_two_shuffles_of_them(spark):
+    reports = spark.range(200_000).selectExpr(
+        "-1 - pmod(xxhash64(id), 10000000) AS party_id",
+        "id % 5000 AS child_id",
+        "round(rand(1), 3) AS relations_value",
+    )
+    dealt = DealtStakes(stakes.summed_holdings(reports))
+    with traffic(spark) as once:
+        dealt.stakes.repartition("child_id").write.format("noop").mode("append").save()
+    with traffic(spark) as moved:
+        assert closure.total_shares(dealt).count() == dealt.stakes.count()
+    assert 0 < moved["shuffled"] < 1.6 * once["shuffled"]
